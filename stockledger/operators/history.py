@@ -33,7 +33,7 @@ def stock_events(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def running_stock(sales: DataFrame, deliveries: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Cumulative sold, received and on hand after each event, plus event count and prior on hand."""
-    events = add_time_slices(stock_events(sales, deliveries), "dt", target_rows)
+    events = add_time_slices(stock_events(sales, deliveries), "dt", target_rows, ["prod_id"])
     sold = F.when(F.col("side") == "sale", -F.col("delta")).otherwise(F.lit(0).cast("long"))
     received = F.when(F.col("side") == "delivery", F.col("delta")).otherwise(F.lit(0).cast("long"))
     out = running(events, ["prod_id"], [F.col(c) for c in EVENT_ORDER], [

@@ -2,8 +2,8 @@
 
 A plain running sum is a window partitioned by key, which puts every event of
 a key in one task; a product holding a third of all events would then stall a
-whole job. Here the time axis is first cut into slices on a global grid sized
-so that one slice holds about ``target_rows`` events in total. The running
+whole job. Here each busy key's time axis is first cut into slices of about
+``target_rows`` events (keyless scans use one global grid). The running
 aggregate is computed per (key, slice), each slice's total is carried into
 the later slices of the same key through a small per-(key, slice) table, and
 the two are combined. No task ever sees more than one slice of one key.
@@ -36,13 +36,26 @@ class Running:
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Tag rows with a time slice holding about ``target_rows`` events overall.
+def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT_TARGET_ROWS,
+                    keys: list[str] | None = None) -> DataFrame:
+    """Tag rows with a time slice so that a slice of one key holds about ``target_rows`` events.
 
-    One aggregate pass (count, least and greatest time) sizes the grid; only
-    those three numbers reach the driver. Rows with a null time get slice 0.
+    Without keys, one aggregate pass (count, least and greatest time) sizes a
+    global grid and only those three numbers reach the driver. With keys, the
+    same statistics are computed per key (an aggregate with a partial step, one
+    row per key) and joined back; keys with at most ``target_rows`` events keep
+    a single slice, and busier keys are cut into equal spans of time. Rows with
+    a null time get slice 0.
     """
     micros = F.unix_micros(F.col(time_col))
+    if keys:
+        stats = (events.groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
+                 .withColumn("_k", F.ceil(F.col("_n") / F.lit(target_rows)))
+                 .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_k")))))
+        tagged = events.join(stats.select(*keys, "_lo", "_w", "_k"), keys, "left")
+        slice_no = F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.floor((micros - F.col("_lo")) / F.col("_w")))
+        return tagged.withColumn(SLICE, F.coalesce(slice_no, F.lit(0)).cast("long")).drop("_lo", "_w", "_k")
     stats = events.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),
                        F.max(micros).alias("hi")).first()
     if not stats or not stats["n"] or stats["lo"] is None:

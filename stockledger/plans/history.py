@@ -97,3 +97,14 @@ LATE_EVENTS_SQL = """WITH
 SELECT source, ingest_offset, prod_id, dt, frontier,
        CAST(floor(date_diff('microsecond', dt, frontier) / 1000) AS BIGINT) AS lag_ms
 FROM f WHERE dt IS NOT NULL AND frontier IS NOT NULL AND dt < frontier - INTERVAL 15 SECOND"""
+
+
+def replenishment_job(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
+    """Orders placed by the reorder-point policy; published as delivery messages when ``sink`` is given."""
+    from stockledger.operators import replenishment
+    orders = replenishment.replenishment_orders(read_table(spark, data_dir, "products"),
+                                                read_table(spark, data_dir, "receipt_lines"))
+    if sink:
+        from stockledger.sinks.messages import publish_events
+        publish_events(orders.select("id", "prod_id", "unit_received", "dt"), sink)
+    return orders

@@ -60,3 +60,21 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def cut_lineage(spark: SparkSession, df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Uses the SparkContext's checkpoint folder, taking it from
+    ``spark.checkpoint.dir`` when the context has none yet. Without either,
+    the frame is cached instead, which keeps results right (lost blocks are
+    recomputed) but does not cut the lineage.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()
