@@ -104,3 +104,17 @@ def inventory_as_of(sales: DataFrame, deliveries: DataFrame, as_of) -> DataFrame
     """
     cut = F.lit(as_of).cast("timestamp")
     return inventory(sales.where(F.col("dt") < cut), deliveries.where(F.col("dt") < cut))
+
+
+def enrich_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sale records with the catalog's current name, price and reorder point, by product key.
+
+    The attributes carried on the line are replaced. Lines whose product is
+    missing from the catalog give no row. The catalog is fixed-size, so the
+    planner broadcasts it and the lines never shuffle.
+    """
+    catalog = products.select(F.col("id").alias("prod_id"), F.col("item_name").alias("prod_name"),
+                              F.col("price").alias("regular_unit_price"), "reorder_point")
+    return (records(sales, "id", "prod_id", "unit_sold", "dt").join(catalog, "prod_id")
+            .select("ingest_offset", "id", "prod_id", "prod_name", "unit_sold", "reorder_point",
+                    "regular_unit_price", "dt"))

@@ -145,3 +145,18 @@ def daily_top_sellers(sales: DataFrame, k: int = 5) -> DataFrame:
     return (daily.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("day", "rank", "prod_id", "units"))
+
+
+def sliding_sales_windows(sales: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Store-wide receipts, lines and units per sliding event-time window.
+
+    Distinct receipts per window are counted exactly; Spark rewrites the
+    distinct count into a two-level aggregate with partial steps, so a busy
+    window is never gathered in one task.
+    """
+    lines = records(sales, "id", "unit_sold", "dt").where(F.col("dt").isNotNull())
+    return (lines.groupBy(F.window("dt", length, slide).alias("w"))
+            .agg(F.countDistinct("id").alias("receipts"), F.count(F.lit(1)).alias("lines"),
+                 F.sum("unit_sold").alias("units"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "receipts", "lines", "units"))

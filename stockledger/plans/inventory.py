@@ -93,6 +93,15 @@ def daily_top_sellers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return reports.daily_top_sellers(*_tables(spark, data_dir, "receipt_lines"), k=k)
 
 
+def sliding_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sliding_sales_windows(*_tables(spark, data_dir, "receipt_lines"))
+
+
+def enrich_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    products, sales = _tables(spark, data_dir, "products", "receipt_lines")
+    return inv.enrich_sales(sales, products)
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register sales, shipments, products and inventory as views; return the inventory view."""
     from stockledger.operators.views import register_views as register
@@ -238,3 +247,24 @@ DAILY_TOP_SELLERS_SQL = "WITH" + _RECORDS + """,
   ranked AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY units DESC, prod_id) AS INTEGER)
                     AS rank, prod_id, units FROM daily WHERE units IS NOT NULL)
 SELECT day, rank, prod_id, units FROM ranked WHERE rank <= 5"""
+
+SLIDING_SALES_WINDOWS_SQL = "WITH" + _RECORDS + """,
+  q AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, timezone('UTC', dt)) AS b FROM s WHERE dt IS NOT NULL),
+  w AS (SELECT b - (INTERVAL 15 MINUTE) * k AS window_start, id, unit_sold FROM q, range(4) t(k))
+SELECT timezone('UTC', window_start) AS window_start,
+       timezone('UTC', window_start + INTERVAL 1 HOUR) AS window_end,
+       count(DISTINCT id) AS receipts, count(*) AS lines, CAST(sum(unit_sold) AS BIGINT) AS units
+FROM w GROUP BY window_start"""
+
+
+def catalog_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stockledger.sources.catalog import with_catalog_defaults
+    return with_catalog_defaults(read_table(spark, data_dir, "products"))
+
+
+CATALOG_WITH_DEFAULTS_SQL = "SELECT *, CAST(0 AS INTEGER) AS max_inventory FROM products"
+
+ENRICH_RECEIPT_LINES_SQL = "WITH" + _RECORDS + """
+SELECT s.ingest_offset, s.id, s.prod_id, p.item_name AS prod_name, s.unit_sold, p.reorder_point,
+       p.price AS regular_unit_price, s.dt
+FROM s JOIN products p ON p.id = s.prod_id"""

@@ -54,3 +54,31 @@ def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 DROP_EMPTY_MESSAGES_SQL = """
 SELECT DISTINCT partition, "offset", decode(key) AS key, decode(value) AS value
 FROM inventory_changes WHERE value IS NOT NULL AND octet_length(value) > 0"""
+
+
+def sale_event_publish(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
+    """Sale records as keyless JSON messages in the sale-event format, with their landing offset.
+
+    With ``sink`` the messages are also appended there (a folder of message files).
+    """
+    from stockledger.sinks.messages import event_json, publish_events
+    from stockledger.sources.tables import records
+    recs = records(read_table(spark, data_dir, "receipt_lines"), *SALE_EVENT_FIELDS)
+    if sink:
+        publish_events(recs.select(*SALE_EVENT_FIELDS), sink, topic=topics.SALE_TOPIC)
+    return recs.select("ingest_offset", event_json(SALE_EVENT_FIELDS).alias("value"))
+
+
+SALE_EVENT_FIELDS = ["id", "prod_id", "prod_name", "unit_sold", "reorder_point", "regular_unit_price", "dt"]
+
+
+def encode_inventory_upserts(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
+    """Inventory rows as keyed changelog messages; also written to ``sink`` when given."""
+    from stockledger.operators import inventory as inv
+    from stockledger.sinks.messages import inventory_upserts
+    encoded = inventory_upserts(inv.inventory(read_table(spark, data_dir, "receipt_lines"),
+                                              read_table(spark, data_dir, "deliveries")))
+    if sink:
+        (encoded.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+         .write.mode("append").parquet(sink))
+    return encoded

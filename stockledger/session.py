@@ -8,6 +8,7 @@ broadcast conversion from measured sizes) and turns the web UI off.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,22 @@ def build_session(app_name: str = "stockledger", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and lineage cuts.
+    """The shared folder for checkpoints, staging and lineage cuts.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster configures it. It must be
-    set on a cluster; a local session without it is an error so that no job
-    silently writes state to a machine-local disk.
+    Taken from ``spark.checkpoint.dir`` as the cluster configures it. A local
+    session without it (a test or a laptop) gets a fresh temporary folder,
+    recorded in the session so later jobs share it; on a cluster the setting
+    is required, so that no job keeps state on one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running stateful jobs")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running stateful jobs")
+        root = tempfile.mkdtemp(prefix="stockledger-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -65,16 +71,10 @@ def local_path(path: str) -> str:
 def cut_lineage(spark: SparkSession, df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
 
-    Uses the SparkContext's checkpoint folder, taking it from
-    ``spark.checkpoint.dir`` when the context has none yet. Without either,
-    the frame is cached instead, which keeps results right (lost blocks are
-    recomputed) but does not cut the lineage.
+    Uses the SparkContext's checkpoint folder, placing it under
+    ``checkpoint_root`` when the context has none yet.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
+        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    return df.checkpoint(eager=True)

@@ -19,3 +19,8 @@ def test_matches_reference_sql(spark, medium_dir, name):
 def test_odd_tables(spark, odd_dir, name):
     df = getattr(plans, name)(spark, odd_dir)
     assert_same_rows(df, getattr(plans, name.upper() + "_SQL"), odd_dir)
+
+
+def test_sliding_windows(spark, medium_dir):
+    df = plans.sliding_sales_windows(spark, medium_dir)
+    assert_same_rows(df, plans.SLIDING_SALES_WINDOWS_SQL, medium_dir)
