@@ -196,3 +196,12 @@ HOURLY_SALES_WINDOWS_SQL = """WITH s AS (SELECT DISTINCT * FROM receipt_lines)
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', dt))) AS window_start, prod_id,
        count(*) AS lines, CAST(sum(unit_sold) AS BIGINT) AS units
 FROM s WHERE prod_id IS NOT NULL AND dt IS NOT NULL GROUP BY 1, 2"""
+
+ARCHIVE_SALES_JOB_SQL = """WITH s AS (SELECT DISTINCT * FROM receipt_lines)
+SELECT id, prod_id, prod_name, unit_sold, reorder_point, regular_unit_price, dt FROM s
+WHERE id IS NOT NULL AND prod_id IS NOT NULL AND unit_sold IS NOT NULL
+  AND regular_unit_price IS NOT NULL AND length(id) <= 255 AND coalesce(length(prod_name), 0) <= 255"""
+
+ARCHIVE_SHIPMENTS_JOB_SQL = """WITH d AS (SELECT DISTINCT * FROM deliveries WHERE length(id) <= 255),
+  r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingest_offset) AS rn FROM d)
+SELECT id, prod_id, unit_received, dt FROM r WHERE rn = 1"""
