@@ -17,8 +17,8 @@ as an exact *speculative scan* that stays parallel for hot products:
    bounds come from prefix maxima and minima: ``L`` never exceeds the largest
    ``need`` so far, and never falls below the running maximum of the closed
    form that holds while quantities are non-negative.
-2. Each slice replays the recurrence from both bounds (a grouped pandas
-   function over one slice of one product). Runs from different starts never
+2. Each slice replays the recurrence from both bounds (a pandas function
+   over the sorted rows of one slice of one product). Runs from different starts never
    cross and their gap never grows, so once the two runs meet, every start in
    between gives the same result from there on.
 3. A slice whose input is exact (the first slice, or one after a slice whose
@@ -55,15 +55,13 @@ def _checks(products: DataFrame, sales: DataFrame, opening: datetime, lot_size:
              .join(points, "prod_id")
              .select("prod_id", "reorder_point", "dt", "ingest_offset",
                      F.col("unit_sold").cast("long").alias("qty"), F.lit(1).alias("kind")))
-    # The opening check sorts before every sale line, even one dated before the opening.
-    earliest = lines.agg(F.min(F.unix_micros("dt"))).first()[0]
-    opening_micros = int(opening.timestamp() * 1_000_000)
-    start = opening_micros if earliest is None else min(opening_micros, earliest)
-    opening_rows = points.select("prod_id", "reorder_point", F.timestamp_micros(F.lit(start)).alias("dt"),
+    # The opening check has no time, so it lands in the first slice of its product,
+    # and kind 0 orders it before every sale line there.
+    opening_rows = points.select("prod_id", "reorder_point", F.lit(None).cast("timestamp").alias("dt"),
                                  F.lit(-1).cast("long").alias("ingest_offset"),
                                  F.lit(0).cast("long").alias("qty"), F.lit(0).alias("kind"))
     checks = add_time_slices(opening_rows.unionByName(lines), "dt", target_rows, ["prod_id"])
-    order = [F.col("dt"), F.col("kind"), F.col("ingest_offset")]
+    order = [F.col("kind"), F.col("dt"), F.col("ingest_offset")]
     counted = running(checks, ["prod_id"], order, [Running("sold", "sum", F.col("qty")),
                                                    Running("pos", "sum", F.lit(1).cast("long"))])
     counted = (counted.withColumn("pos", F.col("pos") - 1)
@@ -104,7 +102,7 @@ _SUMMARY_SCHEMA = "prod_id long, _slice long, x_lo long, x_hi long, out_lo long,
 
 
 def _summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["dt", "kind", "ingest_offset"])
+    pdf = pdf.sort_values(["kind", "dt", "ingest_offset"])
     need = pdf["need"].to_numpy()
     lo, hi = int(pdf["x_lo"].iloc[0]), int(pdf["x_hi"].iloc[0])
     out_lo = _replay(need, lo)[-1]
@@ -116,15 +114,28 @@ def _summarise(pdf: pd.DataFrame) -> pd.DataFrame:
 _ORDER_SCHEMA = "prod_id long, lot_no long, dt timestamp"
 
 
-def _orders(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["dt", "kind", "ingest_offset"])
-    start = int(pdf["x_lo"].iloc[0])
-    lots = _replay(pdf["need"].to_numpy(), start)
-    prev = np.concatenate([[start], lots[:-1]])
-    ordered = lots > prev
-    dts = np.where(pdf["kind"].to_numpy() == 0, pdf["opening_dt"].to_numpy(), pdf["dt"].to_numpy())
-    return pd.DataFrame({"prod_id": pdf["prod_id"].to_numpy()[ordered], "lot_no": lots[ordered],
-                         "dt": dts[ordered]})
+def _orders(batches):
+    """Replay the policy over one partition sorted by product, slice and check order.
+
+    A (product, slice) run may continue from one Arrow batch into the next, so
+    the current run and its lot count carry over between batches.
+    """
+    key, lots = None, 0
+    for pdf in batches:
+        pids, slices = pdf["prod_id"].to_numpy(), pdf[SLICE].to_numpy()
+        need, start, kind = pdf["need"].to_numpy(), pdf["x_lo"].to_numpy(), pdf["kind"].to_numpy()
+        rows, lot_no = [], []
+        for i in range(len(pdf)):
+            k = (pids[i], slices[i])
+            if k != key:
+                key, lots = k, int(start[i])
+            if lots < need[i]:
+                lots += 1
+                rows.append(i)
+                lot_no.append(lots)
+        picked = pdf.iloc[rows]
+        yield pd.DataFrame({"prod_id": picked["prod_id"].to_numpy(), "lot_no": lot_no,
+                            "dt": picked["opening_dt"].where(picked["kind"] == 0, picked["dt"]).to_numpy()})
 
 
 def _settle(checks: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -153,7 +164,9 @@ def replenishment_orders(products: DataFrame, sales: DataFrame, opening: datetim
     checks = _checks(products, sales, opening, lot_size, target_rows)
     bounds = _settle(checks, _slice_bounds(checks))
     orders = (checks.join(bounds.select("prod_id", SLICE, "x_lo"), ["prod_id", SLICE])
-              .groupBy("prod_id", SLICE).applyInPandas(_orders, _ORDER_SCHEMA))
+              .repartition("prod_id", SLICE)
+              .sortWithinPartitions("prod_id", SLICE, "kind", "dt", "ingest_offset")
+              .mapInPandas(_orders, _ORDER_SCHEMA))
     return orders.select(
         F.concat_ws("-", F.lit("replenishment"), F.col("prod_id").cast("string"),
                     F.col("lot_no").cast("string")).alias("id"),

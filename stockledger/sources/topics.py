@@ -57,34 +57,42 @@ def _typed(v: Column, name: str, kind: str, spark_type: str) -> Column:
     return J.get(v, name, spark_type)
 
 
-def _kind_ok(v: Column, name: str, kind: str, spark_type: str) -> Column:
-    """True when the field is missing, JSON null, or of the right kind and representable."""
-    right_kind = {"string": J.is_string, "integer": J.is_integer, "number": J.is_number}[kind](v, name)
-    return ~J.has_value(v, name) | (right_kind & _typed(v, name, kind, spark_type).isNotNull())
-
-
-def quarantine_reason(v: Column, fields) -> Column:
-    """'invalid_json', else 'invalid_type', else 'invalid_dt', else null."""
-    types_ok = F.lit(True)
-    for name, kind, spark_type in fields:
-        types_ok = types_ok & _kind_ok(v, name, kind, spark_type)
-    dt_ok = ~J.has_value(v, "dt") | (J.is_string(v, "dt") & parse_utc_text(J.get(v, "dt", "string")).isNotNull())
-    return (F.when(v.isNull() | ~J.is_object(v), F.lit("invalid_json"))
-            .when(~types_ok, F.lit("invalid_type"))
-            .when(~dt_ok, F.lit("invalid_dt")))
+_KIND_TEST = {"string": lambda k: k == "STRING",
+              "integer": lambda k: k.isin(*J.INTEGER_KINDS),
+              "number": lambda k: k.isin(*J.INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")}
 
 
 def classify(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of one topic, one row per message, with the parsed payload and a reason.
+    """Messages of one topic, one row per message, with typed fields and a quarantine reason.
 
     Null and empty values are skipped: they are neither events nor errors.
+    The payload is parsed once; each field's JSON kind and typed value are
+    computed once and then tested, so no expression is evaluated twice.
+    The reason is 'invalid_json', else 'invalid_type', else 'invalid_dt', else null.
     """
     fields = FIELDS_BY_TOPIC[topic]
     one = (messages.where((F.col("topic") == topic) & F.col("value").isNotNull()
                           & (F.length("value") > 0))
            .select("topic", "partition", "offset", "value").distinct())
-    parsed = one.withColumn("v", J.parse_payload(F.col("value")))
-    return parsed.withColumn("reason", quarantine_reason(F.col("v"), fields))
+    parsed = one.select("*", J.parse_payload(F.col("value")).alias("v"))
+    v = F.col("v")
+    per_field = parsed.select(
+        "topic", "partition", "offset", "value", J.is_object(v).alias("_object"),
+        *[J.kind(v, name).alias(f"_k_{name}") for name, _, _ in fields],
+        *[_typed(v, name, kind, t).alias(name) for name, kind, t in fields],
+        J.kind(v, "dt").alias("_k_dt"),
+        parse_utc_text(J.get(v, "dt", "string")).alias("dt"))
+    types_ok = F.lit(True)
+    for name, kind, _ in fields:
+        k = F.col(f"_k_{name}")
+        types_ok = types_ok & (k.isNull() | (k == "VOID") | (_KIND_TEST[kind](k) & F.col(name).isNotNull()))
+    kd = F.col("_k_dt")
+    dt_ok = kd.isNull() | (kd == "VOID") | ((kd == "STRING") & F.col("dt").isNotNull())
+    reason = (F.when(~F.col("_object"), F.lit("invalid_json"))
+              .when(~types_ok, F.lit("invalid_type"))
+              .when(~dt_ok, F.lit("invalid_dt")))
+    return per_field.select("topic", "partition", "offset", "value",
+                            *[name for name, _, _ in fields], "dt", reason.alias("reason"))
 
 
 def decode_events(messages: DataFrame, topic: str, on_error: str = "quarantine") -> DataFrame:
@@ -103,11 +111,8 @@ def decode_events(messages: DataFrame, topic: str, on_error: str = "quarantine")
                                    F.lit(" offset "), F.col("offset").cast("string")))))
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    v = F.col("v")
-    cols = [_typed(v, name, kind, spark_type).alias(name) for name, kind, spark_type in fields]
     return (classified.where(F.col("reason").isNull())
-            .select("partition", "offset", *cols,
-                    parse_utc_text(J.get(v, "dt", "string")).alias("dt")))
+            .select("partition", "offset", *[name for name, _, _ in fields], "dt"))
 
 
 def quarantined(messages: DataFrame, topics=(SALE_TOPIC, DELIVERY_TOPIC)) -> DataFrame:
