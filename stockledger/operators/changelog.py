@@ -26,7 +26,11 @@ def integer_prod_id(payload: Column) -> Column:
 
 def value_fields(payload: Column) -> list[Column]:
     """The inventory fields of a JSON value; missing or JSON null gives null."""
-    v = J.parse_payload(payload)
+    return parsed_value_fields(J.parse_payload(payload))
+
+
+def parsed_value_fields(v: Column) -> list[Column]:
+    """The inventory fields of an already parsed value."""
     out = []
     for name, spark_type in VALUE_FIELDS:
         col = J.money(v, name) if spark_type.startswith("decimal") else J.get(v, name, spark_type)
@@ -56,10 +60,15 @@ def latest_by_key(df: DataFrame, key: str, *order: str) -> DataFrame:
                                                                   for c in list(order) + others])
 
 
+def decode_values(df: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep`` plus the inventory fields of ``value``, parsing each value once."""
+    return (df.select(*keep, J.parse_payload(F.col("value")).alias("_v"))
+            .select(*keep, *parsed_value_fields(F.col("_v"))))
+
+
 def as_table(latest: DataFrame) -> DataFrame:
     """Decode the latest records into inventory rows, dropping keys whose last word was a delete."""
-    return (latest.where(F.col("value").isNotNull())
-            .select("prod_id", *value_fields(F.col("value"))))
+    return decode_values(latest.where(F.col("value").isNotNull()), "prod_id")
 
 
 def read_upsert_table(changes: DataFrame) -> DataFrame:
@@ -112,4 +121,4 @@ def dashboard_rows(changes: DataFrame) -> DataFrame:
 def dashboard_table(changes: DataFrame) -> DataFrame:
     """The dashboard's table: per product the value with the greatest timestamp, then offset."""
     latest = latest_by_key(dashboard_rows(changes), "prod_id", "timestamp", "offset")
-    return latest.select("prod_id", *value_fields(F.col("value")))
+    return decode_values(latest, "prod_id")

@@ -71,10 +71,13 @@ def classify(messages: DataFrame, topic: str) -> DataFrame:
     The reason is 'invalid_json', else 'invalid_type', else 'invalid_dt', else null.
     """
     fields = FIELDS_BY_TOPIC[topic]
-    one = (messages.where((F.col("topic") == topic) & F.col("value").isNotNull()
-                          & (F.length("value") > 0))
-           .select("topic", "partition", "offset", "value").distinct())
-    parsed = one.select("*", J.parse_payload(F.col("value")).alias("v"))
+    # One row per message. The payload is parsed inside the aggregate, so the
+    # parsed value is a materialised column that later filters cannot inline
+    # back into a re-parse.
+    parsed = (messages.where((F.col("topic") == topic) & F.col("value").isNotNull()
+                             & (F.length("value") > 0))
+              .groupBy("topic", "partition", "offset")
+              .agg(F.first("value").alias("value"), F.first(J.parse_payload(F.col("value"))).alias("v")))
     v = F.col("v")
     per_field = parsed.select(
         "topic", "partition", "offset", "value", J.is_object(v).alias("_object"),
