@@ -29,6 +29,8 @@ as an exact *speculative scan* that stays parallel for hot products:
 
 from __future__ import annotations
 
+import sys
+
 from datetime import datetime, timezone
 
 import numpy as np
@@ -36,7 +38,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.session import cut_lineage
+from stockledger.session import cut_lineage, ship_by_value
 from stockledger.operators.scan import DEFAULT_TARGET_ROWS, SLICE, Running, add_time_slices, running
 from stockledger.sources.tables import records
 
@@ -161,7 +163,10 @@ def _settle(checks: DataFrame, bounds: DataFrame) -> DataFrame:
 def replenishment_orders(products: DataFrame, sales: DataFrame, opening: datetime = OPENING,
                          lot_size: int = LOT_SIZE, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Deliveries the policy places: one row per lot with a repeatable id."""
-    checks = _checks(products, sales, opening, lot_size, target_rows)
+    ship_by_value(sys.modules[__name__])
+    # The checks feed the bound rounds and the final replay; materialise them
+    # once in the shared checkpoint folder instead of recomputing them per pass.
+    checks = cut_lineage(sales.sparkSession, _checks(products, sales, opening, lot_size, target_rows))
     bounds = _settle(checks, _slice_bounds(checks))
     orders = (checks.join(bounds.select("prod_id", SLICE, "x_lo"), ["prod_id", SLICE])
               .repartition("prod_id", SLICE)

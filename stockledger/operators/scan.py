@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 DEFAULT_TARGET_ROWS = 2_000_000
+# Largest per-key statistics table that is broadcast (one small row per key).
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,23 @@ def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT
     row per key) and joined back; keys with at most ``target_rows`` events keep
     a single slice, and busier keys are cut into equal spans of time. Rows with
     a null time get slice 0.
+
+    The statistics are counted first and broadcast when they hold at most
+    ``MAX_BROADCAST_KEYS`` rows, so the events are not shuffled by a key that
+    may be hot. Beyond that bound a sort-merge join is used, and adaptive
+    execution splits the partitions of hot keys.
     """
     micros = F.unix_micros(F.col(time_col))
     if keys:
         stats = (events.groupBy(*keys)
                  .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
                  .withColumn("_k", F.ceil(F.col("_n") / F.lit(target_rows)))
-                 .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_k")))))
-        tagged = events.join(stats.select(*keys, "_lo", "_w", "_k"), keys, "left")
+                 .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_k"))))
+                 .select(*keys, "_lo", "_w", "_k")
+                 .cache())
+        if stats.count() <= MAX_BROADCAST_KEYS:
+            stats = F.broadcast(stats)
+        tagged = events.join(stats, keys, "left")
         slice_no = F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.floor((micros - F.col("_lo")) / F.col("_w")))
         return tagged.withColumn(SLICE, F.coalesce(slice_no, F.lit(0)).cast("long")).drop("_lo", "_w", "_k")
     stats = events.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),

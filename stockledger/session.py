@@ -78,3 +78,13 @@ def cut_lineage(spark: SparkSession, df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module) -> None:
+    """Pickle the functions of ``module`` by value when Spark sends them to executors.
+
+    Pandas functions handed to ``mapInPandas`` or ``applyInPandasWithState``
+    are then self-contained, so executors need no copy of this package.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
