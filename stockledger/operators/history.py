@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.timeutil import utc_day
 from stockledger.operators.scan import (DEFAULT_TARGET_ROWS, SLICE, Running, add_time_slices,
-                                         running)
+                                         keep_slicing, running)
 from stockledger.sources.tables import records
 
 EVENT_ORDER = ("dt", "side_rank", "ingest_offset")
@@ -39,8 +39,8 @@ def running_stock(sales: DataFrame, deliveries: DataFrame, target_rows: int = DE
     out = running(events, ["prod_id"], [F.col(c) for c in EVENT_ORDER], [
         Running("cum_sold", "sum", sold), Running("cum_received", "sum", received),
         Running("event_no", "sum", F.lit(1).cast("long"))])
-    return (out.withColumn("on_hand", F.col("cum_received") - F.col("cum_sold"))
-            .withColumn("on_hand_before", F.col("on_hand") - F.col("delta")))
+    return keep_slicing(out, out.withColumn("on_hand", F.col("cum_received") - F.col("cum_sold"))
+                        .withColumn("on_hand_before", F.col("on_hand") - F.col("delta")))
 
 
 def running_stock_report(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def stockout_intervals(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     ledger = running_stock(sales, deliveries)
     starts = ((F.col("on_hand") <= 0) & ((F.col("on_hand_before") > 0) | (F.col("event_no") == 1)))
-    flagged = ledger.withColumn("is_start", starts)
+    flagged = keep_slicing(ledger, ledger.withColumn("is_start", starts))
     numbered = running(flagged, ["prod_id"], [F.col(c) for c in EVENT_ORDER],
                        [Running("interval_no", "sum", F.col("is_start").cast("long"))])
     order = F.struct(*[F.col(c) for c in EVENT_ORDER], F.col("side"))

@@ -39,7 +39,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.session import cut_lineage, ship_by_value
-from stockledger.operators.scan import DEFAULT_TARGET_ROWS, SLICE, Running, add_time_slices, running
+from stockledger.operators.scan import (DEFAULT_TARGET_ROWS, SLICE, Running, add_time_slices, is_single_slice,
+                                         keep_slicing, running)
 from stockledger.sources.tables import records
 
 LOT_SIZE = 500
@@ -66,15 +67,15 @@ def _checks(products: DataFrame, sales: DataFrame, opening: datetime, lot_size:
     order = [F.col("kind"), F.col("dt"), F.col("ingest_offset")]
     counted = running(checks, ["prod_id"], order, [Running("sold", "sum", F.col("qty")),
                                                    Running("pos", "sum", F.lit(1).cast("long"))])
-    counted = (counted.withColumn("pos", F.col("pos") - 1)
-               .withColumn("need", (F.floor((F.col("sold") + F.col("reorder_point")) / F.lit(lot_size))
-                                    + 1).cast("long")))
+    counted = keep_slicing(counted, counted.withColumn("pos", F.col("pos") - 1)
+                           .withColumn("need", (F.floor((F.col("sold") + F.col("reorder_point"))
+                                                        / F.lit(lot_size)) + 1).cast("long")))
     # Lower bound: running max of pos + min(1, min_{j<=pos}(need(j) - j)).
     with_min = running(counted, ["prod_id"], order, [Running("gap", "min", F.col("need") - F.col("pos"))])
     closed = F.col("pos") + F.least(F.lit(1).cast("long"), F.col("gap"))
-    return with_min.withColumn("closed", closed).withColumn(
+    return keep_slicing(with_min, with_min.withColumn("closed", closed).withColumn(
         "opening_dt", F.lit(opening)).select(
-        "prod_id", SLICE, "dt", "kind", "ingest_offset", "need", "closed", "opening_dt")
+        "prod_id", SLICE, "dt", "kind", "ingest_offset", "need", "closed", "opening_dt"))
 
 
 def _slice_bounds(checks: DataFrame) -> DataFrame:
@@ -164,12 +165,17 @@ def replenishment_orders(products: DataFrame, sales: DataFrame, opening: datetim
                          lot_size: int = LOT_SIZE, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Deliveries the policy places: one row per lot with a repeatable id."""
     ship_by_value(sys.modules[__name__])
-    # The checks feed the bound rounds and the final replay; materialise them
-    # once in the shared checkpoint folder instead of recomputing them per pass.
-    checks = cut_lineage(sales.sparkSession, _checks(products, sales, opening, lot_size, target_rows))
-    bounds = _settle(checks, _slice_bounds(checks))
-    orders = (checks.join(bounds.select("prod_id", SLICE, "x_lo"), ["prod_id", SLICE])
-              .repartition("prod_id", SLICE)
+    planned = _checks(products, sales, opening, lot_size, target_rows)
+    if is_single_slice(planned):
+        # Every product is one slice that starts from zero lots: no bounds to settle.
+        staged = planned.withColumn("x_lo", F.lit(0).cast("long"))
+    else:
+        # With several slices the checks feed the bound rounds and the final
+        # replay; they are materialised once in the shared checkpoint folder.
+        checks = cut_lineage(sales.sparkSession, planned)
+        bounds = _settle(checks, _slice_bounds(checks))
+        staged = checks.join(bounds.select("prod_id", SLICE, "x_lo"), ["prod_id", SLICE])
+    orders = (staged.repartition("prod_id", SLICE)
               .sortWithinPartitions("prod_id", SLICE, "kind", "dt", "ingest_offset")
               .mapInPandas(_orders, _ORDER_SCHEMA))
     return orders.select(

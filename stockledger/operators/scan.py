@@ -38,6 +38,23 @@ class Running:
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+def _single_slice(events: DataFrame) -> DataFrame:
+    out = events.withColumn(SLICE, F.lit(0).cast("long"))
+    out._single_slice = True
+    return out
+
+
+def keep_slicing(source: DataFrame, derived: DataFrame) -> DataFrame:
+    """Carry the single-slice mark of ``source`` over to a frame derived from it row by row."""
+    if getattr(source, "_single_slice", False):
+        derived._single_slice = True
+    return derived
+
+
+def is_single_slice(df: DataFrame) -> bool:
+    return bool(getattr(df, "_single_slice", False))
+
+
 def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT_TARGET_ROWS,
                     keys: list[str] | None = None) -> DataFrame:
     """Tag rows with a time slice so that a slice of one key holds about ``target_rows`` events.
@@ -62,15 +79,20 @@ def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT
                  .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_k"))))
                  .select(*keys, "_lo", "_w", "_k")
                  .cache())
-        if stats.count() <= MAX_BROADCAST_KEYS:
+        n_keys = stats.count()
+        if n_keys == 0 or stats.agg(F.max("_k")).first()[0] <= 1:
+            # No key needs more than one slice: a plain window per key is bounded.
+            stats.unpersist()
+            return _single_slice(events)
+        if n_keys <= MAX_BROADCAST_KEYS:
             stats = F.broadcast(stats)
         tagged = events.join(stats, keys, "left")
         slice_no = F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.floor((micros - F.col("_lo")) / F.col("_w")))
         return tagged.withColumn(SLICE, F.coalesce(slice_no, F.lit(0)).cast("long")).drop("_lo", "_w", "_k")
     stats = events.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),
                        F.max(micros).alias("hi")).first()
-    if not stats or not stats["n"] or stats["lo"] is None:
-        return events.withColumn(SLICE, F.lit(0).cast("long"))
+    if not stats or not stats["n"] or stats["lo"] is None or stats["n"] <= target_rows:
+        return _single_slice(events)
     slices = max(1, math.ceil(stats["n"] / target_rows))
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / slices))
     return events.withColumn(
@@ -80,8 +102,19 @@ def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT
 def running(events: DataFrame, keys: list[str], order: list[Column], aggregates: list[Running]) -> DataFrame:
     """Add each running aggregate as a column; ``events`` must carry ``_slice``.
 
-    Sums over no rows are 0; max and min over no rows are null.
+    Sums over no rows are 0; max and min over no rows are null. When every key
+    fits in one slice (see ``add_time_slices``), a plain window per key is used.
     """
+    if getattr(events, "_single_slice", False) and keys:
+        w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w_ex = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        out = events.select("*", *[_AGG[a.func](a.expr).over(w_in if a.inclusive else w_ex).alias(a.name)
+                                   for a in aggregates])
+        out = out.select(*events.columns, *[
+            (F.coalesce(F.col(a.name), F.lit(0)) if a.func == "sum" else F.col(a.name)).alias(a.name)
+            for a in aggregates])
+        out._single_slice = True
+        return out
     part = [*keys, SLICE]
     w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_ex = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
