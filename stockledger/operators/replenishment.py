@@ -48,7 +48,7 @@ OPENING = datetime(2026, 1, 5, tzinfo=timezone.utc)
 ORDER_COLUMNS = ("id", "prod_id", "lot_no", "unit_received", "dt")
 
 
-def _checks(products: DataFrame, sales: DataFrame, opening: datetime, lot_size: int,
+def _policy_checks(products: DataFrame, sales: DataFrame, opening: datetime, lot_size: int,
             target_rows: int) -> DataFrame:
     """One row per check with cumulative sold, ``need`` and its position, sliced in time."""
     points = products.where(F.col("reorder_point").isNotNull()).select(
@@ -165,7 +165,7 @@ def replenishment_orders(products: DataFrame, sales: DataFrame, opening: datetim
                          lot_size: int = LOT_SIZE, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Deliveries the policy places: one row per lot with a repeatable id."""
     ship_by_value(sys.modules[__name__])
-    planned = _checks(products, sales, opening, lot_size, target_rows)
+    planned = _policy_checks(products, sales, opening, lot_size, target_rows)
     if is_single_slice(planned):
         # Every product is one slice that starts from zero lots: no bounds to settle.
         staged = planned.withColumn("x_lo", F.lit(0).cast("long"))

@@ -21,7 +21,7 @@ from stockledger.sources.tables import read_table, table_path
 from stockledger.streaming import inventory as inv_stream
 from stockledger.streaming import jobs
 from stockledger.streaming.sources import stream_changelog, stream_deliveries, stream_sales
-from stockledger.streaming.updates import AVAILABLE_NOW, await_all, compact, start_update_log
+from stockledger.streaming.updates import AVAILABLE_NOW, await_all, compact, read_log, start_update_log
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -90,7 +90,7 @@ def dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, _ = _streams(spark, data_dir)
     q = start_update_log(jobs.dedupe_within_watermark(sales), f"{root}/log", f"{root}/checkpoint", mode="append")
     await_all([q])
-    return spark.read.parquet(f"{root}/log").drop("batch_id")
+    return read_log(spark, f"{root}/log").drop("batch_id")
 
 
 def watermark_bounded_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def replenishment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = jobs.replenishment_stream(sales, read_table(spark, data_dir, "products"))
     q = start_update_log(orders, f"{root}/log", f"{root}/checkpoint", mode="append")
     await_all([q])
-    return spark.read.parquet(f"{root}/log").drop("batch_id")
+    return read_log(spark, f"{root}/log").drop("batch_id")
 
 
 # Reference SQL (DuckDB) for the final tables the jobs leave behind.

@@ -1,10 +1,9 @@
 """A versioned snapshot table kept from a change stream.
 
-Each micro-batch writes a complete new version into its own folder,
-``v=<batch id>``, then a commit marker ``_commit_<batch id>``. Readers take
-the highest committed version, so a version is never overwritten while it is
-read. A batch that is replayed after a failure finds its marker and writes
-nothing; one that failed before its marker rewrites its own folder.
+Each micro-batch writes a complete new version of the table, once, with a
+commit marker (see ``sinks.batches``). Readers take the highest committed
+version, so a version is never overwritten while it is read, and a batch that
+is replayed after a failure finds its marker and writes nothing.
 
 Rows carry their ordering columns and a ``_deleted`` flag, so a delete is kept
 as a row and an older change arriving later cannot resurrect a key.
@@ -16,20 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.changelog import latest_by_key
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+from stockledger.sinks.batches import batch_path, committed, write_batch
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    fs, root, _ = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(root)]
-    return sorted(int(n[len("_commit_"):]) for n in names if n.startswith("_commit_"))
+    return sorted(committed(spark, path))
 
 
 def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
@@ -39,7 +29,7 @@ def read_version(spark: SparkSession, path: str, version: int | None = None) ->
         if not versions:
             return None
         version = versions[-1]
-    return spark.read.parquet(f"{path}/v={version}")
+    return spark.read.parquet(batch_path(spark, path, version))
 
 
 def read_current(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
@@ -63,8 +53,4 @@ def apply_batch(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
     merged = batch
     if previous:
         merged = read_version(spark, path, previous[-1]).unionByName(batch)
-    latest = latest_by_key(merged, key, *order)
-    latest.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_commit_{batch_id}"), True).close()
-    return True
+    return write_batch(latest_by_key(merged, key, *order), path, batch_id)

@@ -1,9 +1,9 @@
 """Running streaming queries to completion and keeping their update logs.
 
 An update-mode query emits, per micro-batch, the rows whose aggregate changed.
-``update_log_writer`` stores each batch in its own folder (overwritten when
-the batch is replayed), and ``compact`` reads the log back as a table: the
-last update per key wins.
+``update_log_writer`` stores each batch once (see ``sinks.batches``; a
+replayed batch adds nothing), and ``compact`` reads the log back as a table:
+the last update per key wins.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.changelog import latest_by_key
+from stockledger.sinks.batches import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
 def update_log_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch(batch, path, batch_id)
     return write
 
 
@@ -44,7 +45,7 @@ def await_all(queries) -> None:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return read_batches(spark, path)
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
