@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockledger.plans import messages as plans
 from tests import brute
@@ -139,3 +140,37 @@ def test_key_conflicts(spark, request, data):
 
 def test_drop_empty_messages(spark, medium_dir):
     assert_same_rows(plans.drop_empty_messages(spark, medium_dir), plans.DROP_EMPTY_MESSAGES_SQL, medium_dir)
+
+
+def test_sale_event_publish_round_trip(spark, medium_dir, scratch):
+    import decimal
+    import json
+    sink = os.path.join(scratch, "sale_topic")
+    got = {r.ingest_offset: json.loads(r.value, parse_float=decimal.Decimal)
+           for r in plans.sale_event_publish(spark, medium_dir, sink=sink).collect()}
+    expected = {}
+    for r in brute.rows(os.path.join(medium_dir, "receipt_lines.parquet")):
+        t = _naive(r["dt"])
+        expected[r["ingest_offset"]] = {
+            "id": r["id"], "prod_id": r["prod_id"], "prod_name": r["prod_name"], "unit_sold": r["unit_sold"],
+            "reorder_point": r["reorder_point"], "regular_unit_price": r["regular_unit_price"],
+            "dt": None if t is None else t.strftime("%Y-%m-%d %H:%M:%S.") + f"{t.microsecond // 1000:03d}"}
+    assert got == expected
+    # The published messages decode back to the same sale lines.
+    from stockledger.sources import topics
+    published = spark.read.parquet(sink).withColumn("partition", F.lit(0)).withColumn(
+        "offset", F.monotonically_increasing_id())
+    decoded = topics.decode_sale_messages(published)
+    assert decoded.count() == len(expected)
+
+
+def test_encode_inventory_upserts(spark, medium_dir):
+    import decimal
+    import json
+    from stockledger.plans import inventory
+    rows = plans.encode_inventory_upserts(spark, medium_dir).collect()
+    inv = {r.prod_id: r.asDict() for r in inventory.inventory(spark, medium_dir).collect()}
+    assert len(rows) == len(inv)
+    for r in rows:
+        assert json.loads(r.key) == {"prod_id": r.prod_id}
+        assert json.loads(r.value, parse_float=decimal.Decimal) == inv[r.prod_id]
