@@ -20,8 +20,10 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, truncated to milliseconds."""
+def utc_text(ts: Column | None = None) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, truncated to milliseconds; the current time by default."""
+    if ts is None:
+        ts = F.current_timestamp()
     micros = F.unix_micros(ts)
     day_micros = F.pmod(micros, F.lit(MICROS_PER_DAY))
     millis = F.floor(day_micros / 1000)

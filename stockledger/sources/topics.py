@@ -44,6 +44,16 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
             .load())
 
 
+def tail_changelog(spark: SparkSession, bootstrap_servers: str, topic: str = "sale_info") -> DataFrame:
+    """Follow the inventory changelog from now on, skipping tombstones and empty values.
+
+    A new consumer starts at the latest offset; the query's checkpoint keeps
+    its position afterwards.
+    """
+    stream = read_topic(spark, bootstrap_servers, topic, starting_offsets="latest")
+    return stream.where(F.col("value").isNotNull() & (F.length("value") > 0))
+
+
 def read_message_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Messages landed as Parquet files in the broker layout."""
     if stream:
