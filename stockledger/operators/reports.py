@@ -160,3 +160,28 @@ def sliding_sales_windows(sales: DataFrame, length: str = "1 hour", slide: str =
                  F.sum("unit_sold").alias("units"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "receipts", "lines", "units"))
+
+
+def stock_cover_days(inventory: DataFrame, sales: DataFrame, days: int = 28) -> DataFrame:
+    """Days of stock left per inventory product at its recent daily sales rate.
+
+    The rate is the units sold over the last ``days`` UTC days of sale history
+    (ending on the latest day with a sale), divided by ``days``. Cover is units
+    left over that rate; it is null when the product sold nothing net in the
+    period. Lines are summed per product before joining the inventory.
+    """
+    lines = records(sales, "prod_id", "unit_sold", "dt").where(
+        F.col("prod_id").isNotNull() & F.col("dt").isNotNull())
+    last_day = lines.agg(F.max(utc_day(F.col("dt")))).first()[0]
+    if last_day is None:
+        recent = lines.limit(0).groupBy("prod_id").agg(F.sum("unit_sold").alias("units_recent"))
+    else:
+        first_day = F.date_sub(F.lit(last_day), days - 1)
+        recent = (lines.where(utc_day(F.col("dt")) >= first_day)
+                  .groupBy("prod_id").agg(F.sum("unit_sold").alias("units_recent")))
+    rate = F.coalesce(F.col("units_recent"), F.lit(0)).cast("double") / F.lit(float(days))
+    return (inventory.join(recent, "prod_id", "left")
+            .select("prod_id", "unit_left",
+                    F.coalesce(F.col("units_recent"), F.lit(0).cast("long")).alias(f"units_{days}d"),
+                    rate.alias("avg_daily_units"),
+                    F.when(rate > 0, F.col("unit_left") / rate).alias("cover_days")))

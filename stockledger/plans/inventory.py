@@ -102,6 +102,12 @@ def enrich_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.enrich_sales(sales, products)
 
 
+def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock left per inventory product at its sales rate over the last 28 days."""
+    sales = read_table(spark, data_dir, "receipt_lines")
+    return reports.stock_cover_days(inventory(spark, data_dir), sales)
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register sales, shipments, products and inventory as views; return the inventory view."""
     from stockledger.operators.views import register_views as register
@@ -268,3 +274,13 @@ ENRICH_RECEIPT_LINES_SQL = "WITH" + _RECORDS + """
 SELECT s.ingest_offset, s.id, s.prod_id, p.item_name AS prod_name, s.unit_sold, p.reorder_point,
        p.price AS regular_unit_price, s.dt
 FROM s JOIN products p ON p.id = s.prod_id"""
+
+STOCK_COVER_DAYS_SQL = "WITH" + _INVENTORY + """,
+  lines AS (SELECT prod_id, unit_sold, CAST(timezone('UTC', dt) AS DATE) AS day FROM s
+            WHERE prod_id IS NOT NULL AND dt IS NOT NULL),
+  recent AS (SELECT prod_id, sum(unit_sold) AS u FROM lines
+             WHERE day >= (SELECT max(day) FROM lines) - INTERVAL 27 DAY GROUP BY prod_id)
+SELECT inv.prod_id, inv.unit_left, CAST(coalesce(recent.u, 0) AS BIGINT) AS units_28d,
+       coalesce(recent.u, 0) / 28.0 AS avg_daily_units,
+       CASE WHEN coalesce(recent.u, 0) > 0 THEN inv.unit_left / (coalesce(recent.u, 0) / 28.0) END AS cover_days
+FROM inv LEFT JOIN recent ON recent.prod_id = inv.prod_id"""

@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows
 QUERIES = ["current_inventory", "units_sold", "units_received", "low_stock", "inventory_levels",
            "oversold_products", "best_sellers", "top_sellers", "inventory_as_of", "register_views",
            "catalog_ledger", "stock_valuation", "unmatched_products", "revenue_by_product",
-           "gross_margin_by_product", "receipt_totals", "daily_top_sellers"]
+           "gross_margin_by_product", "receipt_totals", "daily_top_sellers", "stock_cover_days"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
