@@ -79,8 +79,8 @@ def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT
                  .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_k"))))
                  .select(*keys, "_lo", "_w", "_k")
                  .cache())
-        n_keys = stats.count()
-        if n_keys == 0 or stats.agg(F.max("_k")).first()[0] <= 1:
+        n_keys, most_slices = stats.agg(F.count(F.lit(1)), F.max("_k")).first()
+        if n_keys == 0 or most_slices <= 1:
             # No key needs more than one slice: a plain window per key is bounded.
             stats.unpersist()
             return _single_slice(events)
