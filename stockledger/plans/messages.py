@@ -11,7 +11,7 @@ from stockledger.operators import changelog
 from stockledger.sources import topics
 from stockledger.sources.tables import read_table
 
-# Split point between the stand-in snapshot and the batch of changes merged into it.
+# Split point: the table as it stood before this instant absorbs the changes landed from it on.
 UPSERT_CUT = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
