@@ -281,6 +281,7 @@ STOCK_COVER_DAYS_SQL = "WITH" + _INVENTORY + """,
   recent AS (SELECT prod_id, sum(unit_sold) AS u FROM lines
              WHERE day >= (SELECT max(day) FROM lines) - INTERVAL 27 DAY GROUP BY prod_id)
 SELECT inv.prod_id, inv.unit_left, CAST(coalesce(recent.u, 0) AS BIGINT) AS units_28d,
-       coalesce(recent.u, 0) / 28.0 AS avg_daily_units,
-       CASE WHEN coalesce(recent.u, 0) > 0 THEN inv.unit_left / (coalesce(recent.u, 0) / 28.0) END AS cover_days
+       CAST(coalesce(recent.u, 0) AS DOUBLE) / 28.0 AS avg_daily_units,
+       CASE WHEN coalesce(recent.u, 0) > 0
+            THEN CAST(inv.unit_left AS DOUBLE) / (CAST(recent.u AS DOUBLE) / 28.0) END AS cover_days
 FROM inv LEFT JOIN recent ON recent.prod_id = inv.prod_id"""
