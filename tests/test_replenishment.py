@@ -70,3 +70,43 @@ def test_one_lot_per_check(spark):
     # Opening lot, one lot at each of the next two sales, none after the return, one after the last sale.
     assert got == [(1, OPENING), (2, dt.datetime(2026, 2, 1, 10)), (3, dt.datetime(2026, 2, 1, 11)),
                    (4, dt.datetime(2026, 2, 1, 14))]
+
+
+def test_random_histories_with_returns_and_bulk_sales(spark):
+    """Random sale histories, sliced very finely, against the plain sequential policy."""
+    import random
+    rng = random.Random(7)
+    products, sales, expected = [], [], set()
+    offset = 0
+    for pid in range(1, 301):
+        rp = rng.choice([0, 50, 120, 350, 499, 500, 900])
+        products.append((pid, rp))
+        sold = received = lots = 0
+        if received - sold <= rp:
+            received, lots = received + 500, lots + 1
+            expected.add((pid, lots, OPENING))
+        t = dt.datetime(2026, 1, 5, 1)
+        for _ in range(rng.randint(0, 60 if pid > 3 else 600)):
+            t += dt.timedelta(minutes=rng.randint(0, 90))
+            qty = rng.choice([1, 2, 5, 10, 40, 700, 1499, -3, -900, 0])
+            offset += 1
+            sales.append((f"r{offset}", pid, qty, t, offset))
+            sold += qty
+            if received - sold <= rp:
+                received, lots = received + 500, lots + 1
+                expected.add((pid, lots, t))
+    pdf = spark.createDataFrame(products, "id long, reorder_point int")
+    sdf = spark.createDataFrame(sales, "id string, prod_id long, unit_sold int, dt timestamp, ingest_offset long")
+    got = replenishment.replenishment_orders(pdf, sdf, target_rows=40)
+    assert _got(got) == expected
+
+
+def test_applying_upserts_twice_changes_nothing(spark, medium_dir):
+    from stockledger.operators import changelog
+    changes = read_table(spark, medium_dir, "inventory_changes")
+    snapshot = changelog.read_upsert_table(changes.where("offset % 2 = 0"))
+    latest = changelog.as_table(changelog.latest_by_key(
+        changelog.keyed_records(changes).where("value IS NOT NULL"), "prod_id", "offset"))
+    once = changelog.apply_upserts(snapshot, latest)
+    twice = changelog.apply_upserts(once, latest)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)

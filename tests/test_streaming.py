@@ -140,3 +140,33 @@ def test_replenishment_stream_matches_batch_policy(spark, medium_dir):
     # The stream sees only products with sales; in one micro-batch it equals the batch policy for them.
     expected = {(r.prod_id, r.lot_no, r.dt) for r in batch.join(sold, "prod_id", "left_semi").collect()}
     assert {(r.prod_id, r.lot_no, r.dt) for r in stream.collect()} == expected
+
+
+def test_crash_between_write_and_commit_leaves_no_duplicates(spark, scratch):
+    """A batch that dies after writing its rows but before its commit marker is written again, once."""
+    from stockledger.sinks import batches
+    for b in (1, 2, 3):
+        if b in SALES:
+            _land(spark, f"{scratch}/sales", b, SALES[b], True)
+        if b in DELIVERIES:
+            _land(spark, f"{scratch}/deliveries", b, DELIVERIES[b], False)
+    real = inv_stream.changelog_writer(f"{scratch}/changelog")
+
+    def crashing(batch, batch_id):
+        if batch_id == 1:
+            # Rows land, then the writer dies before committing them.
+            batch.write.parquet(f"{scratch}/changelog/batch_id=1/attempt=crashed")
+            raise RuntimeError("simulated executor loss after the write")
+        real(batch, batch_id)
+
+    updates = inv_stream.inventory_updates(stream_sales(spark, f"{scratch}/sales", max_files=1),
+                                           stream_deliveries(spark, f"{scratch}/deliveries", max_files=1))
+    q = (updates.writeStream.outputMode("update").option("checkpointLocation", f"{scratch}/checkpoint")
+         .trigger(availableNow=True).foreachBatch(crashing).start())
+    with pytest.raises(Exception):
+        await_all([q])
+    q = (updates.writeStream.outputMode("update").option("checkpointLocation", f"{scratch}/checkpoint")
+         .trigger(availableNow=True).foreachBatch(real).start())
+    await_all([q])
+    assert sorted(batches.committed(spark, f"{scratch}/changelog")) == [0, 1, 2]
+    assert _inventory(spark, f"{scratch}/changelog") == {1: (7, 993), 2: (5, 495), 6: (10, -2)}
