@@ -2,7 +2,8 @@
 
 All event times are UTC instants. The builder below pins the session zone to
 UTC, keeps adaptive execution on (runtime coalescing, skew-join splitting and
-broadcast conversion from measured sizes) and turns the web UI off.
+broadcast conversion from measured sizes), keeps streaming state in RocksDB and
+turns the web UI off.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (per-product totals, dedupe keys, windows) lives in RocksDB
+    # on local disk rather than on the JVM heap, with incremental checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
