@@ -87,6 +87,20 @@ def stockout_intervals(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
                       "min_on_hand")
 
 
+def stockout_summary(intervals: DataFrame) -> DataFrame:
+    """Availability per product from its stockout intervals.
+
+    ``hours_out`` adds up the intervals that ended; ``out_now`` says whether the
+    last one is still open. One small aggregate over the intervals.
+    """
+    span = (F.unix_micros("end_dt") - F.unix_micros("start_dt")) / F.lit(3.6e9)
+    return (intervals.groupBy("prod_id")
+            .agg(F.count(F.lit(1)).alias("stockouts"),
+                 (F.count_if(F.col("end_dt").isNull()) > 0).alias("out_now"),
+                 F.coalesce(F.sum(span), F.lit(0.0)).alias("hours_out"),
+                 F.max(span).alias("longest_hours_out")))
+
+
 def end_of_day_stock(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per product and UTC day from its first event day to the last day with any event.
 

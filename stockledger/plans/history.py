@@ -24,6 +24,11 @@ def stockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stockout_intervals(*_sd(spark, data_dir))
 
 
+def stockout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: how often and for how long it ran out of stock, and whether it is out now."""
+    return history.stockout_summary(history.stockout_intervals(*_sd(spark, data_dir)))
+
+
 def end_of_day_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.end_of_day_stock(*_sd(spark, data_dir))
 
@@ -58,16 +63,25 @@ SELECT l.prod_id, side, ingest_offset, dt, on_hand, p.reorder_point
 FROM l JOIN products p ON p.id = l.prod_id
 WHERE p.reorder_point IS NOT NULL AND on_hand <= p.reorder_point AND on_hand - delta > p.reorder_point"""
 
-STOCKOUT_INTERVALS_SQL = _LEDGER + """,
+_INTERVALS = _LEDGER + """,
   f AS (SELECT *, (on_hand <= 0 AND (on_hand - delta > 0 OR n = 1)) AS st FROM l),
   g AS (SELECT *, sum(CASE WHEN st THEN 1 ELSE 0 END) OVER (PARTITION BY prod_id ORDER BY dt, r, ingest_offset
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k FROM f),
   a AS (SELECT prod_id, k, min(dt) FILTER (WHERE on_hand > 0) AS end_dt,
                CAST(min(on_hand) FILTER (WHERE on_hand <= 0) AS BIGINT) AS min_on_hand
-        FROM g WHERE k > 0 GROUP BY prod_id, k)
-SELECT g.prod_id, g.side AS start_side, g.ingest_offset AS start_ingest_offset, g.dt AS start_dt,
-       a.end_dt, a.min_on_hand
-FROM g JOIN a ON a.prod_id = g.prod_id AND a.k = g.k WHERE g.st"""
+        FROM g WHERE k > 0 GROUP BY prod_id, k),
+  iv AS (SELECT g.prod_id, g.side AS start_side, g.ingest_offset AS start_ingest_offset, g.dt AS start_dt,
+                a.end_dt, a.min_on_hand
+         FROM g JOIN a ON a.prod_id = g.prod_id AND a.k = g.k WHERE g.st)"""
+
+STOCKOUT_INTERVALS_SQL = _INTERVALS + """
+SELECT * FROM iv"""
+
+STOCKOUT_SUMMARY_SQL = _INTERVALS + """
+SELECT prod_id, count(*) AS stockouts, count(*) FILTER (WHERE end_dt IS NULL) > 0 AS out_now,
+       coalesce(sum(date_diff('microsecond', start_dt, end_dt)), 0) / 3.6e9 AS hours_out,
+       max(date_diff('microsecond', start_dt, end_dt)) / 3.6e9 AS longest_hours_out
+FROM iv GROUP BY prod_id"""
 
 END_OF_DAY_STOCK_SQL = _LEDGER + """,
   daily AS (SELECT prod_id, CAST(timezone('UTC', dt) AS DATE) AS day,

@@ -64,11 +64,6 @@ def print_inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv_stream.changelog_batches(spark, path)
 
 
-def inventory_with_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory job over streams holding rows days late and rows without event time."""
-    return inventory_job(spark, data_dir)
-
-
 def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_checkpoint(spark, "running_totals")
     q = start_update_log(jobs.running_totals(*_streams(spark, data_dir)), f"{root}/log", f"{root}/checkpoint")

@@ -5,7 +5,8 @@ from stockledger.plans import history as plans
 from stockledger.sources.tables import read_table
 from tests.compare import assert_same_rows
 
-QUERIES = ["running_stock", "reorder_alerts", "stockout_intervals", "end_of_day_stock", "late_events"]
+QUERIES = ["running_stock", "reorder_alerts", "stockout_intervals", "stockout_summary", "end_of_day_stock",
+           "late_events"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
