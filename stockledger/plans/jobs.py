@@ -48,8 +48,12 @@ def run_inventory(spark: SparkSession, sales: DataFrame, deliveries: DataFrame,
 
 
 def inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory as the last upsert per product in the published changelog."""
-    return inv_stream.compacted_changelog(spark, run_inventory(spark, *_streams(spark, data_dir), "inventory_job"))
+    """The inventory as the last upsert per product in the published changelog.
+
+    Each batch of changes is also printed to the console as it is published.
+    """
+    path = run_inventory(spark, *_streams(spark, data_dir), "inventory_job", print_changes=True)
+    return inv_stream.compacted_changelog(spark, path)
 
 
 def inventory_delta_batches(spark: SparkSession, data_dir: str) -> DataFrame:
