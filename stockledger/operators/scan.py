@@ -120,7 +120,9 @@ def running(events: DataFrame, keys: list[str], order: list[Column], aggregates:
     w_ex = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = events.select("*", *[_AGG[a.func](a.expr).over(w_in if a.inclusive else w_ex).alias(f"_l_{a.name}")
                                  for a in aggregates])
-    totals = local.groupBy(*part).agg(*[_AGG[a.func](a.expr).alias(f"_t_{a.name}") for a in aggregates])
+    # Slice totals come straight from the events (partial aggregate), sharing the
+    # upstream shuffle instead of running the window a second time.
+    totals = events.groupBy(*part).agg(*[_AGG[a.func](a.expr).alias(f"_t_{a.name}") for a in aggregates])
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1) if keys \
         else Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[_AGG[a.func](F.col(f"_t_{a.name}")).over(before).alias(f"_c_{a.name}")
