@@ -114,11 +114,18 @@ FROM f WHERE dt IS NOT NULL AND frontier IS NOT NULL AND dt < frontier - INTERVA
 
 
 def replenishment_job(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
-    """Orders placed by the reorder-point policy; published as delivery messages when ``sink`` is given."""
+    """Orders placed by the reorder-point policy, published as keyless delivery messages.
+
+    Messages go to ``sink`` (a folder of message files; a fresh folder under the
+    shared checkpoint folder by default). The orders are materialised once and
+    both published and returned from there; ids repeat on reruns.
+    """
     from stockledger.operators import replenishment
-    orders = replenishment.replenishment_orders(read_table(spark, data_dir, "products"),
-                                                read_table(spark, data_dir, "receipt_lines"))
-    if sink:
-        from stockledger.sinks.messages import publish_events
-        publish_events(orders.select("id", "prod_id", "unit_received", "dt"), sink)
+    from stockledger.session import cut_lineage, new_checkpoint
+    from stockledger.sinks.messages import publish_events
+    from stockledger.sources.topics import DELIVERY_TOPIC
+    orders = cut_lineage(spark, replenishment.replenishment_orders(read_table(spark, data_dir, "products"),
+                                                                   read_table(spark, data_dir, "receipt_lines")))
+    publish_events(orders.select("id", "prod_id", "unit_received", "dt"),
+                   sink or new_checkpoint(spark, "delivery_messages"), topic=DELIVERY_TOPIC)
     return orders

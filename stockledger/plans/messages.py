@@ -57,28 +57,34 @@ FROM inventory_changes WHERE value IS NOT NULL AND octet_length(value) > 0"""
 
 
 def sale_event_publish(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
-    """Sale records as keyless JSON messages in the sale-event format, with their landing offset.
+    """Publish sale records as keyless JSON messages in the sale-event format.
 
-    With ``sink`` the messages are also appended there (a folder of message files).
+    Messages go to ``sink`` (a folder of message files; a fresh folder under the
+    shared checkpoint folder by default). Returns each message with the landing
+    offset of its record. The encoded records are materialised once and both
+    published and returned from there.
     """
-    from stockledger.sinks.messages import event_json, publish_events
+    from stockledger.session import cut_lineage, new_checkpoint
+    from stockledger.sinks.messages import event_json
     from stockledger.sources.tables import records
     recs = records(read_table(spark, data_dir, "receipt_lines"), *SALE_EVENT_FIELDS)
-    if sink:
-        publish_events(recs.select(*SALE_EVENT_FIELDS), sink, topic=topics.SALE_TOPIC)
-    return recs.select("ingest_offset", event_json(SALE_EVENT_FIELDS).alias("value"))
+    encoded = cut_lineage(spark, recs.select("ingest_offset", event_json(SALE_EVENT_FIELDS).alias("value")))
+    (encoded.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                    F.lit(topics.SALE_TOPIC).alias("topic"))
+     .write.parquet(sink or new_checkpoint(spark, "sale_messages")))
+    return encoded
 
 
 SALE_EVENT_FIELDS = ["id", "prod_id", "prod_name", "unit_sold", "reorder_point", "regular_unit_price", "dt"]
 
 
 def encode_inventory_upserts(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
-    """Inventory rows as keyed changelog messages; also written to ``sink`` when given."""
+    """Inventory rows as keyed changelog messages, written to ``sink`` (a fresh folder by default)."""
     from stockledger.operators import inventory as inv
+    from stockledger.session import cut_lineage, new_checkpoint
     from stockledger.sinks.messages import inventory_upserts
-    encoded = inventory_upserts(inv.inventory(read_table(spark, data_dir, "receipt_lines"),
-                                              read_table(spark, data_dir, "deliveries")))
-    if sink:
-        (encoded.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
-         .write.mode("append").parquet(sink))
+    encoded = cut_lineage(spark, inventory_upserts(inv.inventory(read_table(spark, data_dir, "receipt_lines"),
+                                                                 read_table(spark, data_dir, "deliveries"))))
+    (encoded.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+     .write.parquet(sink or new_checkpoint(spark, "inventory_upserts")))
     return encoded
