@@ -35,25 +35,10 @@ def kind(variant: Column, name: str) -> Column:
     return F.schema_of_variant(field(variant, name))
 
 
-def has_value(variant: Column, name: str) -> Column:
-    """The field is present and not JSON null."""
-    k = kind(variant, name)
-    return k.isNotNull() & (k != "VOID")
-
-
-def is_string(variant: Column, name: str) -> Column:
-    return kind(variant, name) == "STRING"
-
-
 def is_integer(variant: Column, name: str) -> Column:
     return kind(variant, name).isin(*INTEGER_KINDS)
 
 
-def is_number(variant: Column, name: str) -> Column:
-    k = kind(variant, name)
-    return k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-
-
 def get(variant: Column, name: str, spark_type: str) -> Column:
     """The field converted to ``spark_type``; null when missing, JSON null or not convertible."""
     return F.try_variant_get(variant, f"$.{name}", spark_type)

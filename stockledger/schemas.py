@@ -5,7 +5,7 @@ Landed tables carry the event fields plus the position they were written at
 64-bit so that large catalogs and all-time sums cannot overflow.
 """
 
-from pyspark.sql.types import (BinaryType, BooleanType, DecimalType, IntegerType,
+from pyspark.sql.types import (BinaryType, DecimalType, IntegerType,
                                LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -67,15 +67,5 @@ MESSAGES = StructType([
 
 CHANGELOG = StructType([f for f in MESSAGES.fields if f.name != "topic"])
 
-QUARANTINE = StructType([
-    StructField("topic", StringType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("reason", StringType()),
-    StructField("value", BinaryType()),
-])
-
-FLAG = BooleanType()
-
 # Longest text the relational archive and catalog tables accept.
 MAX_TEXT_LENGTH = 255

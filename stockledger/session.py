@@ -8,7 +8,6 @@ turns the web UI off.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,6 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def cut_lineage(spark: SparkSession, df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
 
