@@ -60,6 +60,7 @@ def test_many_slices_settle_to_the_same_orders(spark, medium_dir):
 
 
 def test_one_lot_per_check(spark):
+    # A made-up product and sale history, with a bulk sale and a return.
     products = spark.createDataFrame([(1, 100)], "id long, reorder_point int")
     sales = spark.createDataFrame(
         [("r1", 1, 1200, dt.datetime(2026, 2, 1, 10), 1), ("r2", 1, 1, dt.datetime(2026, 2, 1, 11), 2),

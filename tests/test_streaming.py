@@ -15,6 +15,7 @@ from stockledger.streaming.sources import stream_changelog, stream_deliveries, s
 from stockledger.streaming.updates import AVAILABLE_NOW, await_all
 
 T = dt.datetime
+# Products, sale lines and deliveries below are made up for the test.
 PRODUCTS = [(1, "Tea, loose", 100), (2, "Notebook", 495), (3, "Candle", 150), (5, "Twine", 250),
             (6, "Notebook", 300)]
 # Sale lines per landing batch: (id, prod_id, unit_sold, dt, offset). Batch 4 holds a sale one hour late.
@@ -87,6 +88,7 @@ def _changes(spark, folder, batch, rows):
 def test_snapshot_versions_deletes_and_replays(spark, scratch):
     src, table, ckpt = f"{scratch}/changes", f"{scratch}/table", f"{scratch}/ckpt"
     key = '{"prod_id": %d}'
+    # Made-up changelog records, including deliberately empty and malformed values.
     _changes(spark, src, 1, [(0, 1, key % 1, '{"prod_id": 1, "prod_name": "Tea", "total_sold": 3, "unit_left": 497}'),
                              (0, 2, key % 2, '{"prod_id": 2, "prod_name": "Note\\u00e9", "unit_left": 5}'),
                              (0, 3, key % 2, ""), (0, 4, None, '{"prod_id": 9}'), (0, 5, key % 3, "not json")])
