@@ -65,11 +65,16 @@ def _policy_checks(products: DataFrame, sales: DataFrame, opening: datetime, lot
                                  F.lit(0).cast("long").alias("qty"), F.lit(0).alias("kind"))
     checks = add_time_slices(opening_rows.unionByName(lines), "dt", target_rows, ["prod_id"])
     order = [F.col("kind"), F.col("dt"), F.col("ingest_offset")]
+    need = (F.floor((F.col("sold") + F.col("reorder_point")) / F.lit(lot_size)) + 1).cast("long")
+    if is_single_slice(checks):
+        # One slice per product: every replay starts from zero lots, so no bounds are needed.
+        counted = running(checks, ["prod_id"], order, [Running("sold", "sum", F.col("qty"))])
+        return keep_slicing(counted, counted.select(
+            "prod_id", SLICE, "dt", "kind", "ingest_offset", need.alias("need"),
+            F.lit(None).cast("long").alias("closed"), F.lit(opening).alias("opening_dt")))
     counted = running(checks, ["prod_id"], order, [Running("sold", "sum", F.col("qty")),
                                                    Running("pos", "sum", F.lit(1).cast("long"))])
-    counted = keep_slicing(counted, counted.withColumn("pos", F.col("pos") - 1)
-                           .withColumn("need", (F.floor((F.col("sold") + F.col("reorder_point"))
-                                                        / F.lit(lot_size)) + 1).cast("long")))
+    counted = keep_slicing(counted, counted.withColumn("pos", F.col("pos") - 1).withColumn("need", need))
     # Lower bound: running max of pos + min(1, min_{j<=pos}(need(j) - j)).
     with_min = running(counted, ["prod_id"], order, [Running("gap", "min", F.col("need") - F.col("pos"))])
     closed = F.col("pos") + F.least(F.lit(1).cast("long"), F.col("gap"))
@@ -91,13 +96,29 @@ def _slice_bounds(checks: DataFrame) -> DataFrame:
 
 
 def _replay(need: np.ndarray, start: int) -> np.ndarray:
-    """Lots ordered after each check, starting from ``start`` lots."""
+    """Lots ordered after each check, starting from ``start`` lots.
+
+    Between returns ``need`` never decreases, and there the recurrence has a
+    closed form: checks whose need does not exceed the current lots order
+    nothing; from the first one that does (index p), the lots after check i
+    are ``min(start + i - p + 1, min over p <= j <= i of need(j) + i - j)``.
+    So each stretch between returns is computed with numpy, and only the
+    (rare) returns are stepped over one by one.
+    """
+    need = np.asarray(need, dtype=np.int64)
     out = np.empty(len(need), dtype=np.int64)
     lots = int(start)
-    for i, n in enumerate(need.tolist()):
-        if lots < n:
-            lots += 1
-        out[i] = lots
+    cuts = np.flatnonzero(need[1:] < need[:-1]) + 1
+    for a, b in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(need)]])):
+        seg = need[a:b]
+        p = int(np.searchsorted(seg, lots, side="right"))
+        out[a:a + p] = lots
+        if p < len(seg):
+            k = np.arange(p, len(seg), dtype=np.int64)
+            capped = np.minimum.accumulate(seg[p:] - k) + k
+            lots_after = np.minimum(lots + (k - p + 1), capped)
+            out[a + p:b] = lots_after
+            lots = int(lots_after[-1])
     return out
 
 
@@ -120,24 +141,34 @@ _ORDER_SCHEMA = "prod_id long, lot_no long, dt timestamp"
 def _orders(batches):
     """Replay the policy over one partition sorted by product, slice and check order.
 
-    A (product, slice) run may continue from one Arrow batch into the next, so
-    the current run and its lot count carry over between batches.
+    Each (product, slice) run is replayed with ``_replay``. A run may continue
+    from one Arrow batch into the next, so the current run and its lot count
+    carry over between batches.
     """
     key, lots = None, 0
     for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
         pids, slices = pdf["prod_id"].to_numpy(), pdf[SLICE].to_numpy()
-        need, start, kind = pdf["need"].to_numpy(), pdf["x_lo"].to_numpy(), pdf["kind"].to_numpy()
-        rows, lot_no = [], []
-        for i in range(len(pdf)):
-            k = (pids[i], slices[i])
-            if k != key:
-                key, lots = k, int(start[i])
-            if lots < need[i]:
-                lots += 1
-                rows.append(i)
-                lot_no.append(lots)
-        picked = pdf.iloc[rows]
-        yield pd.DataFrame({"prod_id": picked["prod_id"].to_numpy(), "lot_no": lot_no,
+        need, start = pdf["need"].to_numpy(), pdf["x_lo"].to_numpy()
+        new_run = np.ones(n, dtype=bool)
+        new_run[1:] = (pids[1:] != pids[:-1]) | (slices[1:] != slices[:-1])
+        if key == (pids[0], slices[0]):
+            new_run[0] = False
+        heads = np.flatnonzero(new_run)
+        bounds = np.concatenate([[0] if n and not new_run[0] else [], heads, [n]]).astype(np.int64)
+        ordered = np.zeros(n, dtype=bool)
+        lot_no = np.zeros(n, dtype=np.int64)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            before = int(start[a]) if new_run[a] else lots
+            after = _replay(need[a:b], before)
+            lot_no[a:b] = after
+            ordered[a:b] = after > np.concatenate([[before], after[:-1]])
+            lots = int(after[-1])
+        key = (pids[-1], slices[-1])
+        picked = pdf[ordered]
+        yield pd.DataFrame({"prod_id": picked["prod_id"].to_numpy(), "lot_no": lot_no[ordered],
                             "dt": picked["opening_dt"].where(picked["kind"] == 0, picked["dt"]).to_numpy()})
 
 
