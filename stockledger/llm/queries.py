@@ -2,11 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stockledger.llm.bpe import bpe_digests
 from stockledger.llm.jaccardjoin import jaccard_components
+from stockledger.llm.packing import pack_documents
+from stockledger.llm.tokencounts import token_counts
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def _vocabulary() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens."""
+    return pack_documents(_documents(spark, data_dir), _vocabulary())
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share at least 85 % of their four-word shingles, as components."""
-    return jaccard_components(spark.read.parquet(f"{data_dir}/documents.parquet"), width=4, percent=85)
+    return jaccard_components(_documents(spark, data_dir), width=4, percent=85)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe_digests(_documents(spark, data_dir), _vocabulary())
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and which exceed a window of 2048."""
+    return token_counts(_documents(spark, data_dir), _vocabulary())
