@@ -35,7 +35,8 @@ FREQUENT = 1 << 16
 #: Documents that share a shingle before it may count as frequent.
 FREQUENT_FROM = 50
 
-_WORDS = 8  # 64-bit words of a parity bitmap
+_WORDS = 4  # 64-bit words of a parity bitmap
+_KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
 _PROFILE = ("id long, n long, print string, prefix_print long, prefix array<long>, "
             + ", ".join(f"b{k} long" for k in range(_WORDS)))
 
@@ -84,6 +85,22 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
                                   ["id", "n", "print", "prefix_print", "prefix", *[f"b{k}" for k in range(_WORDS)]])
 
 
+def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in the order of `member`, those whose member another row has too."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+        member = np.asarray(rows.column("member"))
+        same = member[1:] == member[:-1]
+        keep = np.concatenate([[held is not None and held_twice], same]) | np.append(same, False)
+        held, held_twice = rows.slice(len(member) - 1), bool(keep[-1])
+        yield rows.slice(0, len(member) - 1).filter(pa.array(keep[:-1]))
+    if held is not None and held_twice:
+        yield held
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -122,18 +139,18 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     profiles = stored(docs.mapInArrow(partial(_profiles, width=width, percent=percent, frequent=frequent), _PROFILE),
                       "shingle-profiles")
 
-    linked = profiles.filter("id is not null and n > 0")
     bits = [f"b{k}" for k in range(_WORDS)]
+    linked = profiles.filter("id is not null and n > 0")
     distinct = linked.groupBy("print").agg(F.min("id").alias("first"), F.any_value("n").alias("n"),
                                            F.any_value("prefix_print").alias("prefix_print"))
     distinct = stored(distinct, "distinct-sets")
     groups = distinct.groupBy("n", "prefix_print").agg(F.min("first").alias("id"))
     groups = linked.drop("print").join(groups, ["id", "n", "prefix_print"]).dropDuplicates(["id", "n", "prefix_print"])
-    groups = stored(groups.withColumn("group", F.xxhash64("n", "prefix_print")).drop("id"), "prefix-groups")
+    groups = stored(groups.withColumnRenamed("id", "group"), "prefix-groups")
 
-    entry = groups.select("group", "n", F.posexplode("prefix").alias("at", "member"))
-    shared = entry.groupBy("member").agg(F.count("*").alias("times")).filter("times > 1").select("member")
-    entry = entry.join(shared, "member").join(groups.select("group", *bits), "group")
+    entry = groups.select("group", "n", F.posexplode("prefix").alias("at", "member")).select(F.expr(f"member & {2**_KEY_BITS - 1}").alias("member"), "group", F.col("n").cast("int"), "at")
+    entry = entry.repartition("member").sortWithinPartitions("member").mapInArrow(
+        _recurring, "member long, group long, n int, at int").join(groups.select("group", *bits), "group")
     a, b = entry.alias("a"), entry.alias("b")
     apart = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in bits), F.lit(0))
     need = F.expr(f"{percent} * (a.n + b.n)")  # at most (100 + percent) * shared members
@@ -144,7 +161,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
                    & ((F.expr("a.n + b.n") - apart) * (100 + percent) >= 2 * need))
     pairs = pairs.select(F.col("a.group").alias("ga"), F.col("b.group").alias("gb")).distinct()
 
-    member = distinct.select(F.xxhash64("n", "prefix_print").alias("g"), F.col("first").alias("id"))
+    member = distinct.join(groups.select("n", "prefix_print", F.col("group").alias("g")), ["n", "prefix_print"]).select(
+        "g", F.col("first").alias("id"))
     several = member.groupBy("g").agg(F.min("id").alias("least"), F.count("*").alias("times")).filter("times > 1")
     within = member.join(several, "g").filter("id > least")
     across = (pairs.join(member.select(F.col("g").alias("ga"), F.col("id").alias("a")), "ga")
