@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockledger.llm.bpe import bpe_digests
 from stockledger.llm.jaccardjoin import jaccard_components
+from stockledger.llm.licenses import license_scan
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.tokencounts import token_counts
+from stockledger.llm.toxicity import fit_examples
+from stockledger.llm.toxicity import toxicity as score_toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +43,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a window of 2048."""
     return token_counts(_documents(spark, data_dir), _vocabulary())
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return license_scan(_documents(spark, data_dir))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels, by a checksum of the id, is held out."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    examples = fit_examples(docs, labels.filter(~held_out))
+    return score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), examples).drop("text")

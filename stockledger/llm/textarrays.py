@@ -100,7 +100,7 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 def prefixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of the first `size` (at most 8) bytes of each span; shorter spans: of all."""
     lanes = np.ndarray((len(data),), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    return mix((lanes[starts] & _LOW_BYTES[np.minimum(ends - starts, size)]) + np.uint64(size) * _B)
+    return mix((lanes[starts] & _LOW_BYTES[np.minimum(ends - starts, size)]) ^ np.uint64(size << 56))
 
 
 def shingles(word: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
