@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockledger.llm.bpe import bpe_digests
 from stockledger.llm.jaccardjoin import jaccard_components
 from stockledger.llm.licenses import license_scan
+from stockledger.llm.neardup import near_duplicates
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.tokencounts import token_counts
 from stockledger.llm.toxicity import fit_examples
@@ -56,3 +57,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     examples = fit_examples(docs, labels.filter(~held_out))
     return score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), examples).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.98 or more, as components."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.98)
