@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.llm.annsearch import nearest_neighbours
 from stockledger.llm.bpe import bpe_digests
 from stockledger.llm.jaccardjoin import jaccard_components
 from stockledger.llm.licenses import license_scan
@@ -62,3 +63,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of equal label with a cosine of 0.98 or more, as components."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.98)
+
+
+def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    return nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
