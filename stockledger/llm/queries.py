@@ -13,6 +13,7 @@ from stockledger.llm.jaccardjoin import jaccard_components
 from stockledger.llm.licenses import license_scan
 from stockledger.llm.neardup import near_duplicates
 from stockledger.llm.packing import pack_documents
+from stockledger.llm.repeats import remove_repeats
 from stockledger.llm.tokencounts import token_counts
 from stockledger.llm.toxicity import fit_examples
 from stockledger.llm.toxicity import toxicity as score_toxicity
@@ -68,3 +69,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings to every hundredth one."""
     return nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), length=50, digest=True)

@@ -85,13 +85,13 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     lanes = np.ndarray((len(data),), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
     length = ends - starts
     out = mix((lanes[starts] & _LOW_BYTES[np.minimum(length, 8)]) + length.astype(np.uint64) * _A)
-    for lane in range(8, 64, 8):
+    for lane in range(8, 128, 8):
         longer = np.flatnonzero(length > lane)
         if not len(longer):
             return out
         part = lanes[starts[longer] + lane] & _LOW_BYTES[np.minimum(length[longer] - lane, 8)]
         out[longer] = mix(out[longer] * _A + part)
-    for i in np.flatnonzero(length > 64):
+    for i in np.flatnonzero(length > 128):
         digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
         out[i] = int.from_bytes(digest, "little")
     return out
