@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, byte for byte.
 
 A passage is removed where each of its strings of `length` bytes also starts in a document with a smaller id.
-All equal strings of that length contain the same anchor: the 16 bytes with the smallest hash among
+All equal strings of that length contain the same anchor: the 24 bytes with the smallest hash among
 theirs. So the corpus is searched in two steps, each dealt out by anchor:
 
 1. anchors that only one document has are dropped, most of the corpus with them;
@@ -32,10 +32,12 @@ from pyspark.sql.types import BinaryType, LongType, StringType
 from stockledger.llm.textarrays import hashes, mix, slices, utf8
 
 #: Bytes of an anchor.
-ANCHOR = 16
+ANCHOR = 24
 #: Text bytes whose anchors meet in one task, about.
 SHARE = 24 << 20
 _SLICE = 4 << 20
+_STRETCH = 1 << 16
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _BIG = np.iinfo(np.int64).max
 
 
@@ -48,26 +50,43 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     none = np.zeros(0, np.int64)
     if count < 1:
         return none.view(np.uint64), none, none, none
-    lanes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    found = mix(lanes[:-8] ^ mix(lanes[8:]))
-    least = (found >> np.uint64(32) << np.uint64(32)) | np.arange(len(found), dtype=np.uint64)
-    size, wide = 1, length - ANCHOR + 1
-    while 2 * size <= wide:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    at = (np.minimum(least[:count], least[wide - size : wide - size + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    at = np.empty(count, np.int64)
+    for begin in range(0, count, _STRETCH):  # in stretches that stay in the processor's cache
+        stretch = data[begin : begin + _STRETCH + length - 1]
+        found = _anchor_hashes(stretch)
+        least = (found >> np.uint64(32) << np.uint64(32)) | np.arange(len(found), dtype=np.uint64)
+        size, wide = 1, length - ANCHOR + 1
+        while 2 * size <= wide:
+            least = np.minimum(least[:-size], least[size:])
+            size *= 2
+        least = np.minimum(least[: len(least) + size - wide], least[wide - size :])
+        at[begin : begin + len(least)] = (least & np.uint64(0xFFFFFFFF)).astype(np.int64) + begin
+
     ends = bounds[1:] - length + 1  # a document's strings start before here
-    inside = np.zeros(count + 1, np.int32)
     some = ends > bounds[:-1]
-    inside[bounds[:-1][some]] += 1
-    inside[ends[some]] -= 1
-    start = np.flatnonzero(np.cumsum(inside[:-1]))
-    if not len(start):
-        return none.view(np.uint64), none, none, none
-    at = at[start]
-    new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (start[1:] != start[:-1] + 1)]))
-    first, last = start[new], start[np.append(new[1:], len(start)) - 1]
-    return found[at[new]], np.searchsorted(bounds, first, "right") - 1, first, last
+    inside = np.zeros(count + 2, np.int8)
+    np.add.at(inside, bounds[:-1][some] + 1, 1)
+    np.add.at(inside, ends[some] + 1, -1)
+    inside = np.cumsum(inside, dtype=np.int8).astype(bool)
+    inside = np.append(inside, False)
+    edge = np.ones(count + 1, bool)
+    np.not_equal(at[1:], at[:-1], out=edge[1:-1])
+    edge[bounds[:-1][some]] = True
+    first = np.flatnonzero(inside[1:-2] & (edge[:-1] | ~inside[:-3]))
+    last = np.flatnonzero(inside[1:-2] & (edge[1:] | ~inside[2:-1]))
+    doc = np.searchsorted(bounds, first, "right") - 1
+    return _anchor_hashes(data, at[first]), doc, first, last
+
+
+def _anchor_hashes(data: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the ANCHOR bytes from each place (or from those in `at`)."""
+    lanes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    size = len(data) - ANCHOR + 1
+    parts = [lanes[k : k + size] if at is None else lanes[at + k] for k in range(0, ANCHOR, 8)]
+    out = parts[0] * _ODD
+    for part in parts[1:]:
+        out = ((out ^ (out >> np.uint64(29))) + part) * _ODD
+    return out ^ (out >> np.uint64(32))
 
 
 def shared_prefixes(texts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,36 +94,45 @@ def shared_prefixes(texts: np.ndarray, ends: np.ndarray, length: int) -> tuple[n
 
     `texts` holds the strings end to end, `ends` where each ends. A suffix ends with its string.
     """
-    stops = ends + np.arange(len(ends))  # each string gets a mark of its own behind it
-    letter = np.zeros(len(texts) + len(ends), np.int64)
-    letter[np.delete(np.arange(len(letter)), stops)] = texts.astype(np.int64) + len(ends)
-    letter[stops] = np.arange(len(ends))
-    rank, step = letter, 1
-    while True:  # order by 1, 2, 4 ... letters
-        after = np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)])
-        key = rank * (int(rank.max()) + 1) + after
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[False], key[order[1:]] != key[order[:-1]]])
+    stops = ends + np.arange(len(ends))  # a mark behind each string, unlike all letters and other marks
+    letter = np.zeros(len(texts) + len(ends), np.uint16)
+    letter[np.delete(np.arange(len(letter)), stops)] = texts.astype(np.uint16) + 1
+    marked = np.zeros(len(letter), bool)
+    padded = np.concatenate([letter, np.zeros(7, np.uint16)])
+    key = np.zeros(len(letter), np.int64)
+    for k in range(7):
+        key = key << 9 | padded[k : k + len(key)]
+        marked |= padded[k : k + len(key)] == 0
+    step = 7
+    while True:  # order by 7, 14, 28 ... letters
+        order = np.argsort(key)
+        sorted_key = key[order]
+        new = np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]])
+        if step == 7:
+            new |= marked[order]
+        if step >= length or new.all():
+            break
         rank = np.empty(len(key), np.int64)
         rank[order] = np.cumsum(new)
+        key = rank << 32
+        key[:-step] |= rank[step:]
         step *= 2
-        if step >= length or new[1:].all():
-            break
+
     before = letter[order - 1]  # the transform
-    before = np.where(before < len(ends), 0, before)
-    extended = np.argsort(before, kind="stable")  # the suffix at k is the one at extended[k], one letter longer
+    extended = np.argsort(before, kind="stable")  # place k's suffix is that at extended[k], one letter longer
     border = np.ones(len(order) + 1, bool)
     border[1:-1] = before[extended[1:]] != before[extended[:-1]]
     border[: len(ends) + 1] = True
     open_ = np.flatnonzero(~border)
+    low, high = extended[open_ - 1], extended[open_]
     for _ in range(length - 1):
-        passed = np.cumsum(border)
-        parted = passed[extended[open_]] > passed[extended[open_ - 1]]
-        if not parted.any():
+        passed = np.cumsum(border, dtype=np.int32)
+        same = passed[high] == passed[low]
+        if same.all():
             break
-        border[open_[parted]] = True
-        open_ = open_[~parted]
-    return order - np.searchsorted(stops, order), np.where(letter[order] < len(ends), True, border[:-1])
+        border[open_[~same]] = True
+        open_, low, high = open_[same], low[same], high[same]
+    return order - np.searchsorted(stops, order), (letter[order] == 0) | border[:-1]
 
 
 def _dealt(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -209,7 +237,6 @@ def _sources(anchor: np.ndarray, doc: np.ndarray, count: np.ndarray, text: np.nd
         owner = np.minimum(np.searchsorted(own, suffix, "right"), len(some) - 1)
         place = suffix - (own - each)[owner]
         whole = place <= each[owner] - length
-        whole &= ~border | np.append(~border[1:], False) | whole
         value = np.where(whole, least[some][owner], _BIG)
         runs = np.flatnonzero(border)
         found = np.repeat(np.minimum.reduceat(value, runs), np.diff(np.append(runs, len(value))))
