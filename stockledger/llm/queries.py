@@ -11,6 +11,7 @@ from stockledger.llm.annsearch import nearest_neighbours
 from stockledger.llm.bpe import bpe_digests
 from stockledger.llm.jaccardjoin import jaccard_components
 from stockledger.llm.licenses import license_scan
+from stockledger.llm.maintext import main_text
 from stockledger.llm.neardup import near_duplicates
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.repeats import remove_repeats
@@ -23,14 +24,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens."""
-    return pack_documents(_documents(spark, data_dir), _vocabulary())
+    return pack_documents(_documents(spark, data_dir), vocabulary())
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +41,12 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    return bpe_digests(_documents(spark, data_dir), _vocabulary())
+    return bpe_digests(_documents(spark, data_dir), vocabulary())
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a window of 2048."""
-    return token_counts(_documents(spark, data_dir), _vocabulary())
+    return token_counts(_documents(spark, data_dir), vocabulary())
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,8 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier one holds."""
     return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), length=50, digest=True)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
