@@ -34,7 +34,7 @@ from stockledger.llm.textarrays import hashes, mix, slices, utf8
 #: Bytes of an anchor.
 ANCHOR = 24
 #: Text bytes whose anchors meet in one task, about.
-SHARE = 24 << 20
+SHARE = 8 << 20
 _SLICE = 4 << 20
 _STRETCH = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
