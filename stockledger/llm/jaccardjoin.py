@@ -10,7 +10,7 @@ documents share come last in that order, so prefixes hold rare ones. The join
 3. joins the groups on shared prefix members and filters the pairs by size, by the position of
    the shared member and by size of the bitmaps' difference, all of which are bounds that no
    pair similar enough can miss;
-4. expands the pairs of groups that are left, and verifies their sets exactly.
+4. expands the pairs of groups that are left, compares longer bitmaps, and verifies the sets exactly.
 
 Copies never meet in pairs, a frequent shingle is not a join key unless a document has hardly any
 other, and Spark splits the join's skewed keys.
@@ -35,6 +35,7 @@ FREQUENT = 1 << 16
 #: Documents that share a shingle before it may count as frequent.
 FREQUENT_FROM = 50
 
+_LONG = 4096  # bits of the bitmap that pairs of candidates are compared by before their sets
 _WORDS = 4  # 64-bit words of a parity bitmap
 _KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
 _PROFILE = ("id long, n long, print string, prefix_print long, prefix array<long>, "
@@ -75,8 +76,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
                     late = last[np.minimum(np.searchsorted(last, own), len(last) - 1)] == own
                     ordered = np.concatenate([own[~late], own[late]])
                 prefix = ordered[: n - -(-percent * n // 100) + 1] if n else own
-                parity = np.packbits(np.bincount((own & np.uint64(64 * _WORDS - 1)).astype(np.int64),
-                                                 minlength=64 * _WORDS).astype(np.uint8) & 1).view(np.int64)
+                parity = _parity(own, 64 * _WORDS).view(np.int64)
                 rows.append((n, f"{n}:{_print(own):x}:{_print(own ^ np.uint64(2**63 - 1)):x}",
                              np.uint64(_print(prefix)).astype(np.int64), prefix.view(np.int64), *parity))
             columns = list(zip(*rows, strict=True))
@@ -101,11 +101,31 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _parity(own: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap of which low hash bits an odd number of members has.
+
+    Two sets' bitmaps differ in at most as many bits as the sets differ in members.
+    """
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            own = [s.tobytes() for s in shingle_sets(part.column("text"), width)]
-            yield pa.record_batch({"id": part.column("id"), "members": pa.array(own, pa.binary())})
+            own = shingle_sets(part.column("text"), width)
+            yield pa.record_batch({"id": part.column("id"), "size": [len(s) for s in own],
+                                   "parity": pa.array([_parity(s, _LONG).tobytes() for s in own], pa.binary()),
+                                   "members": pa.array([s.tobytes() for s in own], pa.binary())})
+
+
+def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose bitmaps do not differ in more bits than similar sets may."""
+    for batch in batches:
+        left, right = (np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, _LONG // 8)
+                       for n in ("left", "right"))
+        apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+        total = np.asarray(batch.column("total"))
+        yield batch.select(["a", "b"]).filter(pa.array((total - apart) * (100 + percent) >= 2 * percent * total))
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -171,8 +191,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     candidates = stored(across.union(inside.select("x.id", "y.id")), "candidate-pairs")
 
     wanted = candidates.select("a").union(candidates.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = stored(docs.join(wanted, "id").mapInArrow(partial(_sets, width=width), "id long, members binary"),
-                  "candidate-sets")
+    sets = stored(docs.join(wanted, "id").mapInArrow(
+        partial(_sets, width=width), "id long, size long, parity binary, members binary"), "candidate-sets")
+    a, b = (sets.select(F.col("id").alias(n), F.col("size").alias(f"size_{n}"), F.col("parity").alias(side))
+            for n, side in (("a", "left"), ("b", "right")))
+    close = candidates.join(a, "a").join(b, "b").select("a", "b", "left", "right", F.expr("size_a + size_b").alias("total"))
+    candidates = stored(close.mapInArrow(partial(_close, percent=percent), "a long, b long").distinct(), "close-pairs")
     left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("members").alias("right"))
     links = candidates.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
