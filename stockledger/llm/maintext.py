@@ -22,7 +22,9 @@ from stockledger.llm.textarrays import WHITE_SPACE, hashes, slices, utf8, words
 #: Words of a run that counts as repeated, and the share of a block that such runs must cover.
 RUN, COVERED = 5, 0.8
 #: Pages of a host that share a task, about.
-PAGES = 4000
+PAGES = 1000
+#: Hosts with more pages than a task takes, at most; all tasks get their names.
+LARGE_HOSTS = 65536
 
 #: Elements without readable text, and elements around an article.
 _SILENT = "head script style noscript template svg math iframe object canvas audio video select textarea button datalist".split()
@@ -156,8 +158,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
                         F.col(html_column).alias("html"), host.alias("host"))
-    parts = rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts"))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.col("parts"))
-    return (rows.join(parts, "host").select("page_id", "url", "html", "host", part.alias("part"))
+    size = max(PAGES, rows.count() // LARGE_HOSTS)
+    large = rows.groupBy("host").agg(F.ceil(F.count("*") / size).alias("parts")).filter("parts > 1")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    return (rows.join(F.broadcast(large), "host", "left").select("page_id", "url", "html", "host", part.alias("part"))
             .repartition("host", "part").sortWithinPartitions("host", "part")
             .mapInArrow(_texts, "page_id long, url string, text string, n_chars long"))
