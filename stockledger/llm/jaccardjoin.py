@@ -35,7 +35,7 @@ FREQUENT = 1 << 16
 #: Documents that share a shingle before it may count as frequent.
 FREQUENT_FROM = 50
 
-_LONG = 4096  # bits of the bitmap that pairs of candidates are compared by before their sets
+_LONG = 1024  # bits of the bitmap that pairs of candidates are compared by before their sets
 _WORDS = 4  # 64-bit words of a parity bitmap
 _KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
 _PROFILE = ("id long, n long, print string, prefix_print long, prefix array<long>, "
