@@ -25,6 +25,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
@@ -38,6 +39,7 @@ SHARE = 8 << 20
 _SLICE = 4 << 20
 _STRETCH = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_EMPTY = zstandard.compress(b"")
 _BIG = np.iinfo(np.int64).max
 
 
@@ -136,12 +138,12 @@ def shared_prefixes(texts: np.ndarray, ends: np.ndarray, length: int) -> tuple[n
 
 
 def _dealt(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket, with the bytes of its entries of each column."""
+    """One row per bucket, with the compressed bytes of its entries of each column."""
     order = np.argsort(bucket, kind="stable")
     distinct, starts = np.unique(bucket[order], return_index=True)
     parts = {n: np.split(c[order], starts[1:]) for n, c in columns.items()}
     return pa.record_batch({"bucket": distinct.astype(np.int32),
-                            **{n: pa.array([x.tobytes() for x in p] if len(distinct) else [], pa.binary()) for n, p in parts.items()}})
+                            **{n: pa.array([zstandard.compress(x.tobytes(), 1) for x in p] if len(distinct) else [], pa.binary()) for n, p in parts.items()}})
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], **kinds: type) -> list[np.ndarray]:
@@ -149,7 +151,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], **kinds: type) -> list[np.ndarr
     parts = {n: [] for n in kinds}
     for batch in batches:
         for n in kinds:
-            parts[n] += batch.column(n).to_pylist()
+            parts[n] += map(zstandard.decompress, batch.column(n).to_pylist())
     return [np.frombuffer(b"".join(parts[n]), kind) for n, kind in kinds.items()]
 
 
@@ -213,7 +215,7 @@ def _around(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Ite
                                   "count": (last - first + 1).astype(np.uint16)})
             around = _dealt(np.repeat(bucket, wide), {"text": data[at]})
             texts = dict(zip(around.column("bucket").to_pylist(), around.column("text").to_pylist(), strict=True))
-            yield out.append_column("text", pa.array([texts.get(b, b"") for b in out.column("bucket").to_pylist()], pa.binary()))
+            yield out.append_column("text", pa.array([texts.get(b, _EMPTY) for b in out.column("bucket").to_pylist()], pa.binary()))
 
 
 def _sources(anchor: np.ndarray, doc: np.ndarray, count: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
