@@ -16,9 +16,16 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_payload(value: Column) -> Column:
-    """VARIANT of a UTF-8 JSON payload given as bytes; null if not valid UTF-8 JSON."""
+    """VARIANT of a UTF-8 JSON payload given as bytes; null if it is anything but one JSON value.
+
+    The parser ignores what follows a value, so the payload is parsed as an array's only
+    element, and again with another element behind it, which trailing text cannot both survive.
+    """
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = F.variant_get(alone, "$[1]", "variant").isNull() & F.variant_get(followed, "$[1]", "variant").isNotNull()
+    return F.when(F.is_valid_utf8(text) & whole, F.variant_get(alone, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # Text form of event times on the topics: date, time, optional 1-3 digit fraction.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,3})?$"
+EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(\.\d{1,3})?\z"
 
 
 def utc_day(ts: Column) -> Column:

@@ -84,9 +84,11 @@ def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT
             # No key needs more than one slice: a plain window per key is bounded.
             stats.unpersist()
             return _single_slice(events)
+        stats = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_lo", "_w", "_k")
         if n_keys <= MAX_BROADCAST_KEYS:
             stats = F.broadcast(stats)
-        tagged = events.join(stats, keys, "left")
+        same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]  # rows without a key stay too
+        tagged = events.join(stats, same, "left").drop(*[f"_k_{k}" for k in keys])
         slice_no = F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.floor((micros - F.col("_lo")) / F.col("_w")))
         return tagged.withColumn(SLICE, F.coalesce(slice_no, F.lit(0)).cast("long")).drop("_lo", "_w", "_k")
     stats = events.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),
@@ -127,7 +129,8 @@ def running(events: DataFrame, keys: list[str], order: list[Column], aggregates:
         else Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[_AGG[a.func](F.col(f"_t_{a.name}")).over(before).alias(f"_c_{a.name}")
                                    for a in aggregates])
-    joined = local.join(carry, part)
+    carry = carry.select(*[F.col(c).alias(f"_p_{c}") for c in part], *[f"_c_{a.name}" for a in aggregates])
+    joined = local.join(carry, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in part])
     out = []
     for a in aggregates:
         lv, cv = F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from stockledger.sources.tables import records
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every
-# estimate well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# Logarithm of the distinct-count sketch's buckets: exact for small counts and
+# well inside a 5% bound for large ones.
+DISTINCT_BUCKETS = 14
 # Rank accuracy of the quantile sketch: error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_receipts_by_product(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_receipts_by_product(sales: DataFrame, buckets: int = DISTINCT_BUCKETS) -> DataFrame:
     """Estimated distinct receipts per product, and the exact number of rows."""
     return (sales.where(F.col("prod_id").isNotNull())
             .groupBy("prod_id")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("receipts_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", buckets)).cast("double").alias("receipts_estimate"),
                  F.count(F.lit(1)).alias("lines")))
 
 

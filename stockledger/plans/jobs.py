@@ -163,7 +163,11 @@ def all_sinks_job(spark: SparkSession, data_dir: str, job_name: str = "stock_pip
         jobs.start_archive(deliveries, jobs.shipments_archive_writer(url, f"{root}/shipments_quarantine", DERBY),
                            f"{root}/shipments_ckpt", AVAILABLE_NOW, f"{job_name}_shipments_{uuid.uuid4().hex[:6]}"),
     ]
-    await_all(queries)
+    try:
+        await_all(queries)
+    finally:
+        for name in ("spark.jobGroup.id", "spark.job.description"):
+            spark.sparkContext.setLocalProperty(name, None)
     return inv_stream.compacted_changelog(spark, f"{root}/changelog")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.changelog import latest_by_key
-from stockledger.sinks.batches import batch_path, committed, write_batch
+from stockledger.sinks.batches import batch_path, committed, is_committed, write_batch
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
@@ -46,10 +46,9 @@ def apply_batch(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
 
     Returns False when the batch was already committed (a replay).
     """
-    done = committed_versions(spark, path)
-    if batch_id in done:
+    if is_committed(spark, path, batch_id):
         return False
-    previous = [v for v in done if v < batch_id]
+    previous = committed_versions(spark, path)
     merged = batch
     if previous:
         merged = read_version(spark, path, previous[-1]).unionByName(batch)

@@ -8,6 +8,7 @@ the last update per key wins.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,13 @@ def await_all(queries) -> None:
     pending = list(queries)
     while pending:
         for q in list(pending):
-            if q.awaitTermination(0.5):
-                pending.remove(q)
-            if q.exception() is not None:
+            try:
+                if q.awaitTermination(0.5):
+                    pending.remove(q)
+            except StreamingQueryException:
                 for other in pending:
                     other.stop()
-                raise q.exception()
+                raise
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
