@@ -7,13 +7,15 @@ documents share come last in that order, so prefixes hold rare ones. The join
 1. gives every document its set's size, fingerprint, prefix and a small parity bitmap;
 2. keeps one document of each distinct set, and makes one group of the sets that have the same
    size and prefix;
-3. joins the groups on shared prefix members and filters the pairs by size, by the position of
-   the shared member and by size of the bitmaps' difference, all of which are bounds that no
-   pair similar enough can miss;
-4. expands the pairs of groups that are left, compares longer bitmaps, and verifies the sets exactly.
-
-Copies never meet in pairs, a frequent shingle is not a join key unless a document has hardly any
-other, and Spark splits the join's skewed keys.
+3. compares each document with one other that shares a prefix member, which already joins most
+   of a family of near copies;
+4. joins the groups on shared prefix members, leaves out pairs that links already join, and filters
+   the rest by size, by the position of the shared member and by the bitmaps' difference,
+   all of which are bounds that no pair similar enough can miss;
+5. expands the pairs of groups that are left and verifies their members' sets.
+
+Copies never meet in pairs, nor do near copies that the third step has joined; a frequent shingle is
+not a join key unless a document has hardly any other, and Spark splits the join's skewed keys.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ FREQUENT_FROM = 50
 _LONG = 1024  # bits of the bitmap that pairs of candidates are compared by before their sets
 _WORDS = 4  # 64-bit words of a parity bitmap
 _KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
+_SET_BYTES = 6  # of a shingle's hash when two sets are compared
+_MARKS = 1 << 26  # bits that mark the documents a scan is for (8 MB, sent to all tasks)
 _PROFILE = ("id long, n long, print string, prefix_print long, prefix array<long>, "
             + ", ".join(f"b{k} long" for k in range(_WORDS)))
 
@@ -85,20 +89,25 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
                                   ["id", "n", "print", "prefix_print", "prefix", *[f"b{k}" for k in range(_WORDS)]])
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in the order of `member`, those whose member another row has too."""
-    held = None
+def _recurring(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows in the order of `member` and `n`, those whose member another row has too.
+
+    `leader` is the group with the smallest set near enough in size among them, as far as a batch shows.
+    """
+    held, held_twice = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
-        member = np.asarray(rows.column("member"))
+        member, n, group = (np.asarray(rows.column(c)) for c in ("member", "n", "group"))
         same = member[1:] == member[:-1]
-        keep = np.concatenate([[held is not None and held_twice], same]) | np.append(same, False)
+        keep = np.concatenate([[held_twice], same]) | np.append(same, False)
+        run = np.concatenate([[0], np.cumsum(~same)]) << 32
+        leader = group[np.searchsorted(run + n, run + -(-percent * n.astype(np.int64) // 100))]
         held, held_twice = rows.slice(len(member) - 1), bool(keep[-1])
-        yield rows.slice(0, len(member) - 1).filter(pa.array(keep[:-1]))
+        yield rows.append_column("leader", pa.array(leader)).slice(0, len(member) - 1).filter(pa.array(keep[:-1]))
     if held is not None and held_twice:
-        yield held
+        yield held.append_column("leader", held.column("group"))
 
 
 def _parity(own: np.ndarray, bits: int) -> np.ndarray:
@@ -109,13 +118,54 @@ def _parity(own: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _mark(column: str) -> F.Column:
+    return F.pmod(F.xxhash64(column), F.lit(_MARKS))
+
+
+def _scanned(docs: DataFrame, ids: DataFrame, function, schema: str) -> DataFrame:
+    """`function` over the documents of `ids` (one column), found without moving any text.
+
+    A few others pass as well when their marks coincide; joins on the id drop them.
+    """
+    mark = _mark(ids.columns[0]) + 1
+    found = ids.groupBy(F.bitmap_bucket_number(mark).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    marks = np.zeros((_MARKS >> 15, 1 << 12), np.uint8)
+    for k, bits in found.collect():  # at most 2048 rows of 4 KB
+        marks[k - 1] = np.frombuffer(bits, np.uint8)
+    marks = docs.sparkSession.sparkContext.broadcast(marks.reshape(-1))
+    return docs.withColumn("mark", _mark("id")).mapInArrow(partial(_marked, function=function, marks=marks), schema)
+
+
+def _marked(batches: Iterator[pa.RecordBatch], function, marks) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
-            own = shingle_sets(part.column("text"), width)
-            yield pa.record_batch({"id": part.column("id"), "size": [len(s) for s in own],
-                                   "parity": pa.array([_parity(s, _LONG).tobytes() for s in own], pa.binary()),
-                                   "members": pa.array([s.tobytes() for s in own], pa.binary())})
+        mark = np.asarray(batch.column("mark"))
+        wanted = batch.filter(pa.array((marks.value[mark >> 3] >> (mark & 7) & 1).astype(bool)))
+        for part in slices(wanted, "text"):
+            yield function(part)
+
+
+def _parities(part: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    own = shingle_sets(part.column("text"), width)
+    return pa.record_batch({"id": part.column("id"), "size": [len(s) for s in own],
+                            "parity": pa.array([_parity(s, _LONG).tobytes() for s in own], pa.binary())})
+
+
+def _sets(part: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    own = shingle_sets(part.column("text"), width)
+    return pa.record_batch({"id": part.column("id"), "members": pa.array([_packed(s) for s in own], pa.binary())})
+
+
+def _packed(own: np.ndarray) -> bytes:
+    """The upper bytes of a set's hashes as differences, byte by byte: the first ones are mostly zero."""
+    steps = np.diff(own >> np.uint64(64 - 8 * _SET_BYTES), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8)[:, :_SET_BYTES].T.tobytes()
+
+
+def _unpacked(members: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(members.as_buffer(), np.uint8).reshape(_SET_BYTES, -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, :_SET_BYTES] = planes.T
+    return np.cumsum(steps.view(np.uint64).reshape(-1), dtype=np.uint64)
 
 
 def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -132,13 +182,26 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     for batch in batches:
         keep = []
         for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            both = np.sort(np.concatenate([one, other]))
+            both = np.sort(np.concatenate([_unpacked(left), _unpacked(right)]), kind="stable")
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             keep.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of `pairs` (a, b) of documents whose sets are similar enough."""
+    ids = pairs.select("a").union(pairs.select("b"))
+    parities = stored(_scanned(docs, ids, partial(_parities, width=width), "id long, size long, parity binary"), "parities")
+    a, b = (parities.select(F.col("id").alias(n), F.col("size").alias(f"size_{n}"), F.col("parity").alias(side))
+            for n, side in (("a", "left"), ("b", "right")))
+    close = pairs.join(a, "a").join(b, "b").select("a", "b", "left", "right", F.expr("size_a + size_b").alias("total"))
+    close = stored(close.mapInArrow(partial(_close, percent=percent), "a long, b long").distinct(), "close-pairs")
+    left, right = (_scanned(docs, close.select(n), partial(_sets, width=width), "id long, members binary").toDF(n, side)
+                   for n, side in (("a", "left"), ("b", "right")))
+    both = close.join(right, "b").join(left, "a").select("a", "b", "left", "right")
+    return stored(both.mapInArrow(partial(_similar, percent=percent), "a long, b long"), "links")
+
+
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents linked when their shingle sets' Jaccard similarity is at least `percent` %.
@@ -168,39 +231,45 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     groups = linked.drop("print").join(groups, ["id", "n", "prefix_print"]).dropDuplicates(["id", "n", "prefix_print"])
     groups = stored(groups.withColumnRenamed("id", "group"), "prefix-groups")
 
-    entry = groups.select("group", "n", F.posexplode("prefix").alias("at", "member")).select(F.expr(f"member & {2**_KEY_BITS - 1}").alias("member"), "group", F.col("n").cast("int"), "at")
-    entry = entry.repartition("member").sortWithinPartitions("member").mapInArrow(
-        _recurring, "member long, group long, n int, at int").join(groups.select("group", *bits), "group")
+    entry = groups.select("group", F.col("n").cast("int"), F.posexplode("prefix").alias("at", "member")).select(
+        F.expr(f"member & {2**_KEY_BITS - 1}").alias("member"), "group", "n", "at")
+    entry = stored(entry.repartition("member").sortWithinPartitions("member", "n", "group").mapInArrow(
+        partial(_recurring, percent=percent), "member long, group long, n int, at int, leader long"), "shared-members")
+    groups = groups.drop("prefix")
+    member = distinct.join(groups.select("n", "prefix_print", F.col("group").alias("g")), ["n", "prefix_print"]).select(
+        "g", F.col("first").alias("id"))
+
+    def apart(a: str, b: str) -> F.Column:
+        return sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in bits), F.lit(0))
+
+    led = entry.filter("leader != group").select("leader", "group").distinct()
+    led = (led.join(groups.alias("b"), "group").join(groups.withColumnRenamed("group", "leader").alias("a"), "leader")
+           .filter((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= F.expr(f"2 * {percent} * (a.n + b.n)"))
+           .groupBy("group").agg(F.min(F.struct("a.n", "leader")).alias("least")).select("least.leader", "group"))
+    led = stored(led.union(member.filter("g != id")).toDF("a", "b"), "first-pairs")
+    links = _links(docs, led, width, percent)
+
+    joined = components(links).withColumnRenamed("node", "id")
+    member = stored(member.join(joined, "id", "left").select("g", "id", F.coalesce("component", "id").alias("part")), "parts")
+    whole = member.groupBy("g").agg(F.expr("if(min(part) = max(part), min(part), null)").alias("part"))  # null: several parts
+    entry = entry.drop("leader").join(groups.select("group", *bits), "group").join(whole.withColumnRenamed("g", "group"), "group")
+    several = entry.groupBy("member").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count_if(F.isnull("part")).alias("mixed"))
+    entry = stored(entry.join(several.filter("low < high or mixed > 0").select("member"), "member"), "open-members")
+
     a, b = entry.alias("a"), entry.alias("b")
-    apart = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in bits), F.lit(0))
     need = F.expr(f"{percent} * (a.n + b.n)")  # at most (100 + percent) * shared members
     pairs = a.join(b, (F.col("a.member") == F.col("b.member"))
                    & (F.expr("a.n < b.n or (a.n = b.n and a.group < b.group)"))
+                   & (F.expr("a.part is null or b.part is null or a.part != b.part"))
                    & (F.expr(f"100 * a.n >= {percent} * b.n"))
                    & (F.expr("least(a.n - a.at, b.n - b.at)") * (100 + percent) >= need)
-                   & ((F.expr("a.n + b.n") - apart) * (100 + percent) >= 2 * need))
+                   & ((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= 2 * need))
     pairs = pairs.select(F.col("a.group").alias("ga"), F.col("b.group").alias("gb")).distinct()
-
-    member = distinct.join(groups.select("n", "prefix_print", F.col("group").alias("g")), ["n", "prefix_print"]).select(
-        "g", F.col("first").alias("id"))
-    several = member.groupBy("g").agg(F.min("id").alias("least"), F.count("*").alias("times")).filter("times > 1")
-    within = member.join(several, "g").filter("id > least")
-    across = (pairs.join(member.select(F.col("g").alias("ga"), F.col("id").alias("a")), "ga")
-              .join(member.select(F.col("g").alias("gb"), F.col("id").alias("b")), "gb").select("a", "b"))
-    inside = within.alias("x").join(member.alias("y"), (F.col("x.g") == F.col("y.g")) & (F.col("x.id") > F.col("y.id")))
-    candidates = stored(across.union(inside.select("x.id", "y.id")), "candidate-pairs")
-
-    wanted = candidates.select("a").union(candidates.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = stored(docs.join(wanted, "id").mapInArrow(
-        partial(_sets, width=width), "id long, size long, parity binary, members binary"), "candidate-sets")
-    a, b = (sets.select(F.col("id").alias(n), F.col("size").alias(f"size_{n}"), F.col("parity").alias(side))
-            for n, side in (("a", "left"), ("b", "right")))
-    close = candidates.join(a, "a").join(b, "b").select("a", "b", "left", "right", F.expr("size_a + size_b").alias("total"))
-    candidates = stored(close.mapInArrow(partial(_close, percent=percent), "a long, b long").distinct(), "close-pairs")
-    left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("members").alias("right"))
-    links = candidates.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        partial(_similar, percent=percent), "a long, b long")
+    a, b = (member.toDF(f"g{n}", n, f"part_{n}") for n in "ab")
+    across = pairs.join(a, "ga").join(b, "gb").filter("part_a != part_b").select("a", "b")
+    mixed = member.join(whole.filter("part is null").select("g"), "g")
+    inside = mixed.alias("x").join(mixed.alias("y"), F.expr("x.g = y.g and x.id > y.id and x.part != y.part")).select("x.id", "y.id")
+    links = links.union(_links(docs, stored(across.union(inside), "candidate-pairs"), width, percent))
 
     found = components(links)
     first = distinct.select("print", "first").join(found.withColumnRenamed("node", "first"), "first", "left").select(
