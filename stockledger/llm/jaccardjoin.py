@@ -37,7 +37,7 @@ FREQUENT = 1 << 16
 #: Documents that share a shingle before it may count as frequent.
 FREQUENT_FROM = 50
 
-_LONG = 1024  # bits of the bitmap that pairs of candidates are compared by before their sets
+_LONG = 1024  # fewest bits of the bitmap that pairs of candidates are compared by before their sets
 _WORDS = 4  # 64-bit words of a parity bitmap
 _KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
 _SET_BYTES = 6  # of a shingle's hash when two sets are compared
@@ -147,7 +147,7 @@ def _marked(batches: Iterator[pa.RecordBatch], function, marks) -> Iterator[pa.R
 def _parities(part: pa.RecordBatch, width: int) -> pa.RecordBatch:
     own = shingle_sets(part.column("text"), width)
     return pa.record_batch({"id": part.column("id"), "size": [len(s) for s in own],
-                            "parity": pa.array([_parity(s, _LONG).tobytes() for s in own], pa.binary())})
+                            "parity": pa.array([_parity(s, max(_LONG, 2 << len(s).bit_length())).tobytes() for s in own], pa.binary())})
 
 
 def _sets(part: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -171,11 +171,12 @@ def _unpacked(members: pa.Scalar) -> np.ndarray:
 def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose bitmaps do not differ in more bits than similar sets may."""
     for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, _LONG // 8)
-                       for n in ("left", "right"))
-        apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
-        total = np.asarray(batch.column("total"))
-        yield batch.select(["a", "b"]).filter(pa.array((total - apart) * (100 + percent) >= 2 * percent * total))
+        keep = []
+        for left, right, total in zip(batch.column("left"), batch.column("right"), batch.column("total").to_pylist(), strict=True):
+            one, other = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)), key=len)
+            other = np.bitwise_xor.reduce(other.reshape(-1, len(one)))  # as if it had as few bits
+            keep.append((total - int(np.bitwise_count(one ^ other).sum())) * (100 + percent) >= 2 * percent * total)
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -242,10 +243,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     def apart(a: str, b: str) -> F.Column:
         return sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in bits), F.lit(0))
 
-    led = entry.filter("leader != group").select("leader", "group").distinct()
+    led = entry.filter("leader != group").groupBy("leader", "group").count()
     led = (led.join(groups.alias("b"), "group").join(groups.withColumnRenamed("group", "leader").alias("a"), "leader")
            .filter((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= F.expr(f"2 * {percent} * (a.n + b.n)"))
-           .groupBy("group").agg(F.min(F.struct("a.n", "leader")).alias("least")).select("least.leader", "group"))
+           .groupBy("group").agg(F.min(F.struct(-F.col("count"), "a.n", "leader")).alias("best")).select("best.leader", "group"))
     led = stored(led.union(member.filter("g != id")).toDF("a", "b"), "first-pairs")
     links = _links(docs, led, width, percent)
 
