@@ -160,7 +160,12 @@ def _anchored(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> I
         for part in slices(batch, "text", _SLICE):
             anchor, doc, _, _ = anchors(*utf8(part.column("text")), length)
             ids = np.asarray(part.column("id"))[doc]
-            yield _dealt(anchor % np.uint64(buckets), {"anchor": anchor, "doc": ids})
+            yield _dealt((mix(anchor) >> np.uint64(32)) % np.uint64(buckets), {"anchor": _short(anchor), "doc": ids})
+
+
+def _short(anchor: np.ndarray) -> np.ndarray:
+    """Half of the anchors' hashes, enough within one bucket or document: chance matches only add candidates."""
+    return anchor.astype(np.uint32)
 
 
 def _lists(doc: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -168,20 +173,20 @@ def _lists(doc: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(doc, kind="stable")
     distinct, starts = np.unique(doc[order], return_index=True)
     ends = pa.array(np.append(starts, len(doc)).astype(np.int32))
-    return pa.record_batch({"id": distinct, **{n: pa.ListArray.from_arrays(ends, pa.array(c[order].astype(np.int64, copy=False)))
+    return pa.record_batch({"id": distinct, **{n: pa.ListArray.from_arrays(ends, pa.array(c[order]))
                                                for n, c in columns.items()}})
 
 
 def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, its anchors that another document has too."""
-    anchor, doc = _gathered(batches, anchor=np.uint64, doc=np.int64)
+    anchor, doc = _gathered(batches, anchor=np.uint32, doc=np.int64)
     order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
     if len(anchor):
         starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
         keep = np.repeat(several, np.diff(np.append(starts, len(doc))))
-        yield _lists(doc[keep], anchors=anchor[keep].view(np.int64))
+        yield _lists(doc[keep], anchors=anchor[keep].view(np.int32))
 
 
 def _around(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -190,13 +195,13 @@ def _around(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Ite
     The others' are already known to repeat: they go out as strings' starts, under bucket -1.
     """
     for batch in batches:
-        for part in slices(batch, "text", _SLICE):
+        for part in slices(batch.filter(batch.column("anchors").is_valid()), "text", _SLICE):
             data, bounds = utf8(part.column("text"))
             anchor, doc, first, last = anchors(data, bounds, length)
             known = part.column("anchors")
             many = np.diff(np.asarray(known.offsets))
-            wanted = np.sort(mix(np.asarray(known.flatten()).view(np.uint64)) + np.repeat(np.arange(len(many)), many).astype(np.uint64))
-            own = mix(anchor) + doc.astype(np.uint64)
+            wanted = np.sort(mix(np.asarray(known.flatten()).view(np.uint32).astype(np.uint64)) + np.repeat(np.arange(len(many)), many).astype(np.uint64))
+            own = mix(_short(anchor).astype(np.uint64)) + doc.astype(np.uint64)
             keep = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
             anchor, doc, first, last = anchor[keep], doc[keep], first[keep], last[keep]
             ids, marks = np.asarray(part.column("id"))[doc], np.asarray(part.column("mark"))[doc]
@@ -289,14 +294,14 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else bytes(data)
             rows.append((len(gone), int(gone.sum()), int(np.count_nonzero(np.diff(np.concatenate([[0], gone]).astype(np.int8)) == 1)), kept))
         columns = zip(*rows, strict=True) if rows else [[]] * 4
-        yield pa.record_batch([batch.column("row"), *map(pa.array, columns, [pa.int64()] * 3 + [pa.large_binary()])],
-                              ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield pa.record_batch([batch.column("row"), batch.column("text"), *map(pa.array, columns, [pa.int64()] * 3 + [pa.large_binary()])],
+                              ["row", "text", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _digested(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in _cut(batches, length):
         digests = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("kept")]
-        yield batch.drop_columns(["kept"]).append_column("kept_sha256", pa.array(digests, pa.string()))
+        yield batch.drop_columns(["text", "kept"]).append_column("kept_sha256", pa.array(digests, pa.string()))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, digest: bool = False,
@@ -314,16 +319,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest: bool = False,
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256" if digest else "kept"]
     columns = [c for c in docs.columns if c.lower() not in added]
     own = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.encode(F.col(f"`{text_column}`"), "UTF-8").alias("text"),
-                      F.struct(*[F.col(f"`{c}`") for c in columns if c != text_column or not digest]).alias("row"))
-    texts = own.filter(f"id is not null and octet_length(text) >= {length}").select("id", "text", F.xxhash64("text").alias("mark"))
+                      F.struct(F.lit(None).cast("int").alias(" "), *[F.col(f"`{c}`") for c in columns if c != text_column]).alias("row"))
+    texts = own.filter(f"id is not null and octet_length(text) >= {length}").select("id", "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-total // SHARE) or 1
 
-    dealt = texts.select("id", "text").mapInArrow(partial(_anchored, length=length, buckets=buckets),
+    dealt = texts.mapInArrow(partial(_anchored, length=length, buckets=buckets),
                                                   "bucket int, anchor binary, doc binary")
-    known = (dealt.repartition(buckets, "bucket").mapInArrow(_recurring, "id long, anchors array<long>")
+    known = (dealt.repartition(buckets, "bucket").mapInArrow(_recurring, "id long, anchors array<int>")
              .groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
-    around = texts.join(known, "id").mapInArrow(
+    # Both joins of the texts take the same columns and keep all rows, so that Spark moves the texts once for the two.
+    around = own.join(known, "id", "left").select("id", "text", "row", F.xxhash64("text").alias("mark"), "anchors").mapInArrow(
         partial(_around, length=length, buckets=buckets),
         "bucket int, anchor binary, doc binary, mark binary, first binary, count binary, text binary")
     spread = F.when(F.col("bucket") < 0, -1 - F.pmod(F.xxhash64("doc"), F.lit(buckets))).otherwise(F.col("bucket"))
@@ -331,7 +337,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest: bool = False,
         partial(_repeated, length=length), "id long, marks array<long>, firsts array<long>, counts array<long>")
         .groupBy("id").agg(F.collect_list(F.struct("marks", "firsts", "counts")).alias("found")))
 
-    whole = own.withColumn("mark", F.xxhash64("text")).join(found, "id", "left").select("row", "text", "mark", "found")
-    schema = own.select("row").schema.add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
+    whole = own.join(found, "id", "left").select("id", "row", "text", F.xxhash64("text").alias("mark"), "found")
+    schema = own.select("row", "text").schema if not digest else own.select("row").schema
+    schema = schema.add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
     schema = schema.add(added[-1], StringType() if digest else BinaryType())
-    return whole.mapInArrow(partial(_digested if digest else _cut, length=length), schema).select("row.*", *added)
+    return whole.mapInArrow(partial(_digested if digest else _cut, length=length), schema).select(
+        *[F.col("text").cast("string").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in columns if c != text_column or not digest], *added)
