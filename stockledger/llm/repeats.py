@@ -37,6 +37,7 @@ ANCHOR = 24
 #: Text bytes whose anchors meet in one task, about.
 SHARE = 8 << 20
 _SLICE = 4 << 20
+_PART = 2 << 20  # text around anchors that one transform orders
 _STRETCH = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = zstandard.compress(b"")
@@ -264,14 +265,32 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         iter(held), anchor=np.uint64, doc=np.int64, mark=np.int64, first=np.uint32, count=np.uint16, text=np.uint8)
     if len(anchor):
         count = count.astype(np.int64)
-        gone = _sources(anchor, doc, count, text, length) < np.repeat(doc, count)
-        owner = np.repeat(np.arange(len(count)), count)
-        edge = np.concatenate([[True], owner[1:] != owner[:-1]]) | np.concatenate([[True], gone[1:] != gone[:-1]])
-        starts = np.flatnonzero(edge)
-        size = np.diff(np.append(starts, len(gone)))
-        starts, size = starts[gone[starts]], size[gone[starts]]
-        at, before = owner[starts], np.cumsum(count) - count
-        yield from _runs(doc[at], mark[at], first[at] + starts - before[at], size)
+        wide = count + length - 1
+        begin = np.cumsum(wide) - wide
+        for own in _parts(anchor, wide):
+            at = np.repeat(begin[own] - np.cumsum(wide[own]) + wide[own], wide[own]) + np.arange(wide[own].sum())
+            yield from _repeats(anchor[own], doc[own], mark[own], first[own], count[own], text[at], length)
+
+
+def _parts(anchor: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
+    """Positions of entries in parts of about _PART bytes of text; those of one anchor stay together."""
+    order = np.argsort(anchor, kind="stable")
+    anchor, wide = anchor[order], wide[order]
+    new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+    before = np.maximum.accumulate(np.where(new, np.cumsum(wide) - wide, 0))
+    return np.split(order, np.flatnonzero(np.diff(before // _PART)) + 1)
+
+
+def _repeats(anchor: np.ndarray, doc: np.ndarray, mark: np.ndarray, first: np.ndarray, count: np.ndarray,
+             text: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    gone = _sources(anchor, doc, count, text, length) < np.repeat(doc, count)
+    owner = np.repeat(np.arange(len(count)), count)
+    edge = np.concatenate([[True], owner[1:] != owner[:-1]]) | np.concatenate([[True], gone[1:] != gone[:-1]])
+    starts = np.flatnonzero(edge)
+    size = np.diff(np.append(starts, len(gone)))
+    starts, size = starts[gone[starts]], size[gone[starts]]
+    at, before = owner[starts], np.cumsum(count) - count
+    yield from _runs(doc[at], mark[at], first[at] + starts - before[at], size)
 
 
 def _runs(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
