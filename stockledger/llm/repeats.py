@@ -267,9 +267,11 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         count = count.astype(np.int64)
         wide = count + length - 1
         begin = np.cumsum(wide) - wide
+        found = []
         for own in _parts(anchor, wide):
             at = np.repeat(begin[own] - np.cumsum(wide[own]) + wide[own], wide[own]) + np.arange(wide[own].sum())
-            yield from _repeats(anchor[own], doc[own], mark[own], first[own], count[own], text[at], length)
+            found.append(_repeats(anchor[own], doc[own], mark[own], first[own], count[own], text[at], length))
+        yield from _runs(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def _parts(anchor: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
@@ -282,7 +284,8 @@ def _parts(anchor: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
 
 
 def _repeats(anchor: np.ndarray, doc: np.ndarray, mark: np.ndarray, first: np.ndarray, count: np.ndarray,
-             text: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+             text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of starts of repeated strings: document, mark, first start and their number."""
     gone = _sources(anchor, doc, count, text, length) < np.repeat(doc, count)
     owner = np.repeat(np.arange(len(count)), count)
     edge = np.concatenate([[True], owner[1:] != owner[:-1]]) | np.concatenate([[True], gone[1:] != gone[:-1]])
@@ -290,7 +293,7 @@ def _repeats(anchor: np.ndarray, doc: np.ndarray, mark: np.ndarray, first: np.nd
     size = np.diff(np.append(starts, len(gone)))
     starts, size = starts[gone[starts]], size[gone[starts]]
     at, before = owner[starts], np.cumsum(count) - count
-    yield from _runs(doc[at], mark[at], first[at] + starts - before[at], size)
+    return doc[at], mark[at], first[at] + starts - before[at], size
 
 
 def _runs(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -304,9 +307,10 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         for text, mark, found in zip(*(batch.column(n) for n in ("text", "mark", "found")), strict=True):
             data = text.as_buffer() if text.is_valid else b""
             gone = np.zeros(len(data) + 1, np.int32)
-            for part in found.as_py() or ():
-                own = np.array(part["marks"]) == mark.as_py()
-                first, count = np.array(part["firsts"])[own], np.array(part["counts"])[own]
+            if found.is_valid:
+                marks, first, count = (np.asarray(found.values.field(n).flatten()) for n in ("marks", "firsts", "counts"))
+                own = marks == mark.as_py()
+                first, count = first[own], count[own]
                 np.add.at(gone, first, 1)
                 np.add.at(gone, first + count + length - 1, -1)
             gone = np.cumsum(gone)[:-1] > 0
