@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stockledger.functions.timeutil import utc_day
 from stockledger.sources.tables import records
 
+DAY_MICROS = 86_400_000_000
+
 
 def low_stock(inventory: DataFrame) -> DataFrame:
     """Products at or below their reorder point (equality counts as low)."""
@@ -172,12 +174,12 @@ def stock_cover_days(inventory: DataFrame, sales: DataFrame, days: int = 28) ->
     """
     lines = records(sales, "prod_id", "unit_sold", "dt").where(
         F.col("prod_id").isNotNull() & F.col("dt").isNotNull())
-    last_day = lines.agg(F.max(utc_day(F.col("dt")))).first()[0]
-    if last_day is None:
+    last = sales.where(F.col("prod_id").isNotNull()).agg(F.unix_micros(F.max("dt"))).first()[0]
+    if last is None:
         recent = lines.limit(0).groupBy("prod_id").agg(F.sum("unit_sold").alias("units_recent"))
     else:
-        first_day = F.date_sub(F.lit(last_day), days - 1)
-        recent = (lines.where(utc_day(F.col("dt")) >= first_day)
+        start = (last // DAY_MICROS - days + 1) * DAY_MICROS
+        recent = (lines.where(F.col("dt") >= F.timestamp_micros(F.lit(start)))
                   .groupBy("prod_id").agg(F.sum("unit_sold").alias("units_recent")))
     rate = F.coalesce(F.col("units_recent"), F.lit(0)).cast("double") / F.lit(float(days))
     return (inventory.join(recent, "prod_id", "left")

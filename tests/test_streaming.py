@@ -172,3 +172,13 @@ def test_crash_between_write_and_commit_leaves_no_duplicates(spark, scratch):
     await_all([q])
     assert sorted(batches.committed(spark, f"{scratch}/changelog")) == [0, 1, 2]
     assert _inventory(spark, f"{scratch}/changelog") == {1: (7, 993), 2: (5, 495), 6: (10, -2)}
+
+
+def test_lines_without_a_receipt_survive_the_bounded_dedupe(spark, medium_dir, scratch):
+    lines = spark.read.parquet(f"{medium_dir}/receipt_lines.parquet").limit(300)
+    lines = lines.withColumn("id", F.lit(None).cast("string")).withColumn("dt", F.timestamp_seconds(F.lit(1_700_000_000)))
+    lines.union(lines.limit(50)).write.parquet(f"{scratch}/receipt_lines.parquet")  # made-up landing copies
+    spark.read.parquet(f"{medium_dir}/deliveries.parquet").limit(1).write.parquet(f"{scratch}/deliveries.parquet")
+    kept = plan_jobs.dedupe_within_watermark(spark, str(scratch))
+    written = spark.read.parquet(f"{scratch}/receipt_lines.parquet")
+    assert kept.count() == written.select("ingest_offset").distinct().count()
