@@ -118,3 +118,26 @@ def test_main_text_of_pages(spark):
              (5, "http://a/5", frame.format("<p>Please read all our terms here</p><p>Six</p>"))]
     found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {1: "A & B\nOne two", 2: "Three\nFour", 3: "", 4: "Five", 5: "Six"}
+
+
+def test_families_of_near_copies_keep_every_link(spark):
+    """Made-up near copies around the threshold: components equal those of all pairs compared."""
+    pick = random.Random(3)
+    texts = []
+    for family in range(3):
+        base = [f"w{family}x{k}" for k in range(120)]
+        for _ in range(70):
+            words = list(base)
+            for at in pick.sample(range(120), pick.randint(0, 5)):
+                words[at] = f"new{pick.randrange(10**6)}"
+            texts.append(words)
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in texts]
+    root = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_components(rows, width=4, percent=85).collect()}
+    assert found == dict(enumerate(root)) and len(set(root)) > 3
