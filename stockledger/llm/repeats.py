@@ -178,8 +178,23 @@ def _lists(doc: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
                                                for n, c in columns.items()}})
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, its anchors that another document has too."""
+def _to_documents(doc: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Entries on their way to their documents: one row per share of the documents, however many those are."""
+    order = np.argsort(doc, kind="stable")  # equal ids side by side compress well
+    doc = doc[order]
+    return _dealt((mix(doc.astype(np.uint64)) >> np.uint64(32)) % np.uint64(buckets),
+                  {"doc": doc, **{n: c[order] for n, c in columns.items()}})
+
+
+def _by_document(batches: Iterator[pa.RecordBatch], **kinds: type) -> Iterator[pa.RecordBatch]:
+    """One row per document, with lists of the entries that tasks sent it."""
+    doc, *columns = _gathered(batches, doc=np.int64, **kinds)
+    if len(doc):
+        yield _lists(doc, **dict(zip(kinds, columns, strict=True)))
+
+
+def _recurring(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Anchors that several documents have, for each of these."""
     anchor, doc = _gathered(batches, anchor=np.uint32, doc=np.int64)
     order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
@@ -187,7 +202,7 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
         keep = np.repeat(several, np.diff(np.append(starts, len(doc))))
-        yield _lists(doc[keep], anchors=anchor[keep].view(np.int32))
+        yield _to_documents(doc[keep], buckets, anchors=anchor[keep].view(np.int32))
 
 
 def _around(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -253,14 +268,15 @@ def _sources(anchor: np.ndarray, doc: np.ndarray, count: np.ndarray, text: np.nd
     return source[back]
 
 
-def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """For each document, runs of starts of strings that a document with a smaller id has too."""
+def _repeated(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Runs of starts of strings that a document with a smaller id has too."""
     held = []
     for batch in batches:
         settled = np.asarray(batch.column("bucket")) < 0
         held.append(batch.filter(pa.array(~settled)))
         if settled.any():
-            yield from _runs(*_gathered(iter([batch.filter(pa.array(settled))]), doc=np.int64, mark=np.int64, first=np.uint32, count=np.uint16))
+            yield _runs(*_gathered(iter([batch.filter(pa.array(settled))]), doc=np.int64, mark=np.int64, first=np.uint32, count=np.uint16),
+                        buckets)
     anchor, doc, mark, first, count, text = _gathered(
         iter(held), anchor=np.uint64, doc=np.int64, mark=np.int64, first=np.uint32, count=np.uint16, text=np.uint8)
     if len(anchor):
@@ -271,7 +287,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         for own in _parts(anchor, wide):
             at = np.repeat(begin[own] - np.cumsum(wide[own]) + wide[own], wide[own]) + np.arange(wide[own].sum())
             found.append(_repeats(anchor[own], doc[own], mark[own], first[own], count[own], text[at], length))
-        yield from _runs(*map(np.concatenate, zip(*found, strict=True)))
+        yield _runs(*map(np.concatenate, zip(*found, strict=True)), buckets)
 
 
 def _parts(anchor: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
@@ -296,9 +312,8 @@ def _repeats(anchor: np.ndarray, doc: np.ndarray, mark: np.ndarray, first: np.nd
     return doc[at], mark[at], first[at] + starts - before[at], size
 
 
-def _runs(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if len(doc):
-        yield _lists(doc, marks=mark, firsts=first.astype(np.int64), counts=count.astype(np.int64))
+def _runs(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, count: np.ndarray, buckets: int) -> pa.RecordBatch:
+    return _to_documents(doc, buckets, marks=mark, firsts=first.astype(np.int64), counts=count.astype(np.int64))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -308,7 +323,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             data = text.as_buffer() if text.is_valid else b""
             gone = np.zeros(len(data) + 1, np.int32)
             if found.is_valid:
-                marks, first, count = (np.asarray(found.values.field(n).flatten()) for n in ("marks", "firsts", "counts"))
+                marks, first, count = (np.asarray(found[n].values) for n in ("marks", "firsts", "counts"))
                 own = marks == mark.as_py()
                 first, count = first[own], count[own]
                 np.add.at(gone, first, 1)
@@ -349,16 +364,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest: bool = False,
 
     dealt = texts.mapInArrow(partial(_anchored, length=length, buckets=buckets),
                                                   "bucket int, anchor binary, doc binary")
-    known = (dealt.repartition(buckets, "bucket").mapInArrow(_recurring, "id long, anchors array<int>")
-             .groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
+    known = (dealt.repartition(buckets, "bucket")
+             .mapInArrow(partial(_recurring, buckets=buckets), "bucket int, doc binary, anchors binary")
+             .repartition(buckets, "bucket").mapInArrow(partial(_by_document, anchors=np.int32), "id long, anchors array<int>"))
     # Both joins of the texts take the same columns and keep all rows, so that Spark moves the texts once for the two.
     around = own.join(known, "id", "left").select("id", "text", "row", F.xxhash64("text").alias("mark"), "anchors").mapInArrow(
         partial(_around, length=length, buckets=buckets),
         "bucket int, anchor binary, doc binary, mark binary, first binary, count binary, text binary")
     spread = F.when(F.col("bucket") < 0, -1 - F.pmod(F.xxhash64("doc"), F.lit(buckets))).otherwise(F.col("bucket"))
     found = (around.repartition(buckets, spread).mapInArrow(
-        partial(_repeated, length=length), "id long, marks array<long>, firsts array<long>, counts array<long>")
-        .groupBy("id").agg(F.collect_list(F.struct("marks", "firsts", "counts")).alias("found")))
+        partial(_repeated, length=length, buckets=buckets), "bucket int, doc binary, marks binary, firsts binary, counts binary")
+        .repartition(buckets, "bucket").mapInArrow(
+            partial(_by_document, marks=np.int64, firsts=np.int64, counts=np.int64),
+            "id long, marks array<long>, firsts array<long>, counts array<long>")
+        .select("id", F.struct("marks", "firsts", "counts").alias("found")))
 
     whole = own.join(found, "id", "left").select("id", "row", "text", F.xxhash64("text").alias("mark"), "found")
     schema = own.select("row", "text").schema if not digest else own.select("row").schema
