@@ -7,8 +7,8 @@ documents share come last in that order, so prefixes hold rare ones. The join
 1. gives every document its set's size, fingerprint, prefix and a small parity bitmap;
 2. keeps one document of each distinct set, and makes one group of the sets that have the same
    size and prefix;
-3. compares each document with one other that shares a prefix member, which already joins most
-   of a family of near copies;
+3. compares each document with one other that shares a prefix member, and then some with another one
+   outside what links join by then, which already joins most of a family of near copies;
 4. joins the groups on shared prefix members, leaves out pairs that links already join, and filters
    the rest by size, by the position of the shared member and by the bitmaps' difference,
    all of which are bounds that no pair similar enough can miss;
@@ -38,6 +38,7 @@ FREQUENT = 1 << 16
 FREQUENT_FROM = 50
 
 _LONG = 1024  # fewest bits of the bitmap that pairs of candidates are compared by before their sets
+_MORE_LEADERS = 1  # rounds that join parts of families before the rest meets in pairs
 _WORDS = 4  # 64-bit words of a parity bitmap
 _KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
 _SET_BYTES = 6  # of a shingle's hash when two sets are compared
@@ -243,15 +244,27 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     def apart(a: str, b: str) -> F.Column:
         return sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in bits), F.lit(0))
 
-    led = entry.filter("leader != group").groupBy("leader", "group").count()
-    led = (led.join(groups.alias("b"), "group").join(groups.withColumnRenamed("group", "leader").alias("a"), "leader")
-           .filter((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= F.expr(f"2 * {percent} * (a.n + b.n)"))
-           .groupBy("group").agg(F.min(F.struct(-F.col("count"), "a.n", "leader")).alias("best")).select("best.leader", "group"))
-    led = stored(led.union(member.filter("g != id")).toDF("a", "b"), "first-pairs")
-    links = _links(docs, led, width, percent)
-
-    joined = components(links).withColumnRenamed("node", "id")
-    member = stored(member.join(joined, "id", "left").select("g", "id", F.coalesce("component", "id").alias("part")), "parts")
+    def nearest(led: DataFrame) -> DataFrame:
+        """Each group with that of its leaders whose bitmap differs least, if they may be similar."""
+        both = led.distinct().join(groups.alias("b"), "group").join(groups.withColumnRenamed("group", "leader").alias("a"), "leader")
+        both = both.filter((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= F.expr(f"2 * {percent} * (a.n + b.n)"))
+        return both.groupBy("group").agg(F.min(F.struct(apart("a", "b").alias("apart"), "a.n", "leader")).alias("best")).select(
+            F.col("best.leader").alias("a"), F.col("group").alias("b"))
+
+    def parts(links: DataFrame) -> DataFrame:
+        joined = components(links).withColumnRenamed("node", "id")
+        return stored(member.join(joined, "id", "left").select("g", "id", F.coalesce("component", "id").alias("part")), "parts")
+
+    led = nearest(entry.filter("leader != group").select("leader", "group")).union(member.filter("g != id"))
+    links = _links(docs, stored(led, "first-pairs"), width, percent)
+    for _ in range(_MORE_LEADERS):
+        own = entry.drop("leader").join(parts(links).filter("g = id").select(F.col("g").alias("group"), "part"), "group")
+        any_of = F.struct("part", F.xxhash64("group", "member").alias("order"), "group")  # another one for each member
+        ends = own.groupBy("member").agg(F.min(any_of).alias("low"), F.max(any_of).alias("high")).filter("low.part < high.part")
+        led = own.join(ends, "member").select(F.expr("if(part = low.part, high.group, low.group)").alias("leader"), "group")
+        links = links.union(_links(docs, stored(nearest(led), "next-pairs"), width, percent))
+
+    member = parts(links)
     whole = member.groupBy("g").agg(F.expr("if(min(part) = max(part), min(part), null)").alias("part"))  # null: several parts
     entry = entry.drop("leader").join(groups.select("group", *bits), "group").join(whole.withColumnRenamed("g", "group"), "group")
     several = entry.groupBy("member").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count_if(F.isnull("part")).alias("mixed"))
