@@ -10,9 +10,10 @@ documents share come last in that order, so prefixes hold rare ones. The join
 3. compares each document with one other that shares a prefix member, and then some with another one
    outside what links join by then, which already joins most of a family of near copies;
 4. joins the groups on shared prefix members, leaves out pairs that links already join, and filters
-   the rest by size, by the position of the shared member and by the bitmaps' difference,
-   all of which are bounds that no pair similar enough can miss;
-5. expands the pairs of groups that are left and verifies their members' sets.
+   the rest by size, by the position of the shared member and by the bitmaps' difference, less how
+   far the groups' own sets lie apart, all of which are bounds that no pair similar enough can miss;
+5. expands the pairs of groups that are left, filters them by the bitmaps of their own sets, and
+   verifies these sets.
 
 Copies never meet in pairs, nor do near copies that the third step has joined; a frequent shingle is
 not a join key unless a document has hardly any other, and Spark splits the join's skewed keys.
@@ -227,35 +228,42 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     bits = [f"b{k}" for k in range(_WORDS)]
     linked = profiles.filter("id is not null and n > 0")
     distinct = linked.groupBy("print").agg(F.min("id").alias("first"), F.any_value("n").alias("n"),
-                                           F.any_value("prefix_print").alias("prefix_print"))
+                                           F.any_value("prefix_print").alias("prefix_print"),
+                                           *[F.any_value(k).alias(k) for k in bits])
     distinct = stored(distinct, "distinct-sets")
     groups = distinct.groupBy("n", "prefix_print").agg(F.min("first").alias("id"))
     groups = linked.drop("print").join(groups, ["id", "n", "prefix_print"]).dropDuplicates(["id", "n", "prefix_print"])
     groups = stored(groups.withColumnRenamed("id", "group"), "prefix-groups")
 
+    def apart(a: str, b: str) -> F.Column:
+        return sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in bits), F.lit(0))
+
+    def may_link(apart: F.Column) -> F.Column:
+        """Whether sets of a.n and b.n members that differ in at least `apart` of them may be similar enough."""
+        return (F.expr("a.n + b.n") - apart) * (100 + percent) >= F.expr(f"2 * {percent} * (a.n + b.n)")
+
     entry = groups.select("group", F.col("n").cast("int"), F.posexplode("prefix").alias("at", "member")).select(
         F.expr(f"member & {2**_KEY_BITS - 1}").alias("member"), "group", "n", "at")
     entry = stored(entry.repartition("member").sortWithinPartitions("member", "n", "group").mapInArrow(
         partial(_recurring, percent=percent), "member long, group long, n int, at int, leader long"), "shared-members")
     groups = groups.drop("prefix")
     member = distinct.join(groups.select("n", "prefix_print", F.col("group").alias("g")), ["n", "prefix_print"]).select(
-        "g", F.col("first").alias("id"))
-
-    def apart(a: str, b: str) -> F.Column:
-        return sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in bits), F.lit(0))
+        "g", F.col("first").alias("id"), "n", *bits)
+    radius = member.alias("a").join(groups.alias("b"), F.expr("a.g = b.group")).groupBy("group").agg(
+        F.max(apart("a", "b")).alias("radius"))  # how far the bitmaps of a group's sets lie from its own
 
     def nearest(led: DataFrame) -> DataFrame:
         """Each group with that of its leaders whose bitmap differs least, if they may be similar."""
         both = led.distinct().join(groups.alias("b"), "group").join(groups.withColumnRenamed("group", "leader").alias("a"), "leader")
-        both = both.filter((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= F.expr(f"2 * {percent} * (a.n + b.n)"))
+        both = both.filter(may_link(apart("a", "b")))
         return both.groupBy("group").agg(F.min(F.struct(apart("a", "b").alias("apart"), "a.n", "leader")).alias("best")).select(
             F.col("best.leader").alias("a"), F.col("group").alias("b"))
 
     def parts(links: DataFrame) -> DataFrame:
         joined = components(links).withColumnRenamed("node", "id")
-        return stored(member.join(joined, "id", "left").select("g", "id", F.coalesce("component", "id").alias("part")), "parts")
+        return stored(member.join(joined, "id", "left").select("g", "id", "n", *bits, F.coalesce("component", "id").alias("part")), "parts")
 
-    led = nearest(entry.filter("leader != group").select("leader", "group")).union(member.filter("g != id"))
+    led = nearest(entry.filter("leader != group").select("leader", "group")).union(member.filter("g != id").select("g", "id"))
     links = _links(docs, stored(led, "first-pairs"), width, percent)
     for _ in range(_MORE_LEADERS):
         own = entry.drop("leader").join(parts(links).filter("g = id").select(F.col("g").alias("group"), "part"), "group")
@@ -266,7 +274,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     member = parts(links)
     whole = member.groupBy("g").agg(F.expr("if(min(part) = max(part), min(part), null)").alias("part"))  # null: several parts
-    entry = entry.drop("leader").join(groups.select("group", *bits), "group").join(whole.withColumnRenamed("g", "group"), "group")
+    entry = entry.drop("leader").join(groups.select("group", *bits), "group").join(radius, "group")
+    entry = entry.join(whole.withColumnRenamed("g", "group"), "group")
     several = entry.groupBy("member").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count_if(F.isnull("part")).alias("mixed"))
     entry = stored(entry.join(several.filter("low < high or mixed > 0").select("member"), "member"), "open-members")
 
@@ -277,10 +286,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
                    & (F.expr("a.part is null or b.part is null or a.part != b.part"))
                    & (F.expr(f"100 * a.n >= {percent} * b.n"))
                    & (F.expr("least(a.n - a.at, b.n - b.at)") * (100 + percent) >= need)
-                   & ((F.expr("a.n + b.n") - apart("a", "b")) * (100 + percent) >= 2 * need))
+                   & may_link(apart("a", "b") - F.expr("a.radius + b.radius")))
     pairs = pairs.select(F.col("a.group").alias("ga"), F.col("b.group").alias("gb")).distinct()
-    a, b = (member.toDF(f"g{n}", n, f"part_{n}") for n in "ab")
-    across = pairs.join(a, "ga").join(b, "gb").filter("part_a != part_b").select("a", "b")
+    across = pairs.join(member.alias("a"), F.expr("ga = a.g")).join(
+        member.alias("b"), F.expr("gb = b.g and a.part != b.part") & may_link(apart("a", "b"))).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     mixed = member.join(whole.filter("part is null").select("g"), "g")
     inside = mixed.alias("x").join(mixed.alias("y"), F.expr("x.g = y.g and x.id > y.id and x.part != y.part")).select("x.id", "y.id")
     links = links.union(_links(docs, stored(across.union(inside), "candidate-pairs"), width, percent))

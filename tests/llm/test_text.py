@@ -141,3 +141,15 @@ def test_families_of_near_copies_keep_every_link(spark):
     rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in jaccard_components(rows, width=4, percent=85).collect()}
     assert found == dict(enumerate(root)) and len(set(root)) > 3
+
+
+def test_near_copies_with_equal_prefixes_keep_their_own_links(spark):
+    """Made-up threes: the second text is near both others, which are too far apart to link."""
+    texts = []
+    for three in range(60):
+        first = [f"w{three}x{k}" for k in range(123)]
+        second = [f"new{w}" if k == 20 else w for k, w in enumerate(first)]
+        texts += [first, second, [f"new{w}" if k in (60, 100) else w for k, w in enumerate(second)]]
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_components(rows, width=4, percent=85).collect()}
+    assert found == {k: k - k % 3 for k in range(len(texts))}
