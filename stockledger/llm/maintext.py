@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,34 +35,24 @@ _BLOCKS = frozenset(("address article aside blockquote body caption center dd de
                      "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th "
                      "thead title tr ul").split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words of a class, id or role that mark an element as no part of the article.
-_HINTS = re.compile(
-    r"\b(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|sidebar|side-bar|"
-    r"menu|nav\w*|breadcrumbs?|footer|masthead|comments?|respond|disqus\w*|replies|share|sharing|social|related|recommended|"
-    r"widget|complementary|contentinfo|search)\b")
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Classes, ids and roles that mark an element as no part of the article. All words of a name must
+#: say so: "cookie-notice" does, "has-sidebar" and "related-work" do not.
+_HINT = (r"(?:ads?|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|promos?|promotions?|banner|cookies?|consent|notice|newsletter|"
+         r"subscribe|popup|modal|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|respond|disqus|"
+         r"replies|share|sharing|social|related|recommended|widget|complementary|contentinfo|search)")
+_HINTS = re.compile(rf"(?:(?:site|page|main|top|bottom)-)?{_HINT}(?:-(?:{_HINT}|area|bar|box|buttons?|form|links?|list|posts?|slot|thread))*")
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w:-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _END_OF = {name: re.compile(rf"</{name}\s*>", re.I) for name in _SILENT}
 
 
-def blocks(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks of text in order: text, whether an article holds it, whether a frame does.
+def _tags(page: str) -> Iterator[tuple[str, int, str, bool, str]]:
+    """The page's tags: text before it, place, name, whether it ends an element, and attributes.
 
-    A frame is an element that its name, class, id or role tells from the article. Inside an
-    article, a header belongs to the article.
+    What silent elements hold is left out. The text after the last tag comes with an empty name.
     """
-    out, parts = [], []
-    article = 0
-    frame: list[str] = []  # the outermost open frame and its namesakes inside
-
-    def close() -> None:
-        if parts:
-            text = " ".join(html.unescape("".join(parts)).split())
-            if text:
-                out.append((text, article > 0, bool(frame)))
-            parts.clear()
-
-    at, size = 0, len(page)
+    parts, at, size = [], 0, len(page)
     while at < size:
         tag = _TAG.search(page, at)
         if not tag:
@@ -78,6 +69,76 @@ def blocks(page: str) -> list[tuple[str, bool, bool]]:
                 stop = _END_OF[name].search(page, at)
                 at = stop.end() if stop else size
             continue
+        yield "".join(parts), tag.start(), name, end, attributes
+        parts.clear()
+    yield "".join(parts), size, "", True, ""
+
+
+def _hinted(name: str, attributes: str, article: bool) -> bool:
+    """Whether a class, id or role says that the element is no part of the article.
+
+    The id of a heading, or of a section inside an article, is an anchor that tells its topic.
+    """
+    if "=" not in attributes or name in _VOID or name in _ARTICLE or name in ("p", "html", "body"):
+        return False
+    anchor = name in _HEADINGS or article and name == "section"
+    return any(_HINTS.fullmatch(word) for kind, *value in _NAMES.findall(attributes) if not (anchor and kind.lower() == "id")
+               for word in "".join(value).lower().replace("_", "-").split())
+
+
+def _around(page: str, inner: str) -> set[int]:
+    """Places of the hinted elements that hold an `inner` element."""
+    depth: dict[str, int] = defaultdict(int)
+    opened: dict[str, list[tuple[int, int]]] = defaultdict(list)  # by name: depth and place
+    found: set[int] = set()
+    for _, at, name, end, attributes in _tags(page):
+        if end:
+            depth[name] = max(0, depth[name] - 1)
+            while opened[name] and opened[name][-1][0] > depth[name]:
+                opened[name].pop()
+        elif name == inner:
+            found.update(place for places in opened.values() for _, place in places)
+            opened.clear()
+        elif name not in _VOID:
+            depth[name] += 1
+            if _hinted(name, attributes, False):
+                opened[name].append((depth[name], at))
+    return found
+
+
+def blocks(page: str) -> list[tuple[str, bool, bool]]:
+    """The page's blocks of text in order: text, whether an article holds it, whether a frame does.
+
+    A frame is an element that its name, class, id or role tells from the article. Inside an
+    article, a header belongs to the article. Classes, ids and roles make no frame of an element that
+    holds the page's <main>, or its <article> if that has more text than all else outside frames.
+    """
+    found, hidden = _blocks(page, set())
+    if "main" in hidden:
+        found, hidden = _blocks(page, _around(page, "main"))
+    if "article" in hidden and not any(article for _, article, _ in found):
+        other, _ = _blocks(page, _around(page, "article") | _around(page, "main"))
+        if sum(len(text) for text, article, _ in other if article) > sum(len(text) for text, _, frame in found if not frame):
+            return other
+    return found
+
+
+def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[str, bool, bool]], set[str]]:
+    """The blocks when hints do not count at the places `spared`, and which of _ARTICLE stand in hinted frames."""
+    out, parts, hidden = [], [], set()
+    article = 0
+    frame: list[str] = []  # the outermost open frame and its namesakes inside
+    hinted = False  # whether that frame is one by a hint
+
+    def close() -> None:
+        if parts:
+            text = " ".join(html.unescape("".join(parts)).split())
+            if text:
+                out.append((text, article > 0, bool(frame)))
+            parts.clear()
+
+    for text, at, name, end, attributes in _tags(page):
+        parts.append(text)
         if name in _BLOCKS:
             close()
         elif name == "br":
@@ -85,15 +146,18 @@ def blocks(page: str) -> list[tuple[str, bool, bool]]:
         if frame:
             if name == frame[0]:
                 frame.pop() if end else frame.append(name)
-        elif not end and name not in _VOID and name != "p" and name not in _ARTICLE and name not in ("html", "body"):
-            hint = " ".join("".join(n) for n in _NAMES.findall(attributes)).lower().replace("_", "-") if "=" in attributes else ""
-            if name in _FRAME and not (name == "header" and article) or hint and _HINTS.search(hint):
+            if hinted and name in _ARTICLE and not end:
+                hidden.add(name)
+        elif not end:
+            plain = name in _FRAME and not (name == "header" and article)
+            if plain or at not in spared and _hinted(name, attributes, article > 0):
                 close()
                 frame.append(name)
+                hinted = not plain
         if name in _ARTICLE and not frame:
             article = max(0, article - 1) if end else article + 1
     close()
-    return out
+    return out, hidden
 
 
 def repeated_words(word: np.ndarray, page: np.ndarray, least: int = RUN) -> np.ndarray:

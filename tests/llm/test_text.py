@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from stockledger.llm.bpe import bpe_encode
 from stockledger.llm.jaccardjoin import jaccard_components
 from stockledger.llm.licenses import license_scan
-from stockledger.llm.maintext import main_text
+from stockledger.llm.maintext import blocks, main_text
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.repeats import remove_repeats
 from stockledger.llm.tokencounts import token_counts
@@ -153,3 +153,18 @@ def test_near_copies_with_equal_prefixes_keep_their_own_links(spark):
     rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in jaccard_components(rows, width=4, percent=85).collect()}
     assert found == {k: k - k % 3 for k in range(len(texts))}
+
+
+@pytest.mark.parametrize("page, kept", [
+    ("<div class='content-sidebar-wrap'><main><p>One</p></main></div>", ["One"]),
+    ("<div class='layout has-sidebar'><article><p>One</p></article></div>", ["One"]),
+    ("<div class='sidebar'><div id='search'><main><p>One</p></main></div><p>Two</p></div>", ["One", "Two"]),
+    ("<div class='widget'><article>The text of the page</article></div><p>Two</p>", ["The text of the page", "Two"]),
+    ("<div class='related'><article>Other</article></div><p>The text of the page</p>", ["The text of the page"]),
+    ("<article><h2 id='related-work'>One</h2><section id='search-and-rescue'>Two</section><section id='comments'>Three</section>"
+     "<div class='related-posts'>Four</div></article>", ["One", "Two", "Three"]),
+    ("<div class='site-footer'>One</div><div data-role='menu'>Two</div><div role=navigation>Three</div>", ["Two"]),
+])
+def test_names_hide_no_part_of_an_article(page, kept):
+    """Made-up pages: what classes, ids and roles leave of them."""
+    assert [text for text, _, frame in blocks(page) if not frame] == kept
