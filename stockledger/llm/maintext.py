@@ -1,13 +1,14 @@
 """Main text of web pages: page structure, and text that a host repeats from page to page.
 
-Pages of a host meet in slices. All text outside their articles forms one stream of words, whose
-suffix array shows the runs of words that occur on several pages: the host's boilerplate. A block of
-text stays if it lies in the page's article; on a page that marks no article, it stays if nothing in
-its markup says that it is a menu, notice, advert or the like, and if repeated runs do not cover it.
+A block of text stays if it lies in the page's article. On a page that marks no article, it stays if
+nothing in its markup says that it is a menu, notice, advert or the like, and if runs of words that the host
+repeats do not cover it. Such runs stand on a good share of all the host's pages, next to different
+texts: what only copies of one page share is their text, not the host's.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -18,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.llm.textarrays import WHITE_SPACE, hashes, slices, utf8, words
+from stockledger.llm.stored import stored
+from stockledger.llm.textarrays import WHITE_SPACE, hashes, mix, slices, utf8, words
 
 #: Words of a run that counts as repeated, and the share of a block that such runs must cover.
 RUN, COVERED = 5, 0.8
-#: Pages of a host that share a task, about.
-PAGES = 1000
-#: Hosts with more pages than a task takes, at most; all tasks get their names.
-LARGE_HOSTS = 65536
+#: The share of a host's pages that have a repeated run, at least.
+PAGES = 0.3
+#: Text beside a block tells pages apart if it has at least this share of the block's length.
+BESIDE = 0.05
+#: Pages whose words one numpy pass handles.
+_ROWS = 256
 
 #: Elements without readable text, and elements around an article.
 _SILENT = "head script style noscript template svg math iframe object canvas audio video select textarea button datalist".split()
@@ -160,55 +164,87 @@ def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[str, bool, bool]],
     return out, hidden
 
 
-def repeated_words(word: np.ndarray, page: np.ndarray, least: int = RUN) -> np.ndarray:
-    """Which words lie in a run of at least `least` words that another page has too.
+def _beside(found: list[tuple[str, bool, bool]]) -> list[int]:
+    """For each block outside the article, a hash of the longest other one outside frames; 0 if that is short."""
+    longest = sorted({text for text, _, frame in found if not frame}, key=lambda text: (-len(text), text))[:2]
+    out = []
+    for text, article, _ in found:
+        if not article:
+            other = next((x for x in longest if x != text), "")
+            digest = hashlib.blake2b(other.encode("utf-8", "replace"), digest_size=8).digest()
+            out.append(int.from_bytes(digest, "little", signed=True) if len(other) > BESIDE * len(text) else 0)
+    return out
 
-    `page` tells whose each word is, in order. The suffixes are sorted by 1, 2, 4 ... words.
-    """
-    if len(word) < least:
-        return np.zeros(len(word), bool)
-    rank, step = np.unique(word, return_inverse=True)[1].astype(np.int64), 1
-    while step < least:
-        ahead = min(step, least - step)
-        key = rank << 32
-        key[:-ahead] |= rank[ahead:] + 1
-        rank, step = np.unique(key, return_inverse=True)[1].astype(np.int64), step + ahead
-    order = np.lexsort((page, rank))
-    starts = np.flatnonzero(np.concatenate([[True], rank[order[1:]] != rank[order[:-1]]]))
-    several = np.maximum.reduceat(page[order], starts) != np.minimum.reduceat(page[order], starts)
-    begin = order[np.repeat(several, np.diff(np.append(starts, len(order))))]
-    begin = begin[begin + least <= len(page)]
-    begin = begin[page[begin] == page[begin + least - 1]]
-    covered = np.zeros(len(word) + 1, np.int64)
-    np.add.at(covered, begin, 1)
-    np.add.at(covered, begin + least, -1)
-    return np.cumsum(covered)[:-1] > 0
-
-
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's text if it marks an article, and its blocks outside articles."""
     for batch in batches:
         for part in slices(batch, "html", 16 << 20):
             pages = [blocks(page or "") for page in part.column("html").to_pylist()]
-            outside = [(k, j, text) for k, found in enumerate(pages) for j, (text, article, _) in enumerate(found) if not article]
-            data, bounds = utf8(pa.array([text for *_, text in outside], pa.string()))
-            starts, ends, before = words(data, bounds, WHITE_SPACE)
-            page = np.repeat(np.array([k for k, *_ in outside], np.int64), np.diff(before))
-            hosts = hashes(*_spans(part.column("host")))
-            again = repeated_words(hashes(data, starts, ends) ^ hosts[page], page)
-            share = np.diff(np.concatenate([[0], np.cumsum(again)])[before]) / np.maximum(np.diff(before), 1)
-            boilerplate = {(k, j) for (k, j, _), s in zip(outside, share.tolist(), strict=True) if s >= COVERED}
-            texts = []
-            for k, found in enumerate(pages):
-                marked = any(article for _, article, _ in found)
-                texts.append("\n".join(text for j, (text, article, frame) in enumerate(found)
-                                       if not frame and (article if marked else (k, j) not in boilerplate)))
-            yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.large_string()),
-                                   pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
-
-
-def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, bounds = utf8(texts)
-    return data, bounds[:-1], bounds[1:]
+            texts = ["\n".join(text for text, article, frame in found if article and not frame)
+                     if not found or any(article for _, article, _ in found) else None for found in pages]
+            outside = [[(text, frame) for text, article, frame in found if not article] for found in pages]
+            yield pa.record_batch([*(part.column(c) for c in ("page_id", "url", "host")), pa.array(texts, pa.string()),
+                                   pa.array([[text for text, _ in found] for found in outside], pa.list_(pa.string())),
+                                   pa.array([[frame for _, frame in found] for found in outside], pa.list_(pa.bool_())),
+                                   pa.array([_beside(found) for found in pages], pa.list_(pa.int64()))],
+                                  ["page_id", "url", "host", "text", "blocks", "framed", "beside"])
+
+
+def _runs(pages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of RUN words in the pages' blocks, the word that each starts at, and each word's block and page."""
+    data, bounds = utf8(pages.flatten())
+    starts, ends, before = words(data, bounds, WHITE_SPACE)
+    first = before[np.concatenate([[0], np.cumsum(pages.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)]
+    page = np.repeat(np.arange(len(pages)), np.diff(first))
+    begin = np.arange(max(0, len(starts) - RUN + 1))
+    begin = begin[page[begin] == page[begin + RUN - 1]]
+    word, run = hashes(data, starts, ends), np.zeros(len(begin), np.uint64)
+    for k in range(RUN):
+        run = mix(run + word[begin + k])
+    return run.view(np.int64), begin, np.repeat(np.arange(len(before) - 1), np.diff(before)), page
+
+
+def _page_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of every page, with what stands beside them."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, _ROWS):
+            part = batch.slice(row, _ROWS)
+            run, begin, block, page = _runs(part.column("blocks"))
+            order = np.lexsort((begin, run, page[begin]))
+            run, begin = run[order], begin[order]
+            new = np.ones(len(run), bool)
+            new[1:] = (run[1:] != run[:-1]) | (page[begin[1:]] != page[begin[:-1]])
+            begin = begin[new]
+            yield pa.record_batch([part.column("host").take(pa.array(page[begin])), pa.array(run[new]),
+                                   part.column("beside").flatten().take(pa.array(block[begin]))], ["host", "run", "beside"])
+
+
+def repeated_runs(pages: DataFrame) -> DataFrame:
+    """(host, runs) of the runs that a host repeats; `pages` has each page's host, blocks and beside."""
+    total = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    found = pages.select("host", "blocks", "beside").mapInArrow(_page_runs, "host string, run long, beside long")
+    found = found.groupBy("host", "run", "beside").agg(F.count("*").alias("n")).groupBy("host", "run").agg(
+        F.sum("n").alias("n"), F.count("*").alias("texts")).filter("texts > 1")
+    return found.join(total, "host").filter(F.col("n") >= PAGES * F.col("pages")).groupBy("host").agg(
+        F.collect_list("run").alias("runs"))  # at most the words of 1 / PAGES pages
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of pages that mark no article: blocks outside frames that `runs` do not cover."""
+    for batch in batches:
+        texts = []
+        for row in range(batch.num_rows):
+            part = batch.slice(row, 1)
+            found, framed = part.column("blocks")[0].as_py(), part.column("framed")[0].as_py()
+            run, begin, block, _ = _runs(part.column("blocks"))
+            begin = begin[np.isin(run, part.column("runs").flatten().to_numpy(zero_copy_only=False))]
+            again = np.zeros(len(block), bool)
+            for k in range(RUN):
+                again[begin + k] = True
+            share = np.bincount(block, again, len(found)) / np.maximum(np.bincount(block, minlength=len(found)), 1)
+            texts.append("\n".join(text for text, frame, s in zip(found, framed, share, strict=True) if not frame and s < COVERED))
+        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -222,9 +258,11 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
                         F.col(html_column).alias("html"), host.alias("host"))
-    size = max(PAGES, rows.count() // LARGE_HOSTS)
-    large = rows.groupBy("host").agg(F.ceil(F.count("*") / size).alias("parts")).filter("parts > 1")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    return (rows.join(F.broadcast(large), "host", "left").select("page_id", "url", "html", "host", part.alias("part"))
-            .repartition("host", "part").sortWithinPartitions("host", "part")
-            .mapInArrow(_texts, "page_id long, url string, text string, n_chars long"))
+    parsed = stored(rows.mapInArrow(_parsed, "page_id long, url string, host string, text string, blocks array<string>, "
+                                    "framed array<boolean>, beside array<long>"), "page-blocks")
+    unmarked = parsed.filter("text is null")
+    repeated = repeated_runs(parsed.join(unmarked.select("host").distinct(), "host", "left_semi"))
+    rest = unmarked.join(repeated, "host", "left").select("page_id", "url", "blocks", "framed", "runs")
+    texts = parsed.filter("text is not null").select("page_id", "url", "text").union(
+        rest.mapInArrow(_without_repeats, "page_id long, url string, text string"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -168,3 +168,17 @@ def test_near_copies_with_equal_prefixes_keep_their_own_links(spark):
 def test_names_hide_no_part_of_an_article(page, kept):
     """Made-up pages: what classes, ids and roles leave of them."""
     assert [text for text, _, frame in blocks(page) if not frame] == kept
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    """Made-up pages without an article: copies on one host keep their text, and lose what the host repeats."""
+    pick = random.Random(11)
+    story = [" ".join(f"w{pick.randrange(10**6)}" for _ in range(60)) for _ in range(6)]
+    terms = "<p>All that this site says comes without any warranty</p>"
+    pages = [("http://two/1", f"<p>{story[0]}</p><p>{story[1]}</p>", f"{story[0]}\n{story[1]}"),
+             ("http://two/print", f"<p>Print this</p><p>{story[0]}</p><p>{story[1]}</p>", f"Print this\n{story[0]}\n{story[1]}"),
+             ("http://one/1", f"<p>{story[2]}</p>", story[2]), ("http://one/2", f"<p>{story[2]}</p><p>Print</p>", f"{story[2]}\nPrint")]
+    pages += [(f"http://many/{k}", f"{terms}<p>{story[k % 4 + 2]}</p>", story[k % 4 + 2]) for k in range(8)]
+    rows = spark.createDataFrame([(k, url, page) for k, (url, page, _) in enumerate(pages)], "page_id long, url string, html string")
+    for table in (rows.coalesce(1), rows.repartition(5)):
+        assert {r.page_id: r.text for r in main_text(table).collect()} == {k: text for k, (*_, text) in enumerate(pages)}
