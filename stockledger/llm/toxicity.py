@@ -6,6 +6,9 @@ distance, and a monotone curve fitted on the examples' own votes turns the outco
 probability. The examples lie in an inverted index in blocks; each term keeps its largest weight
 per block, so a search reads the most promising blocks first and stops, with exact results,
 when no other block can hold a nearer example.
+
+All words of the examples lie in a second index, which finds those that a text is a copy or near copy
+of. They vote with more weight, provided that they agree with the text in the telling terms too.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ from stockledger.llm.textarrays import LOWER, NOT_ALPHANUMERIC, hashes, prefixes
 
 #: Labelled texts that the examples and terms come from, at most; chosen by a hash of their id.
 EXAMPLES = 16384
-#: Terms of the vectors, at most.
-TERMS = 4096
+#: Terms of the vectors, at most, and toxic examples that must have a term.
+TERMS, TOLD_BY = 16384, 3
 #: Examples that vote, and examples in a block of the index.
 NEAREST, BLOCK = 15, 64
 _FIRST = 4  # blocks that a search reads before it knows how near the others must come
+#: The share of all their distinct words that copies and near copies have in common, at least.
+COPY = 0.6
 #: Bytes of a word's beginnings that are terms too, so that inflected forms match.
 _STEMS = (4, 5, 6)
 
@@ -91,8 +96,62 @@ def _vectors(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[p
             text, term, count = _counted(part.column("text"), terms, maybe)
             ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (term, count)]
-            yield pa.record_batch([part.column("doc_id"), part.column("toxic").cast(pa.int32()), *lists],
-                                  ["doc_id", "toxic", "terms", "counts"])
+            own = pa.array([w.tobytes() for w in _word_sets(part.column("text"))], pa.binary())
+            yield pa.record_batch([part.column("doc_id"), part.column("toxic").cast(pa.int32()), *lists, own],
+                                  ["doc_id", "toxic", "terms", "counts", "words"])
+
+
+def _word_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct words of each text, as 32-bit hashes in rising order."""
+    data, bounds = utf8(texts)
+    data = LOWER[data]
+    starts, ends, before = words(data, bounds, NOT_ALPHANUMERIC)
+    word = np.unique(np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(before)) << np.uint64(32)
+                     | hashes(data, starts, ends) >> np.uint64(32))
+    return np.split(word.astype(np.uint32), np.searchsorted(word >> np.uint64(32), np.arange(1, len(texts))))
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each `first` on, `size` of them, end to end."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
+class Copies:
+    """An index of sets of words that finds all whose Jaccard similarity with another set is at least COPY.
+
+    Words are numbered from rare to frequent ones. Similar sets share one of the first words of each.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.size = np.array([len(s) for s in sets], np.int64)
+        self.first = np.cumsum(self.size) - self.size
+        self.words, at, count = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_inverse=True, return_counts=True)
+        self.number = np.argsort(np.argsort(count, kind="stable")).astype(np.int32)
+        self.sets = self.number[at]
+        order = np.argsort(self.sets, kind="stable")
+        self.owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.size)[order]
+        self.starts = np.searchsorted(self.sets[order], np.arange(len(self.words) + 1))
+
+    def near(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The similar sets and their similarity."""
+        none = np.zeros(0, np.int64), np.zeros(0)
+        if not len(own) or not len(self.words):
+            return none
+        at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
+        known = np.sort(self.number[at[self.words[at] == own]])
+        rare = known[: max(0, len(known) - int(np.ceil(COPY * len(own) - 1e-9)) + 1)]  # unknown words count as rarer still
+        size = self.starts[rare + 1] - self.starts[rare]
+        shared = np.bincount(self.owner[_ranges(self.starts[rare], size)], minlength=len(self.size))
+        most = shared + len(known) - len(rare)
+        some = np.flatnonzero((shared > 0) & (most * (1 + COPY) >= COPY * (len(own) + self.size) - 1e-9))
+        if not len(some):
+            return none
+        mine = np.zeros(len(self.words), bool)
+        mine[known] = True
+        size = self.size[some]
+        both = np.add.reduceat(mine[self.sets[_ranges(self.first[some], size)]], np.cumsum(size) - size, dtype=np.int64)
+        alike = both / (len(own) + size - both)
+        return some[alike >= COPY], alike[alike >= COPY]
 
 
 class Examples:
@@ -103,11 +162,13 @@ class Examples:
         bare = [r.toxic for r in rows if not r.terms]
         every = [r.toxic for r in rows]
         self.without = (sum(bare) + 0.5 * np.mean(every or [0])) / (len(bare) + 0.5)  # of texts without any term
-        vectors = [(r.doc_id, r.toxic, np.array(r.terms), self.weights(np.array(r.terms), np.array(r.counts)))
-                   for r in rows if r.terms]
-        vectors.sort(key=lambda v: (v[2][np.argmax(v[3])], v[0]))  # alike examples share blocks
+        vectors = [(r.doc_id, r.toxic, np.array(r.terms, int), self.weights(np.array(r.terms, int), np.array(r.counts, int)),
+                    np.frombuffer(r.words, np.uint32)) for r in rows]
+        vectors.sort(key=lambda v: (v[2][np.argmax(v[3])] if len(v[2]) else len(terms), v[0]))  # alike examples share blocks
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.toxic = np.array([v[1] for v in vectors], float)
+        self.vectors = [(v[2].astype(np.int32), v[3]) for v in vectors]
+        self.copies = Copies([v[4] for v in vectors])
         blocks = -(-len(vectors) // BLOCK)
         example = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
         term, weight = (np.concatenate([v[k] for v in vectors]) if vectors else np.zeros(0, int) for k in (2, 3))
@@ -119,19 +180,19 @@ class Examples:
         np.maximum.at(largest, cell, self.weight)
         self.blocks, self.largest = blocks, largest.reshape(len(terms), blocks)
         self.curve = None
-        votes = [(self.vote(v[2], v[3], k)[0], v[1]) for k, v in enumerate(vectors)]
-        self.curve = _rising(sorted(votes))
+        votes = [(*self.vote(v[2], v[3], v[4], k), v[1]) for k, v in enumerate(vectors)]
+        self.curve = _rising(sorted((share, toxic) for share, voters, toxic in votes if len(voters)))
 
     def weights(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
         """The TF-IDF vector's weights, with length 1."""
         weight = (1 + np.log(count)) * self.idf[term]
-        return weight / np.sqrt((weight**2).sum())
+        return weight / np.sqrt((weight**2).sum()) if len(weight) else weight
 
     def _cosines(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples of some blocks that share a term, and their cosines."""
         cell = (term[:, None] * self.blocks + blocks).ravel()
         first, size = self.starts[cell], self.starts[cell + 1] - self.starts[cell]
-        entry = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        entry = _ranges(first, size)
         total = np.bincount(self.example[entry], self.weight[entry] * np.repeat(np.repeat(weight, len(blocks)), size))
         some = np.flatnonzero(total)
         return some, total[some]
@@ -154,18 +215,39 @@ class Examples:
         order = np.lexsort((best, -cosines))[:NEAREST]
         return best[order], cosines[order]
 
-    def vote(self, term: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
-        """The toxic examples' share of the distance-weighted votes, and who voted."""
-        best, cosines = self.nearest(term, weight, but)
-        force = 1 / (1.05 - np.minimum(cosines, 1))
+    def copied(self, term: np.ndarray, weight: np.ndarray, own: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The NEAREST examples that the text is a copy or near copy of, and their cosines.
+
+        Examples that differ in the telling terms are none: what was added to a text may be what makes it toxic.
+        """
+        found, alike = self.copies.near(own)
+        found = found[np.lexsort((found, -alike))]
+        found = found[found != but][:NEAREST]
+        if not len(found):
+            return found, np.zeros(0)
+        mine = np.zeros(len(self.terms))
+        mine[term] = weight
+        cosines = np.array([mine[t] @ w if len(t) else float(not len(term)) for t, w in (self.vectors[k] for k in found)])
+        return found[cosines >= COPY], cosines[cosines >= COPY]
+
+    def vote(self, term: np.ndarray, weight: np.ndarray, own: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
+        """The toxic examples' share of the distance-weighted votes, and who voted.
+
+        `own` holds the text's distinct words. A copy's vote counts as much as NEAREST others.
+        """
+        best, cosines = self.nearest(term, weight, but) if len(term) else (np.zeros(0, np.int64), np.zeros(0))
+        copies, near = self.copied(term, weight, own, but)
+        other = ~np.isin(best, copies)
+        best, cosines = np.append(copies, best[other]), np.append(near, cosines[other])
+        force = np.where(np.arange(len(best)) < len(copies), NEAREST, 1) / (1.05 - np.minimum(cosines, 1))
         share = (force @ self.toxic[best] + self.without) / (force.sum() + 1)
         return float(share), self.ids[best]
 
-    def score(self, term: np.ndarray, count: np.ndarray) -> tuple[float, np.ndarray]:
-        """Probability that a text with these terms is toxic, and the examples that say so."""
-        if not len(term) or not self.blocks:
-            return float(self.without), np.zeros(0, np.int64)
-        share, voters = self.vote(term, self.weights(term, count))
+    def score(self, term: np.ndarray, count: np.ndarray, own: np.ndarray) -> tuple[float, np.ndarray]:
+        """Probability that a text with these terms and words is toxic, and the examples that say so."""
+        share, voters = self.vote(term, self.weights(term, count), own)
+        if not len(voters):
+            return float(self.without), voters
         return float(0.98 * np.interp(share, *self.curve) + 0.02 * share), voters
 
 
@@ -194,7 +276,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     counts = chosen.mapInArrow(_term_counts, "term long, toxic long, other long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     ratio = (F.col("toxic") / (toxic + 1)) / ((F.col("other") + 0.5) / (other + 1))
-    found = (counts.filter(F.col("toxic") >= max(3, toxic // 100)).filter(ratio >= 4)
+    found = (counts.filter(F.col("toxic") >= TOLD_BY).filter(ratio >= 4)
              .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "term").limit(TERMS).select("term").collect())
     terms = np.sort(np.array([r.term for r in found], np.int64).view(np.uint64))
     if not len(terms):
@@ -203,7 +285,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> Examples:
                 .groupBy("term").agg(F.sum("n")).collect())
     idf = 1 + np.log((seen.get(-1, 0) + 1) / (np.array([seen.get(k, 0) for k in range(len(terms))]) + 1))
     rows = chosen.mapInArrow(partial(_vectors, terms=terms),
-                             "doc_id long, toxic int, terms array<int>, counts array<int>").collect()
+                             "doc_id long, toxic int, terms array<int>, counts array<int>, words binary").collect()
     return Examples(terms, idf, sorted(rows, key=lambda r: (r.doc_id, r.terms)))
 
 
@@ -214,7 +296,8 @@ def _scores(batches: Iterator[pa.RecordBatch], examples, threshold: float) -> It
         for part in slices(batch, "text"):
             text, term, count = _counted(part.column("text"), known.terms, maybe)
             ends = np.searchsorted(text, np.arange(part.num_rows + 1))
-            found = [known.score(term[a:b], count[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            found = [known.score(term[a:b], count[a:b], own)
+                     for a, b, own in zip(ends[:-1], ends[1:], _word_sets(part.column("text")), strict=True)]
             score = np.array([f[0] for f in found])
             yield pa.record_batch({"row": part.column("row"), "score": score, "predicted": (score >= threshold).astype(np.int32),
                                    "evidence": pa.array([f[1] for f in found], pa.list_(pa.int64()))})
@@ -225,7 +308,7 @@ def toxicity(docs: DataFrame, examples: Examples, threshold: float = 0.3, text_c
 
     score is the probability (0 to 1) that the whole text is toxic, predicted is 1 from
     `threshold` on, else 0, and evidence holds the ids of the labelled examples that voted. Only the text
-    counts. Null and empty texts, and texts without any telling term, get the share of
+    counts. Null and empty texts, and texts without any telling term that copy no example, get the share of
     toxic texts among examples of that kind. Columns of those three names are replaced.
     """
     columns = [c for c in docs.columns if c.lower() not in ("score", "predicted", "evidence")]

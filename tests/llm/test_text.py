@@ -182,3 +182,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows = spark.createDataFrame([(k, url, page) for k, (url, page, _) in enumerate(pages)], "page_id long, url string, html string")
     for table in (rows.coalesce(1), rows.repartition(5)):
         assert {r.page_id: r.text for r in main_text(table).collect()} == {k: text for k, (*_, text) in enumerate(pages)}
+
+
+def test_copies_of_toxic_examples_are_toxic(spark):
+    """Made-up texts: "grubbish" stands for abuse, and one toxic example says it in words of its own."""
+    rows = [(k, f"the river number {k} runs past stones" + " you grubbish one" * (k % 4 == 0)) for k in range(60)]
+    own = "quite another way of being vile to people that no other example has"
+    rows += [(70, own), (71, own), (72, own.replace("quite", "yet")), (73, "harmless words about rain and people")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0 or k == 70)) for k in [*range(60), 70]], "doc_id long, toxic int")
+    scored = {r.doc_id: r for r in toxicity(docs, fit_examples(docs, labels)).filter("doc_id > 70").collect()}
+    assert {k: r.predicted for k, r in scored.items()} == {71: 1, 72: 1, 73: 0} and scored[71].evidence == [70]
