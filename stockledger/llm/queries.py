@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.llm.alignment import align_tokenizers
 from stockledger.llm.annsearch import nearest_neighbours
 from stockledger.llm.bpe import bpe_digests
 from stockledger.llm.jaccardjoin import jaccard_components
@@ -15,6 +16,7 @@ from stockledger.llm.maintext import main_text
 from stockledger.llm.neardup import near_duplicates
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.repeats import remove_repeats
+from stockledger.llm.secretscan import NOVEL, secret_scan
 from stockledger.llm.tokencounts import token_counts
 from stockledger.llm.toxicity import fit_examples
 from stockledger.llm.toxicity import toxicity as score_toxicity
@@ -80,3 +82,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def secret_spans(found: DataFrame) -> DataFrame:
+    """Found secrets as counts per rule, all spans as text, and the SHA-256 of the text of the rules' own."""
+    def text(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.first, s.last)), ",")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base, counts = F.filter("found", lambda s: s.kind != NOVEL), map(count, ("assign", "access", "hex"))
+    return found.select("doc_id", *counts, F.sha2(text(base), 256).alias("base_sha256"), text(F.col("found")).alias("spans"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by rule and by what compression cannot explain."""
+    return secret_spans(secret_scan(_documents(spark, data_dir)))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level vocabulary and a SentencePiece model cut every document, with digests of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"), digest=True).withColumnRenamed("groups", "groups_sha256")
