@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.llm.bpe import TrieEncoder
 from stockledger.llm.pretokens import Remembered, pretokens, special_tokens
 from stockledger.llm.textarrays import slices
+from stockledger.llm.tokencounts import Merges
 
 #: Windows that one differencing balances; a task holds the items of so many.
 WINDOWS = 48
@@ -65,11 +65,15 @@ def pack(sizes: list[int], capacity: int) -> list[list[int]]:
 @lru_cache(2)
 def _encoder(path: str) -> tuple[Remembered, tuple[str, ...]]:
     """For each pre-token, its ids as little-endian 32-bit numbers."""
-    encoder, specials = TrieEncoder(path), special_tokens(path)
-    ids = encoder.ids
-    return Remembered(lambda words: [
-        struct.pack("<I", specials[w]) if w in specials else struct.pack(f"<{len(t)}I", *[ids[x] for x in t])
-        for w, t in zip(words, encoder.encode(words), strict=True)]), tuple(specials)
+    merges, specials = Merges(path), special_tokens(path)
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids, count = merges.encode(words)
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(count)).tolist()
+        return [struct.pack("<I", specials[w]) if w in specials else data[a:b]
+                for w, a, b in zip(words, [0, *ends], ends, strict=False)]
+
+    return Remembered(encode), tuple(specials)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, window: int, end: int) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,9 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from stockledger.llm.textarrays import hashes
 
@@ -33,19 +35,19 @@ _CONTRACTIONS = {1: "stmd", 2: ("re", "ve", "ll")}
 
 @lru_cache(1)
 def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """Each code point's class and its small letter."""
+    """Each code point's class and its small letter, as the tokenizer library's own Unicode tables have them."""
     kinds = np.full(_BEYOND + 256, _OTHER, np.uint8)
     kinds[_BEYOND:] = _SPECIAL
-    points = [*range(0xD800), *range(0xE000, _BEYOND)]
-    characters = "".join(map(chr, points))
+    points = np.array([*range(0xD800), *range(0xE000, _BEYOND)])
+    characters = "".join(map(chr, points.tolist()))
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[points[run.start()] : points[run.end() - 1] + 1] = kind
+        for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters):
+            kinds[points[start:end]] = kind
     kinds[_SPACES] = _SPACE
     lower = np.arange(_BEYOND + 256, dtype=np.uint32)
-    for c in map(ord, regex.findall(r"[\p{Lu}\p{Lt}\p{Nl}\p{So}]", characters)):
-        if len(small := chr(c).lower()) == 1:
-            lower[c] = ord(small)
+    small = Lowercase().normalize_str(characters.replace("İ", "i"))  # the only one with two small letters
+    lower[points] = np.frombuffer(small.encode("utf-32-le"), np.uint32)
+    lower[ord("İ")] = ord("İ")
     return kinds, lower
 
 

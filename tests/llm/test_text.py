@@ -59,6 +59,18 @@ def test_tokens_match_the_library(docs):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 64
+    one_task = pack_documents(docs.coalesce(1), PATH, window=64).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert one_task[0] > 0.9 * 64 * one_task[1]  # little padding
+
+
+def test_every_character_has_the_library_s_tokens(spark):
+    """Characters of all Unicode planes, each between letters, so its class and small letter both count."""
+    points = [p for p in range(1, 0x3FFFF) if not 0xD800 <= p < 0xE000]
+    texts = [" ".join(f"a{chr(p)}b" for p in points[k : k + 500]) for k in range(0, len(points), 500)]
+    want = [" ".join(map(str, e.ids)) for e in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = {r.doc_id: r.ids for r in bpe_encode(rows, PATH).select("doc_id", "ids").collect()}
+    assert [k for k, ids in enumerate(want) if found[k] != ids] == []
 
 
 def test_similar_documents_share_a_component(docs):
