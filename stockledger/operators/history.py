@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.timeutil import utc_day
-from stockledger.operators.scan import (DEFAULT_TARGET_ROWS, SLICE, Running, add_time_slices,
+from stockledger.operators.scan import (DEFAULT_TARGET_ROWS, SLICE, Running, add_slices,
                                          keep_slicing, running)
 from stockledger.sources.tables import records
 
@@ -33,7 +33,7 @@ def stock_events(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def running_stock(sales: DataFrame, deliveries: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Cumulative sold, received and on hand after each event, plus event count and prior on hand."""
-    events = add_time_slices(stock_events(sales, deliveries), "dt", target_rows, ["prod_id"])
+    events = add_slices(stock_events(sales, deliveries), [F.col(c) for c in EVENT_ORDER], target_rows, ["prod_id"])
     sold = F.when(F.col("side") == "sale", -F.col("delta")).otherwise(F.lit(0).cast("long"))
     received = F.when(F.col("side") == "delivery", F.col("delta")).otherwise(F.lit(0).cast("long"))
     out = running(events, ["prod_id"], [F.col(c) for c in EVENT_ORDER], [
@@ -136,8 +136,8 @@ def late_events(sales: DataFrame, deliveries: DataFrame, target_rows: int = DEFA
     """
     def side(df, source):
         recs = records(df, "prod_id", "dt", "ingest_ts")
-        sliced = add_time_slices(recs, "ingest_ts", target_rows)
-        framed = running(sliced, [], [F.col("ingest_ts"), F.col("ingest_offset")],
+        arrival = [F.col("ingest_ts"), F.col("ingest_offset")]
+        framed = running(add_slices(recs, arrival, target_rows), [], arrival,
                          [Running("frontier", "max", F.col("dt"), inclusive=False)])
         lag_ms = F.floor((F.unix_micros("frontier") - F.unix_micros("dt")) / 1000).cast("long")
         return (framed.where(F.col("dt").isNotNull() & F.col("frontier").isNotNull())

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.session import cut_lineage, ship_by_value
-from stockledger.operators.scan import (DEFAULT_TARGET_ROWS, SLICE, Running, add_time_slices, is_single_slice,
+from stockledger.operators.scan import (DEFAULT_TARGET_ROWS, SLICE, Running, add_slices, is_single_slice,
                                          keep_slicing, running)
 from stockledger.sources.tables import records
 
@@ -63,8 +63,8 @@ def _policy_checks(products: DataFrame, sales: DataFrame, opening: datetime, lot
     opening_rows = points.select("prod_id", "reorder_point", F.lit(None).cast("timestamp").alias("dt"),
                                  F.lit(-1).cast("long").alias("ingest_offset"),
                                  F.lit(0).cast("long").alias("qty"), F.lit(0).alias("kind"))
-    checks = add_time_slices(opening_rows.unionByName(lines), "dt", target_rows, ["prod_id"])
     order = [F.col("kind"), F.col("dt"), F.col("ingest_offset")]
+    checks = add_slices(opening_rows.unionByName(lines), order, target_rows, ["prod_id"])
     need = (F.floor((F.col("sold") + F.col("reorder_point")) / F.lit(lot_size)) + 1).cast("long")
     if is_single_slice(checks):
         # One slice per product: every replay starts from zero lots, so no bounds are needed.

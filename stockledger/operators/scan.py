@@ -2,19 +2,19 @@
 
 A plain running sum is a window partitioned by key, which puts every event of
 a key in one task; a product holding a third of all events would then stall a
-whole job. Here each busy key's time axis is first cut into slices of about
-``target_rows`` events (keyless scans use one global grid). The running
-aggregate is computed per (key, slice), each slice's total is carried into
-the later slices of the same key through a small per-(key, slice) table, and
-the two are combined. No task ever sees more than one slice of one key.
-
-Slices follow time order, so a total order within a key that starts with the
-time column never crosses a slice boundary backwards.
+whole job. Here each busy key's events are first cut into slices of about
+``target_rows``. The running aggregate is computed per (key, slice), each
+slice's total is carried into the later slices of the same key through a small
+per-(key, slice) table, and the two are combined. No task ever sees more than
+one slice of one key.
+
+Cuts are quantiles of a sample in the scan's whole order, not spans of time:
+a burst, a stray date or many events of one instant make no slice larger, as
+the order's later columns (such as the landing offset) divide equal times.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 DEFAULT_TARGET_ROWS = 2_000_000
-# Largest per-key statistics table that is broadcast (one small row per key).
-MAX_BROADCAST_KEYS = 2_000_000
+# Sampled events per slice; their number varies by about a tenth, and a slice's rows with it.
+SAMPLES = 100
+# Most cuts (about 50 bytes each) that are broadcast.
+MAX_BROADCAST_CUTS = 1_000_000
+# Most slices of one key that a lookup tells apart, as the steps of its binary search.
+_STEPS = [1 << k for k in range(24, -1, -1)]
 
 
 @dataclass(frozen=True)
@@ -55,57 +59,60 @@ def is_single_slice(df: DataFrame) -> bool:
     return bool(getattr(df, "_single_slice", False))
 
 
-def add_time_slices(events: DataFrame, time_col: str, target_rows: int = DEFAULT_TARGET_ROWS,
-                    keys: list[str] | None = None) -> DataFrame:
-    """Tag rows with a time slice so that a slice of one key holds about ``target_rows`` events.
+def _cuts(events: DataFrame, order: list[str | Column], target_rows: int, keys: list[str]) -> DataFrame:
+    """Per busy key, the places in its order at which slices end: every SAMPLES-th event of a sample.
 
-    Without keys, one aggregate pass (count, least and greatest time) sizes a
-    global grid and only those three numbers reach the driver. With keys, the
-    same statistics are computed per key (an aggregate with a partial step, one
-    row per key) and joined back; keys with at most ``target_rows`` events keep
-    a single slice, and busier keys are cut into equal spans of time. Rows with
-    a null time get slice 0.
-
-    The statistics are counted first and broadcast when they hold at most
-    ``MAX_BROADCAST_KEYS`` rows, so the events are not shuffled by a key that
-    may be hot. Beyond that bound a sort-merge join is used, and adaptive
-    execution splits the partitions of hot keys.
+    The sample is chosen by a hash of the event, so it is the same whenever it is taken.
+    """
+    every = max(1, target_rows // SAMPLES)
+    sample = events.select(*keys, F.struct(*order).alias("_at")).where(F.pmod(F.xxhash64("_at"), F.lit(every)) == 0)
+    # A scan without keys samples the whole table into one window: one event in ``every``.
+    ranked = sample.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
+    per_slice = max(1, round(target_rows / every))
+    return (ranked.where(F.col("_n") % per_slice == 0).groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
+
+
+def add_slices(events: DataFrame, order: list[str | Column], target_rows: int = DEFAULT_TARGET_ROWS,
+               keys: list[str] | None = None) -> DataFrame:
+    """Tag rows with a slice number so that a slice of one key holds about ``target_rows`` events.
+
+    ``order`` is the scan's total order within a key; nulls come first. Keys
+    with fewer events keep a single slice.
+
+    The cuts are counted first and broadcast when there are at most
+    ``MAX_BROADCAST_CUTS``, so the events are not shuffled by a key that may
+    be hot. Beyond that bound a sort-merge join is used, and adaptive execution
+    splits the partitions of hot keys.
     """
-    micros = F.unix_micros(F.col(time_col))
-    if keys:
-        stats = (events.groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
-                 .withColumn("_k", F.ceil(F.col("_n") / F.lit(target_rows)))
-                 .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_k"))))
-                 .select(*keys, "_lo", "_w", "_k")
-                 .cache())
-        n_keys, most_slices = stats.agg(F.count(F.lit(1)), F.max("_k")).first()
-        if n_keys == 0 or most_slices <= 1:
-            # No key needs more than one slice: a plain window per key is bounded.
-            stats.unpersist()
-            return _single_slice(events)
-        stats = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_lo", "_w", "_k")
-        if n_keys <= MAX_BROADCAST_KEYS:
-            stats = F.broadcast(stats)
-        same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]  # rows without a key stay too
-        tagged = events.join(stats, same, "left").drop(*[f"_k_{k}" for k in keys])
-        slice_no = F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.floor((micros - F.col("_lo")) / F.col("_w")))
-        return tagged.withColumn(SLICE, F.coalesce(slice_no, F.lit(0)).cast("long")).drop("_lo", "_w", "_k")
-    stats = events.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),
-                       F.max(micros).alias("hi")).first()
-    if not stats or not stats["n"] or stats["lo"] is None or stats["n"] <= target_rows:
+    keys = keys or []
+    cuts = _cuts(events, order, target_rows, keys).cache()
+    n_cuts = cuts.agg(F.coalesce(F.sum(F.size("_cuts")), F.lit(0))).first()[0]
+    if n_cuts == 0:
+        # No key needs more than one slice: a plain window per key is bounded.
+        cuts.unpersist()
         return _single_slice(events)
-    slices = max(1, math.ceil(stats["n"] / target_rows))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / slices))
-    return events.withColumn(
-        SLICE, F.coalesce(F.floor((micros - F.lit(stats["lo"])) / F.lit(width)), F.lit(0)).cast("long"))
+    cuts = cuts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_cuts")
+    if n_cuts <= MAX_BROADCAST_CUTS:
+        cuts = F.broadcast(cuts)
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] or F.lit(True)  # rows without a key stay too
+    tagged = events.withColumn("_at", F.struct(*order)).join(cuts, same, "left").drop(*[f"_k_{k}" for k in keys])
+
+    def step(passed: Column, ahead: Column) -> Column:
+        """Binary search: pass ``ahead`` more cuts if the last of them still precedes the row."""
+        to = passed + ahead
+        return F.when((to <= F.size("_cuts")) & (F.get("_cuts", to - 1) < F.col("_at")), to).otherwise(passed)
+
+    slice_no = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+        F.aggregate(F.array(*map(F.lit, _STEPS)), F.lit(0), step))
+    return tagged.withColumn(SLICE, slice_no.cast("long")).drop("_at", "_cuts")
 
 
-def running(events: DataFrame, keys: list[str], order: list[Column], aggregates: list[Running]) -> DataFrame:
+def running(events: DataFrame, keys: list[str], order: list[str | Column], aggregates: list[Running]) -> DataFrame:
     """Add each running aggregate as a column; ``events`` must carry ``_slice``.
 
     Sums over no rows are 0; max and min over no rows are null. When every key
-    fits in one slice (see ``add_time_slices``), a plain window per key is used.
+    fits in one slice (see ``add_slices``), a plain window per key is used.
     """
     if getattr(events, "_single_slice", False) and keys:
         w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

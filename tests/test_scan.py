@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockledger.operators.scan import SLICE, Running, add_time_slices, running
+from stockledger.operators.scan import SLICE, Running, add_slices, running
 
 
 def skewed_events(spark, rows=6000):
@@ -16,19 +16,35 @@ def skewed_events(spark, rows=6000):
     return spark.createDataFrame(data, "prod_id long, dt timestamp, ingest_offset long, qty int")
 
 
+ORDER = ["dt", "ingest_offset"]
+
+
 def test_hot_key_is_split_into_bounded_slices(spark):
-    events = add_time_slices(skewed_events(spark), "dt", target_rows=300, keys=["prod_id"])
+    events = add_slices(skewed_events(spark, 30_000), ORDER, target_rows=1500, keys=["prod_id"])
     sizes = events.groupBy("prod_id", SLICE).count()
-    hot = sizes.where("prod_id = 1")
-    assert hot.count() >= 6
-    assert hot.agg(F.max("count")).first()[0] <= 310
+    assert sizes.where("prod_id = 1").count() >= 5
+    assert sizes.agg(F.max("count")).first()[0] <= 2 * 1500
     assert sizes.where("prod_id <> 1").agg(F.max(SLICE)).first()[0] == 0
 
 
+def test_bursts_and_stray_dates_make_no_large_slice(spark):
+    """A made-up history: a stray date, a burst within a second, and thousands of events of one instant."""
+    start = dt.datetime(2026, 1, 5)
+    times = ([dt.datetime(1971, 1, 1)] + [start + dt.timedelta(hours=i) for i in range(2000)]
+             + [start + dt.timedelta(days=9, microseconds=i) for i in range(20_000)] + [start + dt.timedelta(days=30)] * 20_000)
+    events = spark.createDataFrame([(1, t, i) for i, t in enumerate(times)], "prod_id long, dt timestamp, ingest_offset long")
+    for keys in (["prod_id"], None):
+        sliced = add_slices(events, ORDER, target_rows=2000, keys=keys)
+        spans = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.min(F.struct(*ORDER)).alias("low"),
+                                          F.max(F.struct(*ORDER)).alias("high")).orderBy(SLICE).collect()
+        assert max(r.n for r in spans) <= 2 * 2000 and len(spans) <= 2 * len(times) / 2000
+        assert all(a.high < b.low for a, b in zip(spans, spans[1:]))
+
+
 def test_sliced_running_sum_equals_a_plain_window(spark):
     raw = skewed_events(spark)
-    order = [F.col("dt"), F.col("ingest_offset")]
-    sliced = running(add_time_slices(raw, "dt", target_rows=300, keys=["prod_id"]), ["prod_id"], order,
+    order = ORDER
+    sliced = running(add_slices(raw, order, target_rows=300, keys=["prod_id"]), ["prod_id"], order,
                      [Running("total", "sum", F.col("qty").cast("long")),
                       Running("low", "min", F.col("qty"), inclusive=False)])
     w = Window.partitionBy("prod_id").orderBy(*order)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.jsonfields import parse_payload
 from stockledger.functions.timeutil import parse_utc_text
-from stockledger.operators.scan import SLICE, add_time_slices
+from stockledger.operators.scan import SLICE, add_slices
 from stockledger.sinks.batches import read_batches
 from stockledger.sources.catalog import read_catalog_csv
 from stockledger.streaming.inventory import print_rows
@@ -43,8 +43,8 @@ def test_every_row_of_a_batch_is_printed(spark, capsys):
 
 def test_rows_without_a_key_stay_when_busy_keys_are_sliced(spark):
     events = spark.range(1000).select(F.when(F.col("id") >= 10, F.lit("a")).alias("k"), F.timestamp_seconds("id").alias("t"))
-    assert add_time_slices(events, "t", 100, ["k"]).count() == 1000
-    assert SLICE in add_time_slices(events, "t", 100, ["k"]).columns
+    assert add_slices(events, ["t"], 100, ["k"]).count() == 1000
+    assert SLICE in add_slices(events, ["t"], 100, ["k"]).columns
 
 
 def test_a_new_run_adds_to_a_folder_and_a_restart_does_not(spark, tmp_path):
