@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("products", "receipt_lines", "deliveries", "topic_messages", "inventory_changes")
+TABLES = ("products", "lead_times", "receipt_lines", "deliveries", "topic_messages", "inventory_changes")
 
 
 def _norm(v):
