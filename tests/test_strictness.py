@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from stockledger.functions.timeutil import parse_utc_text
 from stockledger.operators.scan import SLICE, add_slices
 from stockledger.sinks.batches import read_batches
 from stockledger.sources.catalog import read_catalog_csv
-from stockledger.streaming.inventory import print_rows
+from stockledger.streaming import inventory
 from stockledger.streaming.updates import start_update_log
 
 
@@ -36,9 +39,17 @@ def test_numeric_names_stay_text(spark, tmp_path):
     assert (row.item_name, row.description) == ("0042", "007")
 
 
-def test_every_row_of_a_batch_is_printed(spark, capsys):
-    print_rows(spark.range(57), 3)
-    assert len(capsys.readouterr().out.splitlines()) == 58
+def test_every_row_of_a_batch_is_printed_by_its_task(spark, tmp_path, monkeypatch):
+    """Tasks print to a file here, as each executor has its own output."""
+    def to_file(rows, header):
+        with open(tmp_path / uuid.uuid4().hex, "w") as out, contextlib.redirect_stdout(out):
+            printed(rows, header)
+
+    printed = inventory._print_partition
+    monkeypatch.setattr(inventory, "_print_partition", to_file)
+    inventory.print_rows(spark.range(57).repartition(4), 3)
+    lines = [line for file in tmp_path.iterdir() for line in file.read_text().splitlines()]
+    assert sorted(int(line) for line in lines if not line.startswith("Batch 3: id")) == list(range(57))
 
 
 def test_rows_without_a_key_stay_when_busy_keys_are_sliced(spark):
