@@ -18,14 +18,13 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 def parse_payload(value: Column) -> Column:
     """VARIANT of a UTF-8 JSON payload given as bytes; null if it is anything but one JSON value.
 
-    The parser ignores what follows a value, so the payload is parsed as an array's only
-    element, and again with another element behind it, which trailing text cannot both survive.
+    The parser ignores what follows a value. So the payload is parsed as the first element of an
+    array whose second one is the payload's own hash: text behind the value leaves other elements.
     """
-    text = value.cast("string")
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = F.variant_get(alone, "$[1]", "variant").isNull() & F.variant_get(followed, "$[1]", "variant").isNotNull()
-    return F.when(F.is_valid_utf8(text) & whole, F.variant_get(alone, "$[0]", "variant"))
+    text, mark = value.cast("string"), F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == mark) & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:

@@ -20,7 +20,8 @@ from stockledger.sinks import jdbc
 from stockledger.sources.tables import read_table, table_path
 from stockledger.streaming import inventory as inv_stream
 from stockledger.streaming import jobs
-from stockledger.streaming.sources import stream_changelog, stream_deliveries, stream_sales
+from stockledger.streaming.sources import stream_changelog, stream_deliveries, stream_messages, stream_sales
+from stockledger.streaming.topics import start_topic_inventory
 from stockledger.streaming.updates import AVAILABLE_NOW, await_all, compact, read_log, start_update_log
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -56,6 +57,17 @@ def inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv_stream.compacted_changelog(spark, path)
 
 
+def topic_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory straight from the raw messages of the sale and delivery topics.
+
+    Undecodable messages go to a quarantine beside the changelog; changed rows are printed.
+    """
+    root = new_checkpoint(spark, "topic_inventory")
+    await_all(start_topic_inventory(stream_messages(spark, table_path(data_dir, "topic_messages")), f"{root}/changelog",
+                                    f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW, print_changes=True))
+    return inv_stream.compacted_changelog(spark, f"{root}/changelog")
+
+
 def inventory_delta_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upsert the inventory job sent, per micro-batch."""
     path = run_inventory(spark, *_streams(spark, data_dir), "inventory_delta_batches")

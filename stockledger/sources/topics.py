@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from stockledger.functions import jsonfields as J
 from stockledger.functions.timeutil import parse_utc_text
-from stockledger.schemas import MESSAGES
 
 SALE_TOPIC = "sale_transaction"
 DELIVERY_TOPIC = "inventory_shipment"
@@ -44,23 +43,6 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
             .load())
 
 
-def tail_changelog(spark: SparkSession, bootstrap_servers: str, topic: str = "sale_info") -> DataFrame:
-    """Follow the inventory changelog from now on, skipping tombstones and empty values.
-
-    A new consumer starts at the latest offset; the query's checkpoint keeps
-    its position afterwards.
-    """
-    stream = read_topic(spark, bootstrap_servers, topic, starting_offsets="latest")
-    return stream.where(F.col("value").isNotNull() & (F.length("value") > 0))
-
-
-def read_message_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Messages landed as Parquet files in the broker layout."""
-    if stream:
-        return spark.readStream.schema(MESSAGES).parquet(path)
-    return spark.read.parquet(path)
-
-
 def _typed(v: Column, name: str, kind: str, spark_type: str) -> Column:
     if kind == "number":
         return J.money(v, name)
@@ -72,22 +54,19 @@ _KIND_TEST = {"string": lambda k: k == "STRING",
               "number": lambda k: k.isin(*J.INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")}
 
 
-def classify(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of one topic, one row per message, with typed fields and a quarantine reason.
+def _with_value(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic. Null and empty values are skipped: they are neither events nor errors."""
+    return messages.where((F.col("topic") == topic) & F.col("value").isNotNull() & (F.length("value") > 0))
+
+
+def _typed_fields(parsed: DataFrame, topic: str) -> DataFrame:
+    """Typed fields and quarantine reason of messages with their parsed payload ``v``.
 
-    Null and empty values are skipped: they are neither events nor errors.
-    The payload is parsed once; each field's JSON kind and typed value are
-    computed once and then tested, so no expression is evaluated twice.
-    The reason is 'invalid_json', else 'invalid_type', else 'invalid_dt', else null.
+    Each field's JSON kind and typed value are computed once and then tested, so
+    no expression is evaluated twice. The reason is 'invalid_json', else
+    'invalid_type', else 'invalid_dt', else null.
     """
     fields = FIELDS_BY_TOPIC[topic]
-    # One row per message. The payload is parsed inside the aggregate, so the
-    # parsed value is a materialised column that later filters cannot inline
-    # back into a re-parse.
-    parsed = (messages.where((F.col("topic") == topic) & F.col("value").isNotNull()
-                             & (F.length("value") > 0))
-              .groupBy("topic", "partition", "offset")
-              .agg(F.first("value").alias("value"), F.first(J.parse_payload(F.col("value"))).alias("v")))
     v = F.col("v")
     per_field = parsed.select(
         "topic", "partition", "offset", "value", J.is_object(v).alias("_object"),
@@ -108,6 +87,27 @@ def classify(messages: DataFrame, topic: str) -> DataFrame:
                             *[name for name, _, _ in fields], "dt", reason.alias("reason"))
 
 
+def classify(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic, one row per message, with typed fields and a quarantine reason."""
+    # One row per message. The payload is parsed inside the aggregate, so the
+    # parsed value is a materialised column that later filters cannot inline
+    # back into a re-parse.
+    parsed = (_with_value(messages, topic).groupBy("topic", "partition", "offset")
+              .agg(F.first("value").alias("value"), F.first(J.parse_payload(F.col("value"))).alias("v")))
+    return _typed_fields(parsed, topic)
+
+
+def classify_stream(messages: DataFrame, topic: str) -> DataFrame:
+    """As ``classify``, row by row, for a stream: without state, so copies of a message stay.
+
+    Exploding an array of one element takes the aggregate's place in keeping the
+    parsed value from being parsed again by each later filter.
+    """
+    parsed = _with_value(messages, topic).select(
+        "topic", "partition", "offset", "value", F.explode(F.array(J.parse_payload(F.col("value")))).alias("v"))
+    return _typed_fields(parsed, topic)
+
+
 def decode_events(messages: DataFrame, topic: str, on_error: str = "quarantine") -> DataFrame:
     """Typed events of one topic, with partition and offset.
 

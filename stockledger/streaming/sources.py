@@ -41,3 +41,8 @@ def stream_deliveries(spark: SparkSession, path: str, max_files: int | None = No
 
 def stream_changelog(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     return stream_files(spark, path, schemas.CHANGELOG, max_files)
+
+
+def stream_messages(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Messages of any topics, landed in the broker's columns."""
+    return stream_files(spark, path, schemas.MESSAGES, max_files)
