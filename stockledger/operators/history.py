@@ -112,7 +112,9 @@ def end_of_day_stock(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
     daily = (events.groupBy("prod_id", "day")
              .agg(F.sum(F.when(F.col("side") == "sale", -F.col("delta")).otherwise(0)).alias("sold"),
                   F.sum(F.when(F.col("side") == "delivery", F.col("delta")).otherwise(0)).alias("received")))
-    last_day = daily.agg(F.max("day")).first()[0]
+    # Landing copies change no maximum, so the last day comes from the raw rows.
+    last_days = [df.where(F.col("prod_id").isNotNull()).agg(utc_day(F.max("dt"))).first()[0] for df in (sales, deliveries)]
+    last_day = max(filter(None, last_days), default=None)
     if last_day is None:
         return daily.select("prod_id", "day", "sold", "received",
                             (F.col("received") - F.col("sold")).alias("on_hand"))

@@ -95,7 +95,7 @@ def _slice_bounds(checks: DataFrame) -> DataFrame:
                    F.coalesce(F.max("max_closed").over(before), F.lit(0))).cast("long").alias("x_hi"))
 
 
-def _replay(need: np.ndarray, start: int) -> np.ndarray:
+def replay(need: np.ndarray, start: int) -> np.ndarray:
     """Lots ordered after each check, starting from ``start`` lots.
 
     Between returns ``need`` never decreases, and there the recurrence has a
@@ -129,8 +129,8 @@ def _summarise(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["kind", "dt", "ingest_offset"])
     need = pdf["need"].to_numpy()
     lo, hi = int(pdf["x_lo"].iloc[0]), int(pdf["x_hi"].iloc[0])
-    out_lo = _replay(need, lo)[-1]
-    out_hi = out_lo if hi == lo else _replay(need, hi)[-1]
+    out_lo = replay(need, lo)[-1]
+    out_hi = out_lo if hi == lo else replay(need, hi)[-1]
     return pd.DataFrame({"prod_id": [pdf["prod_id"].iloc[0]], "_slice": [pdf[SLICE].iloc[0]],
                          "x_lo": [lo], "x_hi": [hi], "out_lo": [out_lo], "out_hi": [out_hi]})
 
@@ -141,7 +141,7 @@ _ORDER_SCHEMA = "prod_id long, lot_no long, dt timestamp"
 def _orders(batches):
     """Replay the policy over one partition sorted by product, slice and check order.
 
-    Each (product, slice) run is replayed with ``_replay``. A run may continue
+    Each (product, slice) run is replayed with ``replay``. A run may continue
     from one Arrow batch into the next, so the current run and its lot count
     carry over between batches.
     """
@@ -162,7 +162,7 @@ def _orders(batches):
         lot_no = np.zeros(n, dtype=np.int64)
         for a, b in zip(bounds[:-1], bounds[1:]):
             before = int(start[a]) if new_run[a] else lots
-            after = _replay(need[a:b], before)
+            after = replay(need[a:b], before)
             lot_no[a:b] = after
             ordered[a:b] = after > np.concatenate([[before], after[:-1]])
             lots = int(after[-1])

@@ -32,9 +32,10 @@ def derby_url(name: str) -> str:
     return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true"
 
 
-def _streams(spark: SparkSession, data_dir: str):
-    return (stream_sales(spark, table_path(data_dir, "receipt_lines")),
-            stream_deliveries(spark, table_path(data_dir, "deliveries")))
+def _streams(spark: SparkSession, data_dir: str, max_files: int | None = None):
+    """Both landed streams; ``max_files`` bounds a micro-batch."""
+    return (stream_sales(spark, table_path(data_dir, "receipt_lines"), max_files),
+            stream_deliveries(spark, table_path(data_dir, "deliveries"), max_files))
 
 
 def run_inventory(spark: SparkSession, sales: DataFrame, deliveries: DataFrame, name: str,
@@ -68,9 +69,9 @@ def topic_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv_stream.compacted_changelog(spark, f"{root}/changelog")
 
 
-def inventory_delta_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_delta_batches(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Every upsert the inventory job sent, per micro-batch."""
-    path = run_inventory(spark, *_streams(spark, data_dir), "inventory_delta_batches")
+    path = run_inventory(spark, *_streams(spark, data_dir, max_files), "inventory_delta_batches")
     return inv_stream.changelog_batches(spark, path)
 
 
@@ -96,17 +97,17 @@ def hourly_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(spark, f"{root}/log", ["window_start", "prod_id"], ["window_start", "prod_id", "lines", "units"])
 
 
-def dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_within_watermark(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     root = new_checkpoint(spark, "dedupe_within_watermark")
-    sales, _ = _streams(spark, data_dir)
+    sales, _ = _streams(spark, data_dir, max_files)
     q = start_update_log(jobs.dedupe_within_watermark(sales), f"{root}/log", f"{root}/checkpoint", mode="append")
     await_all([q])
     return read_log(spark, f"{root}/log").drop("batch_id")
 
 
-def watermark_bounded_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_bounded_inventory(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     root = new_checkpoint(spark, "watermark_bounded_inventory")
-    q = start_update_log(jobs.watermark_bounded_inventory(*_streams(spark, data_dir)),
+    q = start_update_log(jobs.watermark_bounded_inventory(*_streams(spark, data_dir, max_files)),
                          f"{root}/log", f"{root}/checkpoint")
     await_all([q])
     return compact(spark, f"{root}/log", ["prod_id"], list(INVENTORY_COLUMNS))
@@ -134,46 +135,52 @@ def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_snapshot(spark, data_dir, "dashboard_snapshot", dashboard=True)
 
 
-def _archive(spark, data_dir, name, table, stream, writer_factory):
+def _archive(spark, name, table, stream, writer_factory, url, properties):
     root = new_checkpoint(spark, name)
-    url = derby_url(name)
-    jdbc.create_archive(spark, url, table, DERBY)
-    q = jobs.start_archive(stream, writer_factory(url, f"{root}/quarantine", DERBY), f"{root}/checkpoint",
-                           AVAILABLE_NOW)
+    url, properties = (url, properties) if url else (derby_url(name), DERBY)
+    jdbc.create_archive(spark, url, table, properties)
+    q = jobs.start_archive(stream, writer_factory(url, f"{root}/quarantine", properties), f"{root}/checkpoint", AVAILABLE_NOW)
     await_all([q])
-    return jdbc.read_archive(spark, url, table, DERBY)
+    return jdbc.read_archive(spark, url, table, properties)
+
 
+def archive_sales_job(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Every accepted sale line in the database at ``url``.
 
-def archive_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    Without one, an embedded database in this driver process takes its place,
+    which suits a local session only.
+    """
     sales, _ = _streams(spark, data_dir)
-    return _archive(spark, data_dir, "archive_sales", jdbc.SALES_ARCHIVE, sales, jobs.sales_archive_writer)
+    return _archive(spark, "archive_sales", jdbc.SALES_ARCHIVE, sales, jobs.sales_archive_writer, url, properties)
 
 
-def archive_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_shipments_job(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Every delivery id once in the database at ``url`` (default: as in ``archive_sales_job``)."""
     _, deliveries = _streams(spark, data_dir)
-    return _archive(spark, data_dir, "archive_shipments", jdbc.SHIPMENTS_ARCHIVE, deliveries,
-                    jobs.shipments_archive_writer)
+    return _archive(spark, "archive_shipments", jdbc.SHIPMENTS_ARCHIVE, deliveries, jobs.shipments_archive_writer, url, properties)
 
 
-def all_sinks_job(spark: SparkSession, data_dir: str, job_name: str = "stock_pipeline") -> DataFrame:
+def all_sinks_job(spark: SparkSession, data_dir: str, job_name: str = "stock_pipeline", url: str | None = None,
+                  properties: dict | None = None) -> DataFrame:
     """The inventory changelog and both archives as one named job, each sink with its own checkpoint.
 
     Waits until all sinks have caught up, and stops the others as soon as one
-    fails. Returns the final inventory.
+    fails. Returns the final inventory. ``url``: as in ``archive_sales_job``.
     """
     root = new_checkpoint(spark, job_name)
-    url = derby_url(job_name)
+    url, properties = (url, properties) if url else (derby_url(job_name), DERBY)
     for table in (jdbc.SALES_ARCHIVE, jdbc.SHIPMENTS_ARCHIVE):
-        jdbc.create_archive(spark, url, table, DERBY)
+        jdbc.create_archive(spark, url, table, properties)
     spark.sparkContext.setJobGroup(job_name, "inventory changelog and archives")
     sales, deliveries = _streams(spark, data_dir)
+    run = uuid.uuid4().hex[:6]
     queries = [
         inv_stream.start_inventory_job(sales, deliveries, f"{root}/changelog", f"{root}/inventory_ckpt",
-                                       trigger=AVAILABLE_NOW, query_name=f"{job_name}_inventory_{uuid.uuid4().hex[:6]}"),
-        jobs.start_archive(sales, jobs.sales_archive_writer(url, f"{root}/sales_quarantine", DERBY),
-                           f"{root}/sales_ckpt", AVAILABLE_NOW, f"{job_name}_sales_{uuid.uuid4().hex[:6]}"),
-        jobs.start_archive(deliveries, jobs.shipments_archive_writer(url, f"{root}/shipments_quarantine", DERBY),
-                           f"{root}/shipments_ckpt", AVAILABLE_NOW, f"{job_name}_shipments_{uuid.uuid4().hex[:6]}"),
+                                       trigger=AVAILABLE_NOW, query_name=f"{job_name}_inventory_{run}"),
+        jobs.start_archive(sales, jobs.sales_archive_writer(url, f"{root}/sales_quarantine", properties),
+                           f"{root}/sales_ckpt", AVAILABLE_NOW, f"{job_name}_sales_{run}"),
+        jobs.start_archive(deliveries, jobs.shipments_archive_writer(url, f"{root}/shipments_quarantine", properties),
+                           f"{root}/shipments_ckpt", AVAILABLE_NOW, f"{job_name}_shipments_{run}"),
     ]
     try:
         await_all(queries)
@@ -184,12 +191,10 @@ def all_sinks_job(spark: SparkSession, data_dir: str, job_name: str = "stock_pip
 
 
 def replenishment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders placed on the sale stream by the stateful policy, read back from its append log."""
+    """Opening lots of the whole catalog and the orders placed on the sale stream, read back from their log."""
     root = new_checkpoint(spark, "replenishment_stream")
     sales, _ = _streams(spark, data_dir)
-    orders = jobs.replenishment_stream(sales, read_table(spark, data_dir, "products"))
-    q = start_update_log(orders, f"{root}/log", f"{root}/checkpoint", mode="append")
-    await_all([q])
+    await_all([jobs.start_replenishment(sales, read_table(spark, data_dir, "products"), f"{root}/log", f"{root}/checkpoint", AVAILABLE_NOW)])
     return read_log(spark, f"{root}/log").drop("batch_id")
 
 

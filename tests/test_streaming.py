@@ -132,16 +132,50 @@ def test_snapshot_jobs_match_batch_reads(spark, medium_dir, name):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
-def test_replenishment_stream_matches_batch_policy(spark, medium_dir):
-    from stockledger.operators import replenishment
+def test_live_replenishment_equals_the_batch_policy(spark, medium_dir, scratch):
+    """Sales in event order over several batches and a restart; products without sales have their opening lot."""
     from stockledger.sources.tables import read_table
-    batch = replenishment.replenishment_orders(read_table(spark, medium_dir, "products"),
-                                               read_table(spark, medium_dir, "receipt_lines"))
-    stream = plan_jobs.replenishment_stream(spark, medium_dir)
-    sold = read_table(spark, medium_dir, "receipt_lines").where(F.col("dt").isNotNull()).select("prod_id").distinct()
-    # The stream sees only products with sales; in one micro-batch it equals the batch policy for them.
-    expected = {(r.prod_id, r.lot_no, r.dt) for r in batch.join(sold, "prod_id", "left_semi").collect()}
-    assert {(r.prod_id, r.lot_no, r.dt) for r in stream.collect()} == expected
+    from tests.test_replenishment import sequential_orders
+    products, lines = (read_table(spark, medium_dir, t) for t in ("products", "receipt_lines"))
+    lines = lines.where("dt IS NOT NULL")
+    for part, (low, high) in enumerate([("2025", "2026-01-20"), ("2026-01-20", "2026-03-01"), ("2026-03-01", "2027")]):
+        lines.where((F.col("dt") >= low) & (F.col("dt") < high)).coalesce(1).write.parquet(f"{scratch}/in/part-{part}")
+        if part:
+            await_all([jobs.start_replenishment(stream_sales(spark, f"{scratch}/in", max_files=1), products, f"{scratch}/log",
+                                                f"{scratch}/checkpoint", AVAILABLE_NOW)])
+    got = [(r.prod_id, r.lot_no, r.dt) for r in spark.read.parquet(*plan_jobs.read_log(spark, f"{scratch}/log").inputFiles()).collect()]
+    assert len(got) == len(set(got)) and set(got) == sequential_orders(medium_dir)
+
+
+def test_bounded_state_drops_known_late_rows(spark, scratch):
+    """Made-up sales: the watermark passes an hour before a late line and a late copy arrive."""
+    for batch, rows in enumerate([[("a", 1, 3, T(2024, 1, 1, 10), 1)], [("b", 1, 5, T(2024, 1, 1, 12), 2)], [("c", 1, 1, T(2024, 1, 1, 12, 1), 3)],
+                                  [("d", 1, 7, T(2024, 1, 1, 9), 4), ("c", 1, 1, T(2024, 1, 1, 12, 1), 5), ("e", 1, 2, T(2024, 1, 1, 12, 2), 6)]]):
+        _land(spark, f"{scratch}/receipt_lines.parquet", batch, rows, True)
+        _land(spark, f"{scratch}/deliveries.parquet", batch, [("s", 1, 100, rows[-1][3], batch)], False)
+    bounded = {r.prod_id: (r.total_sold, r.unit_left) for r in plan_jobs.watermark_bounded_inventory(spark, scratch, max_files=1).collect()}
+    assert bounded == {1: (3 + 5 + 1 + 1 + 2, 400 - 12)}
+    assert {r.id for r in plan_jobs.dedupe_within_watermark(spark, scratch, max_files=1).collect()} == {"a", "b", "c", "e"}
+    changes = plan_jobs.inventory_delta_batches(spark, scratch, max_files=1).orderBy("batch_id").collect()
+    assert [r.total_sold for r in changes] == [3, 8, 9, 19]
+
+
+def test_no_sink_goes_on_after_one_fails(spark, medium_dir):
+    url = plan_jobs.derby_url("broken_archive")
+    connection = jdbc.connect(spark, url, plan_jobs.DERBY)
+    connection.prepareStatement("CREATE TABLE sale_transaction (something_else INT)").executeUpdate()
+    connection.close()
+    with pytest.raises(Exception, match="sale_transaction|Column|column"):
+        plan_jobs.all_sinks_job(spark, medium_dir, url=url, properties=plan_jobs.DERBY)
+    assert not spark.streams.active
+
+
+def test_runs_of_seen_offsets():
+    import numpy as np
+    from stockledger.streaming.offsets import merge_runs
+    runs = merge_runs(np.zeros((0, 2), np.int64), np.array([5, 3, 4, 9]))
+    assert runs.tolist() == [[3, 5], [9, 9]]
+    assert merge_runs(runs, np.array([8, 6, 7, 1])).tolist() == [[1, 1], [3, 9]]
 
 
 def test_crash_between_write_and_commit_leaves_no_duplicates(spark, scratch):
