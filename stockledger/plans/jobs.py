@@ -32,7 +32,7 @@ def derby_url(name: str) -> str:
     return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true"
 
 
-def _streams(spark: SparkSession, data_dir: str, max_files: int | None = None):
+def landed_streams(spark: SparkSession, data_dir: str, max_files: int | None = None):
     """Both landed streams; ``max_files`` bounds a micro-batch."""
     return (stream_sales(spark, table_path(data_dir, "receipt_lines"), max_files),
             stream_deliveries(spark, table_path(data_dir, "deliveries"), max_files))
@@ -54,7 +54,7 @@ def inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each batch of changes is also printed to the console as it is published.
     """
-    path = run_inventory(spark, *_streams(spark, data_dir), "inventory_job", print_changes=True)
+    path = run_inventory(spark, *landed_streams(spark, data_dir), "inventory_job", print_changes=True)
     return inv_stream.compacted_changelog(spark, path)
 
 
@@ -71,19 +71,19 @@ def topic_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_delta_batches(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Every upsert the inventory job sent, per micro-batch."""
-    path = run_inventory(spark, *_streams(spark, data_dir, max_files), "inventory_delta_batches")
+    path = run_inventory(spark, *landed_streams(spark, data_dir, max_files), "inventory_delta_batches")
     return inv_stream.changelog_batches(spark, path)
 
 
 def print_inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the inventory job printing each micro-batch of changes; returns the printed rows."""
-    path = run_inventory(spark, *_streams(spark, data_dir), "print_inventory_changes", print_changes=True)
+    path = run_inventory(spark, *landed_streams(spark, data_dir), "print_inventory_changes", print_changes=True)
     return inv_stream.changelog_batches(spark, path)
 
 
 def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_checkpoint(spark, "running_totals")
-    q = start_update_log(jobs.running_totals(*_streams(spark, data_dir)), f"{root}/log", f"{root}/checkpoint")
+    q = start_update_log(jobs.running_totals(*landed_streams(spark, data_dir)), f"{root}/log", f"{root}/checkpoint")
     await_all([q])
     return compact(spark, f"{root}/log", ["prod_id"],
                    ["prod_id", "total_sold", "total_received", "sale_records", "delivery_records"])
@@ -91,7 +91,7 @@ def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_checkpoint(spark, "hourly_sales")
-    sales, _ = _streams(spark, data_dir)
+    sales, _ = landed_streams(spark, data_dir)
     q = start_update_log(jobs.hourly_sales(sales), f"{root}/log", f"{root}/checkpoint")
     await_all([q])
     return compact(spark, f"{root}/log", ["window_start", "prod_id"], ["window_start", "prod_id", "lines", "units"])
@@ -99,7 +99,7 @@ def hourly_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_within_watermark(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     root = new_checkpoint(spark, "dedupe_within_watermark")
-    sales, _ = _streams(spark, data_dir, max_files)
+    sales, _ = landed_streams(spark, data_dir, max_files)
     q = start_update_log(jobs.dedupe_within_watermark(sales), f"{root}/log", f"{root}/checkpoint", mode="append")
     await_all([q])
     return read_log(spark, f"{root}/log").drop("batch_id")
@@ -107,7 +107,7 @@ def dedupe_within_watermark(spark: SparkSession, data_dir: str, max_files: int |
 
 def watermark_bounded_inventory(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     root = new_checkpoint(spark, "watermark_bounded_inventory")
-    q = start_update_log(jobs.watermark_bounded_inventory(*_streams(spark, data_dir, max_files)),
+    q = start_update_log(jobs.watermark_bounded_inventory(*landed_streams(spark, data_dir, max_files)),
                          f"{root}/log", f"{root}/checkpoint")
     await_all([q])
     return compact(spark, f"{root}/log", ["prod_id"], list(INVENTORY_COLUMNS))
@@ -150,13 +150,13 @@ def archive_sales_job(spark: SparkSession, data_dir: str, url: str | None = None
     Without one, an embedded database in this driver process takes its place,
     which suits a local session only.
     """
-    sales, _ = _streams(spark, data_dir)
+    sales, _ = landed_streams(spark, data_dir)
     return _archive(spark, "archive_sales", jdbc.SALES_ARCHIVE, sales, jobs.sales_archive_writer, url, properties)
 
 
 def archive_shipments_job(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
     """Every delivery id once in the database at ``url`` (default: as in ``archive_sales_job``)."""
-    _, deliveries = _streams(spark, data_dir)
+    _, deliveries = landed_streams(spark, data_dir)
     return _archive(spark, "archive_shipments", jdbc.SHIPMENTS_ARCHIVE, deliveries, jobs.shipments_archive_writer, url, properties)
 
 
@@ -172,7 +172,7 @@ def all_sinks_job(spark: SparkSession, data_dir: str, job_name: str = "stock_pip
     for table in (jdbc.SALES_ARCHIVE, jdbc.SHIPMENTS_ARCHIVE):
         jdbc.create_archive(spark, url, table, properties)
     spark.sparkContext.setJobGroup(job_name, "inventory changelog and archives")
-    sales, deliveries = _streams(spark, data_dir)
+    sales, deliveries = landed_streams(spark, data_dir)
     run = uuid.uuid4().hex[:6]
     queries = [
         inv_stream.start_inventory_job(sales, deliveries, f"{root}/changelog", f"{root}/inventory_ckpt",
@@ -193,7 +193,7 @@ def all_sinks_job(spark: SparkSession, data_dir: str, job_name: str = "stock_pip
 def replenishment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening lots of the whole catalog and the orders placed on the sale stream, read back from their log."""
     root = new_checkpoint(spark, "replenishment_stream")
-    sales, _ = _streams(spark, data_dir)
+    sales, _ = landed_streams(spark, data_dir)
     await_all([jobs.start_replenishment(sales, read_table(spark, data_dir, "products"), f"{root}/log", f"{root}/checkpoint", AVAILABLE_NOW)])
     return read_log(spark, f"{root}/log").drop("batch_id")
 
