@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from stockledger.llm.textarrays import LOWER, NOT_ALPHANUMERIC, hashes, prefixes, slices, utf8, words
 
@@ -33,6 +33,10 @@ NEAREST, BLOCK = 15, 64
 _FIRST = 4  # blocks that a search reads before it knows how near the others must come
 #: The share of all their distinct words that copies and near copies have in common, at least.
 COPY = 0.6
+#: Words of more than one in so many examples are compared last; so many texts are compared together.
+FREQUENT, TOGETHER = 64, 32
+#: Pairs of texts and examples whose frequent words are compared in one go.
+PAIRS = 1 << 14
 #: Bytes of a word's beginnings that are terms too, so that inflected forms match.
 _STEMS = (4, 5, 6)
 
@@ -117,41 +121,64 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class Copies:
-    """An index of sets of words that finds all whose Jaccard similarity with another set is at least COPY.
+    """An index of sets of words that finds all whose Jaccard similarity with other sets is at least COPY.
 
-    Words are numbered from rare to frequent ones. Similar sets share one of the first words of each.
+    It takes a few texts of similar size together and first counts the words that they share with every set
+    of fitting size, without the words of very many sets. Only where enough of those could make up for
+    the rest are they compared too.
     """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.size = np.array([len(s) for s in sets], np.int64)
-        self.first = np.cumsum(self.size) - self.size
-        self.words, at, count = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_inverse=True, return_counts=True)
-        self.number = np.argsort(np.argsort(count, kind="stable")).astype(np.int32)
-        self.sets = self.number[at]
-        order = np.argsort(self.sets, kind="stable")
-        self.owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.size)[order]
-        self.starts = np.searchsorted(self.sets[order], np.arange(len(self.words) + 1))
-
-    def near(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The similar sets and their similarity."""
-        none = np.zeros(0, np.int64), np.zeros(0)
-        if not len(own) or not len(self.words):
-            return none
-        at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
-        known = np.sort(self.number[at[self.words[at] == own]])
-        rare = known[: max(0, len(known) - int(np.ceil(COPY * len(own) - 1e-9)) + 1)]  # unknown words count as rarer still
-        size = self.starts[rare + 1] - self.starts[rare]
-        shared = np.bincount(self.owner[_ranges(self.starts[rare], size)], minlength=len(self.size))
-        most = shared + len(known) - len(rare)
-        some = np.flatnonzero((shared > 0) & (most * (1 + COPY) >= COPY * (len(own) + self.size) - 1e-9))
-        if not len(some):
-            return none
-        mine = np.zeros(len(self.words), bool)
-        mine[known] = True
-        size = self.size[some]
-        both = np.add.reduceat(mine[self.sets[_ranges(self.first[some], size)]], np.cumsum(size) - size, dtype=np.int64)
-        alike = both / (len(own) + size - both)
-        return some[alike >= COPY], alike[alike >= COPY]
+        self.order = np.argsort([len(s) for s in sets], kind="stable")
+        sets = [sets[k] for k in self.order]
+        self.size = np.array([len(s) for s in sets], np.float32)
+        self.words, word, count = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.size.astype(np.int64))
+        frequent = count * FREQUENT > len(sets)
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        often = frequent[word]
+        self.among = np.zeros((len(sets), frequent.sum()), bool)  # which sets have which frequent words
+        self.among[owner[often], self.column[word[often]]] = True
+        self.frequent = self.among.sum(axis=1, dtype=np.float32)
+        order = np.argsort(word[~often], kind="stable")
+        self.owner = owner[~often][order]
+        self.starts = np.searchsorted(word[~often][order], np.arange(len(self.words) + 1))
+
+    def near(self, texts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text's words, the similar sets and their similarity."""
+        out = [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+        size = np.array([len(own) for own in texts], np.float32)
+        order = np.argsort(size, kind="stable")
+        order = order[size[order] > 0]
+        for group in np.split(order, range(TOGETHER, len(order), TOGETHER)) if len(order) else ():
+            low, high = np.searchsorted(self.size, [COPY * size[group[0]] - 0.01, size[group[-1]] / COPY + 0.01])
+            listed, mine = self._listed([texts[k] for k in group], low, high)
+            both = size[group][:, None] + self.size[low:high]
+            most = listed + np.minimum(mine.sum(axis=1, dtype=np.float32)[:, None], self.frequent[low:high])
+            text, found = np.nonzero(most >= COPY / (1 + COPY) * both - 1e-3)
+            rest = [(mine[text[i : i + PAIRS]] & self.among[found[i : i + PAIRS] + low]).sum(axis=1) for i in range(0, len(text) + 1, PAIRS)]
+            shared = listed[text, found].astype(float) + np.concatenate(rest)
+            alike = shared / (both[text, found] - shared)
+            text, found, alike = (x[alike >= COPY - 1e-9] for x in (text, self.order[found + low], alike))
+            cuts = np.searchsorted(text, np.arange(1, len(group)))
+            for k, *similar in zip(group, np.split(found, cuts), np.split(alike, cuts), strict=True):
+                out[k] = tuple(similar)
+        return out
+
+    def _listed(self, texts: list[np.ndarray], low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many of the other words each text shares with the sets from `low` to `high`, and its frequent words."""
+        own, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(own) for own in texts])
+        at = np.minimum(np.searchsorted(self.words, own), max(len(self.words) - 1, 0))
+        known = self.words[at] == own if len(self.words) else np.zeros(len(own), bool)
+        word, text = at[known], text[known]
+        column = self.column[word]
+        mine = np.zeros((len(texts), self.among.shape[1]), bool)
+        mine[text[column >= 0], column[column >= 0]] = True
+        many = self.starts[word + 1] - self.starts[word]
+        owner, text = self.owner[_ranges(self.starts[word], many)], np.repeat(text, many)
+        inside = (owner >= low) & (owner < high)
+        cells = np.bincount(text[inside] * (high - low) + owner[inside] - low, minlength=len(texts) * (high - low))
+        return cells.reshape(len(texts), high - low).astype(np.float32), mine
 
 
 class Examples:
@@ -180,7 +207,8 @@ class Examples:
         np.maximum.at(largest, cell, self.weight)
         self.blocks, self.largest = blocks, largest.reshape(len(terms), blocks)
         self.curve = None
-        votes = [(*self.vote(v[2], v[3], v[4], k), v[1]) for k, v in enumerate(vectors)]
+        near = self.copies.near([v[4] for v in vectors])
+        votes = [(*self.vote(v[2], v[3], alike, k), v[1]) for k, (v, alike) in enumerate(zip(vectors, near, strict=True))]
         self.curve = _rising(sorted((share, toxic) for share, voters, toxic in votes if len(voters)))
 
     def weights(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -215,12 +243,12 @@ class Examples:
         order = np.lexsort((best, -cosines))[:NEAREST]
         return best[order], cosines[order]
 
-    def copied(self, term: np.ndarray, weight: np.ndarray, own: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def copied(self, term: np.ndarray, weight: np.ndarray, near: tuple, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The NEAREST examples that the text is a copy or near copy of, and their cosines.
 
         Examples that differ in the telling terms are none: what was added to a text may be what makes it toxic.
         """
-        found, alike = self.copies.near(own)
+        found, alike = near
         found = found[np.lexsort((found, -alike))]
         found = found[found != but][:NEAREST]
         if not len(found):
@@ -230,22 +258,22 @@ class Examples:
         cosines = np.array([mine[t] @ w if len(t) else float(not len(term)) for t, w in (self.vectors[k] for k in found)])
         return found[cosines >= COPY], cosines[cosines >= COPY]
 
-    def vote(self, term: np.ndarray, weight: np.ndarray, own: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
+    def vote(self, term: np.ndarray, weight: np.ndarray, near: tuple, but: int = -1) -> tuple[float, np.ndarray]:
         """The toxic examples' share of the distance-weighted votes, and who voted.
 
-        `own` holds the text's distinct words. A copy's vote counts as much as NEAREST others.
+        `near` holds the examples with similar words and their similarity. A copy's vote counts as much as NEAREST others.
         """
         best, cosines = self.nearest(term, weight, but) if len(term) else (np.zeros(0, np.int64), np.zeros(0))
-        copies, near = self.copied(term, weight, own, but)
+        copies, near = self.copied(term, weight, near, but)
         other = ~np.isin(best, copies)
         best, cosines = np.append(copies, best[other]), np.append(near, cosines[other])
         force = np.where(np.arange(len(best)) < len(copies), NEAREST, 1) / (1.05 - np.minimum(cosines, 1))
         share = (force @ self.toxic[best] + self.without) / (force.sum() + 1)
         return float(share), self.ids[best]
 
-    def score(self, term: np.ndarray, count: np.ndarray, own: np.ndarray) -> tuple[float, np.ndarray]:
-        """Probability that a text with these terms and words is toxic, and the examples that say so."""
-        share, voters = self.vote(term, self.weights(term, count), own)
+    def score(self, term: np.ndarray, count: np.ndarray, near: tuple) -> tuple[float, np.ndarray]:
+        """Probability that a text with these terms and similar examples is toxic, and the examples that say so."""
+        share, voters = self.vote(term, self.weights(term, count), near)
         if not len(voters):
             return float(self.without), voters
         return float(0.98 * np.interp(share, *self.curve) + 0.02 * share), voters
@@ -296,10 +324,11 @@ def _scores(batches: Iterator[pa.RecordBatch], examples, threshold: float) -> It
         for part in slices(batch, "text"):
             text, term, count = _counted(part.column("text"), known.terms, maybe)
             ends = np.searchsorted(text, np.arange(part.num_rows + 1))
-            found = [known.score(term[a:b], count[a:b], own)
-                     for a, b, own in zip(ends[:-1], ends[1:], _word_sets(part.column("text")), strict=True)]
+            near = known.copies.near(_word_sets(part.column("text")))
+            found = [known.score(term[a:b], count[a:b], alike) for a, b, alike in zip(ends[:-1], ends[1:], near, strict=True)]
             score = np.array([f[0] for f in found])
-            yield pa.record_batch({"row": part.column("row"), "score": score, "predicted": (score >= threshold).astype(np.int32),
+            yield pa.record_batch({"row": part.column("row"), "text": part.column("text"), "score": score,
+                                   "predicted": (score >= threshold).astype(np.int32),
                                    "evidence": pa.array([f[1] for f in found], pa.list_(pa.int64()))})
 
 
@@ -313,8 +342,11 @@ def toxicity(docs: DataFrame, examples: Examples, threshold: float = 0.3, text_c
     """
     columns = [c for c in docs.columns if c.lower() not in ("score", "predicted", "evidence")]
     shared = docs.sparkSession.sparkContext.broadcast(examples)
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text_column}`").alias("text"))
-    schema = packed.select("row").schema.add("score", DoubleType()).add(
-        "predicted", IntegerType()).add("evidence", ArrayType(LongType()))
+    # The text travels once, beside the other columns.
+    others = [F.col(f"`{c}`") for c in columns if c != text_column]
+    packed = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(f"`{text_column}`").alias("text"))
+    schema = StructType([*packed.schema, StructField("score", DoubleType()), StructField("predicted", IntegerType()),
+                         StructField("evidence", ArrayType(LongType()))])
     scored = packed.mapInArrow(partial(_scores, examples=shared, threshold=threshold), schema)
-    return scored.select("row.*", "score", "predicted", "evidence")
+    return scored.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in columns],
+                         "score", "predicted", "evidence")
