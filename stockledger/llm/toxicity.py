@@ -133,16 +133,24 @@ class Copies:
         sets = [sets[k] for k in self.order]
         self.size = np.array([len(s) for s in sets], np.float32)
         self.words, word, count = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.size.astype(np.int64))
+        owner = np.repeat(np.arange(len(sets), dtype=np.min_scalar_type(len(sets))), self.size.astype(np.int64))
         frequent = count * FREQUENT > len(sets)
-        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
         often = frequent[word]
         self.among = np.zeros((len(sets), frequent.sum()), bool)  # which sets have which frequent words
         self.among[owner[often], self.column[word[often]]] = True
         self.frequent = self.among.sum(axis=1, dtype=np.float32)
         order = np.argsort(word[~often], kind="stable")
         self.owner = owner[~often][order]
-        self.starts = np.searchsorted(word[~often][order], np.arange(len(self.words) + 1))
+        self.starts = np.searchsorted(word[~often][order], np.arange(len(self.words) + 1)).astype(np.int32)
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "among": (np.packbits(self.among), self.among.shape)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        bits, shape = state["among"]
+        self.among = np.unpackbits(bits, count=shape[0] * shape[1]).reshape(shape).view(bool)
 
     def near(self, texts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text's words, the similar sets and their similarity."""
@@ -200,17 +208,31 @@ class Examples:
         example = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
         term, weight = (np.concatenate([v[k] for v in vectors]) if vectors else np.zeros(0, int) for k in (2, 3))
         order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        cell = term[order] * blocks + self.example // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))
-        largest = np.zeros(len(terms) * blocks)
-        np.maximum.at(largest, cell, self.weight)
-        self.blocks, self.largest = blocks, largest.reshape(len(terms), blocks)
+        self.term, self.example, self.weight = term[order].astype(np.int32), example[order].astype(np.int32), weight[order]
+        self.blocks = blocks
+        self._place()
         self.curve = None
         near = self.copies.near([v[4] for v in vectors])
         votes = [(*self.vote(v[2], v[3], alike, k), v[1]) for k, (v, alike) in enumerate(zip(vectors, near, strict=True))]
         self.curve = _rising(sorted((share, toxic) for share, voters, toxic in votes if len(voters)))
 
+    def _place(self) -> None:
+        """Where the entries of each term and block start, and their largest weight."""
+        cells = len(self.terms) * self.blocks
+        cell = self.term.astype(np.int64) * self.blocks + self.example // BLOCK
+        self.starts = np.searchsorted(cell, np.arange(cells + 1)).astype(np.int32)
+        self.largest = np.zeros(cells)
+        np.maximum.at(self.largest, cell, self.weight)
+        self.largest = self.largest.reshape(len(self.terms), self.blocks)
+
+    def __getstate__(self) -> dict:
+        """Only filled cells of the index are sent to tasks, which place them again."""
+        return {k: v for k, v in vars(self).items() if k not in ("starts", "largest")}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self._place()
+
     def weights(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
         """The TF-IDF vector's weights, with length 1."""
         weight = (1 + np.log(count)) * self.idf[term]
