@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -189,16 +190,25 @@ class Copies:
         return cells.reshape(len(texts), high - low).astype(np.float32), mine
 
 
+class Example(NamedTuple):
+    """A labelled text: positions and counts of its terms, and hashes of its words."""
+
+    doc_id: int
+    toxic: int
+    terms: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+
+
 class Examples:
     """Labelled vectors in a block-max inverted index, with the curve that calibrates their votes."""
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, rows: list):
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, rows: list[Example]):
         self.terms, self.idf = terms, idf
-        bare = [r.toxic for r in rows if not r.terms]
+        bare = [r.toxic for r in rows if not len(r.terms)]
         every = [r.toxic for r in rows]
         self.without = (sum(bare) + 0.5 * np.mean(every or [0])) / (len(bare) + 0.5)  # of texts without any term
-        vectors = [(r.doc_id, r.toxic, np.array(r.terms, int), self.weights(np.array(r.terms, int), np.array(r.counts, int)),
-                    np.frombuffer(r.words, np.uint32)) for r in rows]
+        vectors = [(r.doc_id, r.toxic, r.terms, self.weights(r.terms, r.counts), r.words) for r in rows]
         vectors.sort(key=lambda v: (v[2][np.argmax(v[3])] if len(v[2]) else len(terms), v[0]))  # alike examples share blocks
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.toxic = np.array([v[1] for v in vectors], float)
@@ -335,8 +345,11 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> Examples:
                 .groupBy("term").agg(F.sum("n")).collect())
     idf = 1 + np.log((seen.get(-1, 0) + 1) / (np.array([seen.get(k, 0) for k in range(len(terms))]) + 1))
     rows = chosen.mapInArrow(partial(_vectors, terms=terms),
-                             "doc_id long, toxic int, terms array<int>, counts array<int>, words binary").collect()
-    return Examples(terms, idf, sorted(rows, key=lambda r: (r.doc_id, r.terms)))
+                             "doc_id long, toxic int, terms array<int>, counts array<int>, words binary").toArrow()
+    lists = [[x.values.to_numpy().astype(int) for x in rows.column(name)] for name in ("terms", "counts")]
+    words_of = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("words")]
+    examples = map(Example, rows.column("doc_id").to_pylist(), rows.column("toxic").to_pylist(), *lists, words_of)
+    return Examples(terms, idf, sorted(examples, key=lambda r: (r.doc_id, r.terms.tolist())))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], examples, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -352,6 +365,7 @@ def _scores(batches: Iterator[pa.RecordBatch], examples, threshold: float) -> It
             yield pa.record_batch({"row": part.column("row"), "text": part.column("text"), "score": score,
                                    "predicted": (score >= threshold).astype(np.int32),
                                    "evidence": pa.array([f[1] for f in found], pa.list_(pa.int64()))})
+    pa.default_memory_pool().release_unused()  # the worker lives on for other stages
 
 
 def toxicity(docs: DataFrame, examples: Examples, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
