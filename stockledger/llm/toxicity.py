@@ -154,7 +154,7 @@ class Copies:
         self.among = np.unpackbits(bits, count=shape[0] * shape[1]).reshape(shape).view(bool)
 
     def near(self, texts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text's words, the similar sets and their similarity."""
+        """For each text's words, the most similar sets, one more than vote, and their similarity."""
         out = [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
         size = np.array([len(own) for own in texts], np.float32)
         order = np.argsort(size, kind="stable")
@@ -169,6 +169,9 @@ class Copies:
             shared = listed[text, found].astype(float) + np.concatenate(rest)
             alike = shared / (both[text, found] - shared)
             text, found, alike = (x[alike >= COPY - 1e-9] for x in (text, self.order[found + low], alike))
+            order = np.lexsort((found, -alike, text))  # of many copies only the first are kept
+            order = order[np.arange(len(text)) - np.searchsorted(text, text) <= NEAREST]
+            text, found, alike = text[order], found[order], alike[order]
             cuts = np.searchsorted(text, np.arange(1, len(group)))
             for k, *similar in zip(group, np.split(found, cuts), np.split(alike, cuts), strict=True):
                 out[k] = tuple(similar)
