@@ -3,8 +3,9 @@
 Vectors are dealt into shards of bounded size, and each shard gets a graph of its distinct
 vectors. Points join in growing batches: a greedy search of the graph so far proposes neighbours,
 and pruning keeps the nearest one and drops all that are much nearer to it than to the new
-point, again and again, so that edges stay few and lead in all directions. A query walks every shard's graph
-with a beam of candidates; the shards' nearest are merged.
+point, again and again, so that edges stay few and lead in all directions. Where pruning cuts a group
+of points off, one of them becomes a further entry, so that searches reach every point. A query walks every
+shard's graph with a beam of candidates; the shards' nearest are merged.
 """
 
 from __future__ import annotations
@@ -21,25 +22,27 @@ from stockledger.llm.stored import stored
 from stockledger.llm.vectors import matrix, usable_vectors
 
 #: Vectors in a shard on average, and queries that search one together.
-SHARD, QUERIES = 2048, 1024
+SHARD, QUERIES = 8192, 1024
 #: Edges of a point, candidates in a beam, and how much nearer a dropped neighbour is to a kept one.
 DEGREE, BEAM, RELAXED = 32, 96, 1.2
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray,
+def beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray,
                 beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """The `beam` points nearest to each query that a greedy walk finds, and their squared distances.
 
-    `edges` holds each point's neighbours (-1: none). Places that stay empty are -1 at infinity.
+    The walk starts from the nearest of the `entries`. `edges` holds each point's neighbours (-1: none).
+    Places that stay empty are -1 at infinity.
     """
-    n, row = len(queries), np.arange(len(queries))[:, None]
+    n, norms = len(queries), (points**2).sum(1)
     found, far = np.full((n, beam), -1), np.full((n, beam), np.inf)
-    found[:, 0], far[:, 0] = entry, ((queries - points[entry]) ** 2).sum(1)
+    start = np.maximum(norms[entries] + (queries**2).sum(1)[:, None] - 2 * queries @ points[entries].T, 0)
+    first = np.argsort(start, 1, kind="stable")[:, :beam]
+    found[:, : first.shape[1]], far[:, : first.shape[1]] = entries[first], np.take_along_axis(start, first, 1)
     done = np.zeros((n, beam), bool)
     seen = np.zeros((n, len(points) + 1), bool)  # the last column stands for "none"
-    seen[:, [entry, -1]] = True
+    seen[:, [*entries, -1]] = True
     live = np.arange(n)
-    norms = (points**2).sum(1)
     while len(live):
         open_far = np.where(done[live], np.inf, far[live])
         take = np.argpartition(open_far, 3, 1)[:, :4]
@@ -88,16 +91,36 @@ def prune(points: np.ndarray, own: np.ndarray, near: np.ndarray, far: np.ndarray
     return chosen
 
 
-def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
-    """The neighbours of each of the distinct `points` (-1: none) and the point where searches start."""
+def all_entries(edges: np.ndarray, entries: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """`entries` and as many more points as it takes to reach every one of the `present` points from them."""
+    missed = np.zeros(len(edges) + 1, bool)  # the last place stands for "none"
+    missed[present] = True
+    found, step = [*entries], np.asarray(entries)
+    while True:
+        while len(step):
+            missed[step] = False
+            step = np.unique(edges[step])
+            step = step[missed[step]]
+        rest = np.flatnonzero(missed)
+        if not len(rest):
+            return np.array(found)
+        led_to = np.zeros(len(missed), bool)
+        led_to[edges[rest]] = True
+        heads = rest[~led_to[rest]]  # no other missed point leads to these
+        step = heads if len(heads) else rest[:1]
+        found += step.tolist()
+
+
+def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of each of the distinct `points` (-1: none) and the points where searches start."""
     edges = np.full((len(points), DEGREE), -1)
     entry = int(((points - points.mean(0)) ** 2).sum(1).argmin())
     order = np.random.default_rng(0).permutation(len(points))
     order = np.concatenate([[entry], order[order != entry]])
-    start = 1
+    start, entries = 1, order[:1]
     while start < len(order):
         batch = order[start : start + max(1, min(start, 512))]
-        near, far = beam_search(points, edges, entry, points[batch])
+        near, far = beam_search(points, edges, entries, points[batch])
         edges[batch] = prune(points, batch, near, far)
         start += len(batch)
         a, b = np.repeat(batch, DEGREE), edges[batch].ravel()
@@ -115,20 +138,21 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
         near, far = np.full((len(turned), 2 * DEGREE), -1), np.full((len(turned), 2 * DEGREE), np.inf)
         near[slot, place[few]], far[slot, place[few]] = y[few], distance[few]
         edges[turned] = prune(points, turned, near, far)
-    return edges, entry
+        entries = all_entries(edges, order[:1], order[:start])
+    return edges, entries
 
 
 def _graph(group: pa.Table) -> pa.Table:
-    """A shard's graph as one row: distinct vectors, edges, entry, and the ids in the vectors' order."""
+    """A shard's graph as one row: distinct vectors, edges, entries, and the ids in the vectors' order."""
     group = group.combine_chunks()
     vectors, ids = matrix(group.column("vector").chunk(0)), np.asarray(group.column("id"))
     order = np.lexsort((ids, *vectors.T[::-1]))
     vectors, ids = vectors[order], ids[order]
     new = np.concatenate([[True], (vectors[1:] != vectors[:-1]).any(1)])
-    edges, entry = build_graph(vectors[new])
+    edges, entries = build_graph(vectors[new])
     return pa.table({"shard": group.column("shard")[:1], "size": group.column("size")[:1],
                      "points": pa.array([vectors[new].tobytes()], pa.binary()), "edges": pa.array([edges.astype("<i4").tobytes()], pa.binary()),
-                     "entry": pa.array([entry], pa.int32()), "ids": pa.array([ids.astype("<i8").tobytes()], pa.binary()),
+                     "entries": pa.array([entries.tolist()], pa.list_(pa.int32())), "ids": pa.array([ids.astype("<i8").tobytes()], pa.binary()),
                      "starts": pa.array([np.flatnonzero(new).astype("<i4").tobytes()], pa.binary())})
 
 
@@ -141,7 +165,7 @@ def _search(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.Reco
             ids, starts = np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["starts"], "<i4")
             count = np.minimum(np.diff(np.append(starts, len(ids))), nearest + 1)
             own, queries = np.array(r["query_ids"]), np.frombuffer(b"".join(r["vectors"])).reshape(-1, r["size"])
-            found, _ = beam_search(points, edges, r["entry"], queries)
+            found, _ = beam_search(points, edges, np.array(r["entries"]), queries)
             query, place = np.nonzero(found >= 0)
             point = found[query, place]
             distance = np.sqrt(((points[point] - queries[query]) ** 2).sum(1))
@@ -177,7 +201,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, nearest: int = 10,
         return _graph(group)
 
     graphs = stored(rows.select("id", "vector", "size", shard).groupBy("shard", "size").applyInArrow(
-        graph, "shard int, size int, points binary, edges binary, entry int, ids binary, starts binary"), "shard-graphs")
+        graph, "shard int, size int, points binary, edges binary, entries array<int>, ids binary, starts binary"), "shard-graphs")
     group = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(groups))
     queries = (rows.filter("query").groupBy("size", group.alias("group"))
                .agg(F.collect_list("id").alias("query_ids"), F.collect_list("vector").alias("vectors"))

@@ -44,3 +44,36 @@ def test_search_finds_nine_of_ten_neighbours(spark):
         want = set(np.lexsort((np.arange(300), distance))[:10].tolist())
         hits += len(want & {r.vec_id for r in rows if r.query_id == query})
     assert len(rows) == 150 and hits >= 135
+
+
+def test_search_reaches_groups_far_apart(spark):
+    """Two groups without any vector between them: each query finds the ones of its own group."""
+    draw = np.random.default_rng(1)
+    points = np.concatenate([draw.normal(size=(500, 32)), draw.normal(size=(500, 32)) + 50])
+    rows = [(k, v.tolist(), "clash", "clash") for k, v in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, id string, shard string")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()
+    hits = 0
+    for query in range(0, 1000, 50):
+        distance = np.linalg.norm(points - points[query], axis=1)
+        distance[query] = np.inf
+        hits += len(set(np.argsort(distance)[:10].tolist()) & {r.vec_id for r in found if r.query_id == query})
+    assert hits >= 0.9 * 10 * 20
+
+
+def test_search_of_small_tables_returns_every_candidate(spark):
+    draw = np.random.default_rng(2)
+    for _ in range(3):
+        points = draw.normal(size=(8, 4)) * (1, 1, 1, 30)
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, embedding array<double>")
+        found = sorted(nearest_neighbours(table, F.col("vec_id") == 0).collect(), key=lambda r: r["rank"])
+        distance = np.linalg.norm(points - points[0], axis=1)
+        assert [r.vec_id for r in found] == sorted(range(1, 8), key=lambda k: distance[k])
+    assert nearest_neighbours(table.filter("vec_id < 0"), F.lit(True)).count() == 0
+    assert near_duplicates(table.withColumn("label", F.lit(1)).filter("vec_id < 0")).count() == 0
+
+
+def test_search_breaks_ties_by_the_smaller_id(spark):
+    rows = [(k, [float(k % 2), 1.0]) for k in range(30)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 4).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [0, 2, 6, 8, 10, 12, 14, 16, 18, 20]
