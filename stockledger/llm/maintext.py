@@ -46,6 +46,8 @@ _HINT = (r"(?:ads?|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|promos?|promoti
          r"subscribe|popup|modal|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|respond|disqus|"
          r"replies|share|sharing|social|related|recommended|widget|complementary|contentinfo|search)")
 _HINTS = re.compile(rf"(?:(?:site|page|main|top|bottom)-)?{_HINT}(?:-(?:{_HINT}|area|bar|box|buttons?|form|links?|list|posts?|slot|thread))*")
+#: Ids of a section that holds what readers say about the article.
+_COMMENTS = re.compile(r"(?:(?:reader|user)-)?(?:comments?|respond|disqus|replies)(?:-(?:area|box|form|list|section|thread))*")
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
 _NAMES = re.compile(r"(?<![\w:-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _END_OF = {name: re.compile(rf"</{name}\s*>", re.I) for name in _SILENT}
@@ -81,17 +83,19 @@ def _tags(page: str) -> Iterator[tuple[str, int, str, bool, str]]:
 def _hinted(name: str, attributes: str, article: bool) -> bool:
     """Whether a class, id or role says that the element is no part of the article.
 
-    The id of a heading, or of a section inside an article, is an anchor that tells its topic.
+    The id of a heading, or of a section inside an article, is an anchor that tells its topic; only a
+    section of comments is told by its id.
     """
     if "=" not in attributes or name in _VOID or name in _ARTICLE or name in ("p", "html", "body"):
         return False
-    anchor = name in _HEADINGS or article and name == "section"
-    return any(_HINTS.fullmatch(word) for kind, *value in _NAMES.findall(attributes) if not (anchor and kind.lower() == "id")
+    section = article and name == "section"
+    return any((_COMMENTS if section and kind.lower() == "id" else _HINTS).fullmatch(word)
+               for kind, *value in _NAMES.findall(attributes) if not (name in _HEADINGS and kind.lower() == "id")
                for word in "".join(value).lower().replace("_", "-").split())
 
 
 def _around(page: str, inner: str) -> set[int]:
-    """Places of the hinted elements that hold an `inner` element."""
+    """Places of the frames that hold an `inner` element."""
     depth: dict[str, int] = defaultdict(int)
     opened: dict[str, list[tuple[int, int]]] = defaultdict(list)  # by name: depth and place
     found: set[int] = set()
@@ -105,7 +109,7 @@ def _around(page: str, inner: str) -> set[int]:
             opened.clear()
         elif name not in _VOID:
             depth[name] += 1
-            if _hinted(name, attributes, False):
+            if name in _FRAME or _hinted(name, attributes, False):
                 opened[name].append((depth[name], at))
     return found
 
@@ -113,9 +117,10 @@ def _around(page: str, inner: str) -> set[int]:
 def blocks(page: str) -> list[tuple[str, bool, bool]]:
     """The page's blocks of text in order: text, whether an article holds it, whether a frame does.
 
-    A frame is an element that its name, class, id or role tells from the article. Inside an
-    article, a header belongs to the article. Classes, ids and roles make no frame of an element that
-    holds the page's <main>, or its <article> if that has more text than all else outside frames.
+    A frame is an element that its name, class, id or role tells from the article, or an article
+    that follows text of the one around it: a reader's comment. Inside an article, a header belongs
+    to the article. No element is a frame that holds the page's <main>, or its <article> if that has more
+    text than all else outside frames: a form may wrap the page, and a menu may lack its end.
     """
     found, hidden = _blocks(page, set())
     if "main" in hidden:
@@ -128,38 +133,51 @@ def blocks(page: str) -> list[tuple[str, bool, bool]]:
 
 
 def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[str, bool, bool]], set[str]]:
-    """The blocks when hints do not count at the places `spared`, and which of _ARTICLE stand in hinted frames."""
+    """The blocks when no frame begins at the places `spared`, and which of _ARTICLE stand in frames."""
     out, parts, hidden = [], [], set()
     article = 0
     frame: list[str] = []  # the outermost open frame and its namesakes inside
-    hinted = False  # whether that frame is one by a hint
+    held = 0  # open articles inside that frame
+    told: list[bool] = []  # for each open <article>, whether it had text other than headings
 
-    def close() -> None:
+    def close(heading: bool = False) -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 out.append((text, article > 0, bool(frame)))
+                if told and not frame and not heading:
+                    told[-1] = True
             parts.clear()
 
     for text, at, name, end, attributes in _tags(page):
         parts.append(text)
         if name in _BLOCKS:
-            close()
+            close(end and name in _HEADINGS)
         elif name == "br":
             parts.append(" ")
+        if frame and name in _ARTICLE and name != frame[0]:
+            if not end:
+                hidden.add(name)
+            held += -1 if end else 1
+            if held < 0 and article:  # the article around the frame ends, and the frame with it
+                frame.clear()
+            else:
+                continue
         if frame:
             if name == frame[0]:
                 frame.pop() if end else frame.append(name)
-            if hinted and name in _ARTICLE and not end:
-                hidden.add(name)
-        elif not end:
-            plain = name in _FRAME and not (name == "header" and article)
-            if plain or at not in spared and _hinted(name, attributes, article > 0):
+            continue
+        if not end:
+            frames = name in _FRAME and not (name == "header" and article) or name == "article" and any(told)
+            if at not in spared and (frames or _hinted(name, attributes, article > 0)):
                 close()
                 frame.append(name)
-                hinted = not plain
-        if name in _ARTICLE and not frame:
+                held = 0
+                continue
+        if name in _ARTICLE:
             article = max(0, article - 1) if end else article + 1
+            if name == "article":
+                told.append(False) if not end else told and told.pop()
     close()
     return out, hidden
 

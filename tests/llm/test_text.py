@@ -174,7 +174,16 @@ def test_near_copies_with_equal_prefixes_keep_their_own_links(spark):
     ("<div class='widget'><article>The text of the page</article></div><p>Two</p>", ["The text of the page", "Two"]),
     ("<div class='related'><article>Other</article></div><p>The text of the page</p>", ["The text of the page"]),
     ("<article><h2 id='related-work'>One</h2><section id='search-and-rescue'>Two</section><section id='comments'>Three</section>"
-     "<div class='related-posts'>Four</div></article>", ["One", "Two", "Three"]),
+     "<div class='related-posts'>Four</div></article>", ["One", "Two"]),
+    ("<form id='aspnet'><nav>Menu</nav><main><article><p>One</p></article></main></form>", ["One"]),
+    ("<form><article><p>One</p></article></form>", ["One"]),
+    ("<nav><a>Menu</a><article><p>One and more</p></article>", ["Menu", "One and more"]),
+    ("<aside>Advert<main><p>One</p></main>", ["Advert", "One"]),
+    ("<aside><article>Other</article></aside><p>The text of the page</p>", ["The text of the page"]),
+    ("<article><h1>One</h1><p>Two</p><article><p>I disagree</p><article>So do I</article></article><p>Three</p></article>", ["One", "Two", "Three"]),
+    ("<article><h1>One</h1><article><p>Two</p></article></article>", ["One", "Two"]),
+    ("<main><article><p>One</p></article><article><p>Two</p></article></main>", ["One", "Two"]),
+    ("<article><p>One</p><aside>Advert</article><article><p>Two</p></article>", ["One", "Two"]),
     ("<div class='site-footer'>One</div><div data-role='menu'>Two</div><div role=navigation>Three</div>", ["Two"]),
 ])
 def test_names_hide_no_part_of_an_article(page, kept):
