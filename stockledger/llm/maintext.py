@@ -1,16 +1,17 @@
 """Main text of web pages: page structure, and text that a host repeats from page to page.
 
-A block of text stays if it lies in the page's article. On a page that marks no article, it stays if
-nothing in its markup says that it is a menu, notice, advert or the like, and if runs of words that the host
-repeats do not cover it. Such runs stand on a good share of all the host's pages, next to different
-texts: what only copies of one page share is their text, not the host's.
+A block of text stays if it lies in the page's article or, on a page that marks none, if nothing in its
+markup says that it is a menu, notice, advert or the like. Of these blocks, those go that runs of words
+repeated by the host cover. Suffix arrays over the words of a host's pages find such runs: they stand on a good
+share of all its pages, next to different texts, as what only copies of one page share is their text, not
+the host's. Blocks of an article take more evidence than others.
 """
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,8 +29,11 @@ RUN, COVERED = 5, 0.8
 PAGES = 0.3
 #: Text beside a block tells pages apart if it has at least this share of the block's length.
 BESIDE = 0.05
-#: Pages whose words one numpy pass handles.
-_ROWS = 256
+#: Inside articles, a run counts as the host's own only on nearly all pages, and on this many at least: articles may
+#: quote each other. Half of these pages or more must differ in their text.
+ARTICLES, ARTICLE_PAGES = 0.8, 10
+#: Pages of a host that share a suffix array, on average.
+SLICE = 512
 
 #: Elements without readable text, and elements around an article.
 _SILENT = "head script style noscript template svg math iframe object canvas audio video select textarea button datalist".split()
@@ -182,87 +186,142 @@ def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[str, bool, bool]],
     return out, hidden
 
 
-def _beside(found: list[tuple[str, bool, bool]]) -> list[int]:
-    """For each block outside the article, a hash of the longest other one outside frames; 0 if that is short."""
-    longest = sorted({text for text, _, frame in found if not frame}, key=lambda text: (-len(text), text))[:2]
-    out = []
-    for text, article, _ in found:
-        if not article:
-            other = next((x for x in longest if x != text), "")
-            digest = hashlib.blake2b(other.encode("utf-8", "replace"), digest_size=8).digest()
-            out.append(int.from_bytes(digest, "little", signed=True) if len(other) > BESIDE * len(text) else 0)
-    return out
+def _beside(texts: list[str]) -> list[int]:
+    """For each block, what tells its page from others: the least hash of three words in the longest other block.
+
+    Edited copies of a page mostly share it. It is 0 if no other block has a fair length.
+    """
+    longest = sorted(set(texts), key=lambda text: (-len(text), text))[:2]
+    least = {}
+    for text in longest:
+        data = text.encode("utf-8", "replace").split()
+        least[text] = min(zlib.crc32(b" ".join(data[k : k + 3])) for k in range(max(1, len(data) - 2)))
+    others = [next((x for x in longest if x != text), "") for text in texts]
+    return [least[x] + 1 if len(x) > BESIDE * len(text) else 0 for text, x in zip(texts, others, strict=True)]
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's text if it marks an article, and its blocks outside articles."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple[str, bool]]]]]:
+    """The pages of each batch with their blocks outside frames: text, and whether an article holds it."""
     for batch in batches:
         for part in slices(batch, "html", 16 << 20):
-            pages = [blocks(page or "") for page in part.column("html").to_pylist()]
-            texts = ["\n".join(text for text, article, frame in found if article and not frame)
-                     if not found or any(article for _, article, _ in found) else None for found in pages]
-            outside = [[(text, frame) for text, article, frame in found if not article] for found in pages]
-            yield pa.record_batch([*(part.column(c) for c in ("page_id", "url", "host")), pa.array(texts, pa.string()),
-                                   pa.array([[text for text, _ in found] for found in outside], pa.list_(pa.string())),
-                                   pa.array([[frame for _, frame in found] for found in outside], pa.list_(pa.bool_())),
-                                   pa.array([_beside(found) for found in pages], pa.list_(pa.int64()))],
-                                  ["page_id", "url", "host", "text", "blocks", "framed", "beside"])
-
-
-def _runs(pages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of RUN words in the pages' blocks, the word that each starts at, and each word's block and page."""
-    data, bounds = utf8(pages.flatten())
+            yield part, [[(text, article) for text, article, frame in blocks(page or "") if not frame]
+                         for page in part.column("html").to_pylist()]
+
+
+def _words(pages: list[list[tuple[str, bool]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of 32 bits of all the pages' words, each word's block, and the number of words before each page."""
+    data, bounds = utf8(pa.array([text for page in pages for text, _ in page], pa.string()))
     starts, ends, before = words(data, bounds, WHITE_SPACE)
-    first = before[np.concatenate([[0], np.cumsum(pages.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)]
-    page = np.repeat(np.arange(len(pages)), np.diff(first))
-    begin = np.arange(max(0, len(starts) - RUN + 1))
-    begin = begin[page[begin] == page[begin + RUN - 1]]
-    word, run = hashes(data, starts, ends), np.zeros(len(begin), np.uint64)
+    first = before[np.concatenate([[0], np.cumsum([len(page) for page in pages])]).astype(np.int64)]
+    block = np.repeat(np.arange(len(before) - 1), np.diff(before))
+    return hashes(data, starts, ends) & np.uint64(0xFFFFFFFF), block, first.astype(np.int64)
+
+
+def _runs(word: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of RUN words that start at `begin`."""
+    run = np.zeros(len(begin), np.uint64)
     for k in range(RUN):
-        run = mix(run + word[begin + k])
-    return run.view(np.int64), begin, np.repeat(np.arange(len(before) - 1), np.diff(before)), page
+        run = mix(run + word[begin + k].astype(np.uint64))
+    return run.view(np.int64)
 
 
-def _page_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct runs of every page, with what stands beside them."""
-    for batch in batches:
-        for row in range(0, batch.num_rows, _ROWS):
-            part = batch.slice(row, _ROWS)
-            run, begin, block, page = _runs(part.column("blocks"))
-            order = np.lexsort((begin, run, page[begin]))
-            run, begin = run[order], begin[order]
-            new = np.ones(len(run), bool)
-            new[1:] = (run[1:] != run[:-1]) | (page[begin[1:]] != page[begin[:-1]])
-            begin = begin[new]
-            yield pa.record_batch([part.column("host").take(pa.array(page[begin])), pa.array(run[new]),
-                                   part.column("beside").flatten().take(pa.array(block[begin]))], ["host", "run", "beside"])
+def _page_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's words as one string of hashes."""
+    for part, pages in _texts(batches):
+        word, _, first = _words(pages)
+        word = word.astype("<u4")
+        data = [word[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.record_batch([part.column("host"), part.column("slice"), part.column("slices"), pa.array(data, pa.binary())],
+                              ["host", "slice", "slices", "words"])
+
+
+def shared_runs(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of RUN words in `pages`: all words in one array, a place of each run, and how many pages have it.
+
+    A suffix array puts the places in the order of the words that follow, so that equal runs are neighbours. It
+    is sorted by doubling: the order by the first words gives the order by up to twice as many.
+    """
+    page = np.repeat(np.arange(len(pages)), [len(p) + 1 for p in pages])
+    stream = np.concatenate([x for k, p in enumerate(pages) for x in (p.astype(np.int64), [-1 - k])])  # ends differ, so no run spans two pages
+    rank, depth = np.unique(stream, return_inverse=True)[1], 1
+    while depth < RUN:
+        step = min(depth, RUN - depth)
+        after = np.concatenate([rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64)])
+        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1]
+        depth += step
+    suffixes = np.lexsort((page, rank))
+    last = np.cumsum([len(p) + 1 for p in pages]) - 1
+    suffixes = suffixes[suffixes + RUN <= last[page[suffixes]]]
+    new_run = np.diff(rank[suffixes], prepend=-1) != 0
+    new_page = new_run | (np.diff(page[suffixes], prepend=-1) != 0)
+    return stream, suffixes[new_run], np.bincount(np.cumsum(new_run)[new_page] - 1, minlength=new_run.sum())
+
+
+def _frequent(group: pa.Table) -> pa.Table:
+    """The runs on a good share of the pages in one slice of a host."""
+    pages = [np.frombuffer(data, "<u4") for data in group.column("words").to_pylist()]
+    stream, places, count = shared_runs(pages)
+    alone = group.column("slices")[0].as_py() == 1
+    places = places[(count >= PAGES * len(pages)) & (count > alone)]
+    return pa.table({"host": pa.array([group.column("host")[0].as_py()] * len(places), pa.string()), "run": _runs(stream, places)})
+
+
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which of the host's frequent runs each page has, and what stands beside them."""
+    for part, pages in _texts(batches):
+        word, block, first = _words(pages)
+        beside = np.array([x for page in pages for x in _beside([text for text, _ in page])], np.int64)
+        for row, runs in enumerate(part.column("runs")):
+            run = _runs(word, np.arange(first[row], max(first[row], first[row + 1] - RUN + 1)))
+            run, at = np.unique(run, return_index=True)
+            keep = np.isin(run, runs.values.to_numpy())
+            yield pa.record_batch([pa.array([part.column("host")[row].as_py()] * keep.sum(), pa.string()), pa.array(run[keep]),
+                                   pa.array(beside[block[first[row] + at[keep]]])], ["host", "run", "beside"])
 
 
 def repeated_runs(pages: DataFrame) -> DataFrame:
-    """(host, runs) of the runs that a host repeats; `pages` has each page's host, blocks and beside."""
+    """(host, runs, common): the runs of words that each host repeats, and those that it repeats even in articles.
+
+    A run on a share of a host's pages has that share in one slice of them at least. So each slice names its
+    frequent runs, and these alone are counted over all pages: the result is the same for any slices.
+    """
     total = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    found = pages.select("host", "blocks", "beside").mapInArrow(_page_runs, "host string, run long, beside long")
-    found = found.groupBy("host", "run", "beside").agg(F.count("*").alias("n")).groupBy("host", "run").agg(
+    cut = F.ceil(F.col("pages") / SLICE).cast("int")
+    sliced = pages.join(total, "host").select("host", "html", F.pmod(F.xxhash64("page_id", "url"), cut).cast("int").alias("slice"), cut.alias("slices"))
+
+    def frequent(group: pa.Table) -> pa.Table:
+        return _frequent(group)
+
+    named = (sliced.mapInArrow(_page_words, "host string, slice int, slices int, words binary")
+             .groupBy("host", "slice").applyInArrow(frequent, "host string, run long"))
+    named = stored(named.groupBy("host").agg(F.collect_set("run").alias("runs")), "frequent-runs")
+    found = pages.join(named, "host").select("host", "html", "runs").mapInArrow(_found, "host string, run long, beside long")
+    counted = found.groupBy("host", "run", "beside").agg(F.count("*").alias("n")).groupBy("host", "run").agg(
         F.sum("n").alias("n"), F.count("*").alias("texts")).filter("texts > 1")
-    return found.join(total, "host").filter(F.col("n") >= PAGES * F.col("pages")).groupBy("host").agg(
-        F.collect_list("run").alias("runs"))  # at most the words of 1 / PAGES pages
+    common = F.when((F.col("n") >= F.greatest(F.lit(ARTICLE_PAGES), ARTICLES * F.col("pages"))) & (2 * F.col("texts") >= F.col("n")), F.col("run"))
+    return counted.join(total, "host").filter(F.col("n") >= PAGES * F.col("pages")).groupBy("host").agg(
+        F.collect_list("run").alias("runs"), F.collect_list(common).alias("common"))  # at most the words of 1 / PAGES pages
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of pages that mark no article: blocks outside frames that `runs` do not cover."""
-    for batch in batches:
-        texts = []
-        for row in range(batch.num_rows):
-            part = batch.slice(row, 1)
-            found, framed = part.column("blocks")[0].as_py(), part.column("framed")[0].as_py()
-            run, begin, block, _ = _runs(part.column("blocks"))
-            begin = begin[np.isin(run, part.column("runs").flatten().to_numpy(zero_copy_only=False))]
-            again = np.zeros(len(block), bool)
-            for k in range(RUN):
-                again[begin + k] = True
-            share = np.bincount(block, again, len(found)) / np.maximum(np.bincount(block, minlength=len(found)), 1)
-            texts.append("\n".join(text for text, frame, s in zip(found, framed, share, strict=True) if not frame and s < COVERED))
-        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+    """Each page's text: the blocks of its article, or all outside frames, that repeated runs do not cover."""
+    for part, pages in _texts(batches):
+        word, block, first = _words(pages)
+        texts, before = [], 0
+        for row, page in enumerate(pages):
+            marked = any(article for _, article in page)
+            runs = part.column("common" if marked else "runs")[row].values
+            again = np.zeros(first[row + 1] - first[row], bool)
+            if runs is not None and len(runs) and len(again) >= RUN:
+                begin = np.arange(len(again) - RUN + 1)
+                begin = begin[np.isin(_runs(word, begin + first[row]), runs.to_numpy())]
+                for k in range(RUN):
+                    again[begin + k] = True
+            own = block[first[row] : first[row + 1]] - before
+            share = np.bincount(own, again, len(page)) / np.maximum(np.bincount(own, minlength=len(page)), 1)
+            texts.append("\n".join(text for (text, article), s in zip(page, share, strict=True) if article >= marked and s < COVERED))
+            before += len(page)
+        yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -270,17 +329,13 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
 
     Character references are decoded, white space within a block becomes one space, and blocks
     follow each other on lines of their own. A null or empty page, and one that has no main text, gives an
-    empty text of 0 characters. Pages without a url count as one host's; ids and urls may
-    repeat; other columns are ignored.
+    empty text of 0 characters; an empty table gives no rows. Pages are read whole, however long. Pages without a
+    url count as one host's; ids and urls may repeat; other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
                         F.col(html_column).alias("html"), host.alias("host"))
-    parsed = stored(rows.mapInArrow(_parsed, "page_id long, url string, host string, text string, blocks array<string>, "
-                                    "framed array<boolean>, beside array<long>"), "page-blocks")
-    unmarked = parsed.filter("text is null")
-    repeated = repeated_runs(parsed.join(unmarked.select("host").distinct(), "host", "left_semi"))
-    rest = unmarked.join(repeated, "host", "left").select("page_id", "url", "blocks", "framed", "runs")
-    texts = parsed.filter("text is not null").select("page_id", "url", "text").union(
-        rest.mapInArrow(_without_repeats, "page_id long, url string, text string"))
+    repeated = stored(repeated_runs(rows), "repeated-runs")
+    texts = rows.join(repeated, "host", "left").select("page_id", "url", "html", "runs", "common").mapInArrow(
+        _without_repeats, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -8,13 +8,14 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from stockledger.llm.bpe import bpe_encode
 from stockledger.llm.jaccardjoin import jaccard_components
 from stockledger.llm.licenses import license_scan
-from stockledger.llm.maintext import blocks, main_text
+from stockledger.llm.maintext import RUN, blocks, main_text, shared_runs
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.repeats import remove_repeats
 from stockledger.llm.tokencounts import token_counts
@@ -205,6 +206,42 @@ def test_copies_of_a_page_keep_their_text(spark):
         assert {r.page_id: r.text for r in main_text(table).collect()} == {k: text for k, (*_, text) in enumerate(pages)}
 
 
+def test_suffix_array_finds_the_runs_of_a_direct_search():
+    """Made-up pages of few different words: every run, with the number of pages that have it."""
+    pick = np.random.default_rng(5)
+    pages = [pick.integers(0, 3, size).astype(np.uint32) for size in (40, 0, 4, 5, 60, 60)] + [np.full(30, 2, np.uint32)]
+    want: dict[tuple, set[int]] = {}
+    for k, page in enumerate(pages):
+        for i in range(len(page) - RUN + 1):
+            want.setdefault(tuple(page[i : i + RUN].tolist()), set()).add(k)
+    stream, places, count = shared_runs(pages)
+    found = {tuple(stream[i : i + RUN].tolist()): n for i, n in zip(places, count.tolist(), strict=True)}
+    assert len(found) == len(places) and found == {run: len(on) for run, on in want.items()}
+
+
+def test_hosts_lose_what_they_repeat_in_articles(spark, monkeypatch):
+    """Made-up pages: a notice in all articles of a host goes; a quote in some, and what edited copies share, stay."""
+    pick = random.Random(12)
+
+    def story(n):
+        return " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+
+    notice, quote, shared, long = "Write to us if you want more of these stories", story(12), story(20), story(100).split()
+    pages = []
+    for k in range(30):
+        own = [story(40), *([quote] if k % 3 == 0 else [])]
+        pages.append(("http://notices/", [*own, notice], "\n".join(own)))
+        edited = " ".join([*long[:k], "edited", *long[k + 1 :]])
+        pages.append(("http://copies/", [edited, shared], f"{edited}\n{shared}"))
+    rows = [(k, url, f"<article>{''.join(f'<p>{x}</p>' for x in texts)}</article>", "clash", "clash") for k, (url, texts, _) in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, host string, runs string")
+    want = {k: text for k, (*_, text) in enumerate(pages)}
+    assert {r.page_id: r.text for r in main_text(table).collect()} == want
+    monkeypatch.setattr("stockledger.llm.maintext.SLICE", 7)  # several suffix arrays for each host
+    assert {r.page_id: r.text for r in main_text(table.repartition(5)).collect()} == want
+    assert main_text(table.filter("page_id < 0")).count() == 0
+
+
 def test_copies_of_toxic_examples_are_toxic(spark):
     """Made-up texts: "grubbish" stands for abuse, and one toxic example says it in words of its own."""
     rows = [(k, f"the river number {k} runs past stones" + " you grubbish one" * (k % 4 == 0)) for k in range(60)]
