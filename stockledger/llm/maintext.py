@@ -231,8 +231,7 @@ def _page_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, _, first = _words(pages)
         word = word.astype("<u4")
         data = [word[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.record_batch([part.column("host"), part.column("slice"), part.column("slices"), pa.array(data, pa.binary())],
-                              ["host", "slice", "slices", "words"])
+        yield pa.record_batch([part.column("host"), part.column("page"), pa.array(data, pa.binary())], ["host", "page", "words"])
 
 
 def shared_runs(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -285,15 +284,15 @@ def repeated_runs(pages: DataFrame) -> DataFrame:
     A run on a share of a host's pages has that share in one slice of them at least. So each slice names its
     frequent runs, and these alone are counted over all pages: the result is the same for any slices.
     """
-    total = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    total = stored(pages.groupBy("host").agg(F.count("*").alias("pages")), "host-pages")  # of known size, so a small one is broadcast
     cut = F.ceil(F.col("pages") / SLICE).cast("int")
-    sliced = pages.join(total, "host").select("host", "html", F.pmod(F.xxhash64("page_id", "url"), cut).cast("int").alias("slice"), cut.alias("slices"))
+    found = pages.select("host", "html", F.xxhash64("page_id", "url").alias("page")).mapInArrow(_page_words, "host string, page long, words binary")
+    sliced = found.join(total, "host").select("host", F.pmod("page", cut).alias("slice"), cut.alias("slices"), "words")
 
     def frequent(group: pa.Table) -> pa.Table:
         return _frequent(group)
 
-    named = (sliced.mapInArrow(_page_words, "host string, slice int, slices int, words binary")
-             .groupBy("host", "slice").applyInArrow(frequent, "host string, run long"))
+    named = sliced.groupBy("host", "slice").applyInArrow(frequent, "host string, run long")
     named = stored(named.groupBy("host").agg(F.collect_set("run").alias("runs")), "frequent-runs")
     found = pages.join(named, "host").select("host", "html", "runs").mapInArrow(_found, "host string, run long, beside long")
     counted = found.groupBy("host", "run", "beside").agg(F.count("*").alias("n")).groupBy("host", "run").agg(
