@@ -7,8 +7,9 @@ inequalities make this exact: a vector probes every list that can hold a neighbo
 a coded vector is a candidate unless its distance, less its coding error, is out of reach.
 Candidates' cosines are then computed from the original vectors.
 
-Equal vectors meet once, with their number. Lists and their visitors are split into blocks, so
-no task grows with the largest list.
+Equal vectors meet once, with their number. Lists of a label are joined into blocks of even size, and
+large ones split. A vector travels once to each block that holds a list it probes, not once to
+each list, and a block's visitors are split as well, so no task grows with the largest list.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import components
@@ -27,12 +28,14 @@ from stockledger.llm.vectors import matrix, usable_vectors
 
 #: Vectors that centroids and codes are fitted on, at most; chosen by a hash of their bytes.
 SAMPLE = 16384
-#: Vectors in a list on average, and lists at most.
+#: Vectors of the largest label in a list on average, and lists at most.
 LIST, LISTS = 500, 1024
 #: Parts of a vector with a code each, and codes of a part.
 PARTS, CODES = 8, 128
-#: Vectors of a list, and visitors, that one task compares at once.
-BLOCK = 2048
+#: Vectors of a block on average, and visitors, that one task compares.
+BLOCK = 16384
+#: Vectors that are placed, or compared with a list, at once; and pairs whose cosines are computed at once.
+STEP, PAIRS = 256, 1 << 17
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -104,65 +107,72 @@ def _reach(cosine: float) -> float:
 
 
 def _placed(batches: Iterator[pa.RecordBatch], quantisers, cosine: float) -> Iterator[pa.RecordBatch]:
-    """Each vector once for its own list (with its code) and once for each list it visits."""
+    """Each vector with its list, its code there, the code's error, and the lists it probes."""
     for batch in batches:
         size = np.asarray(batch.column("size"))
         for length in np.unique(size):
-            part = batch.filter(pa.array(size == length))
-            quantiser = quantisers.value[int(length)]
-            home, code, error, squares = quantiser.encode(_unit(matrix(part.column("vector"))))
-            visitor, place = np.nonzero(quantiser.probes(squares, _reach(cosine)))
-            row = pa.array(np.concatenate([np.arange(len(home)), visitor]))
-            own, none = len(home), [None] * len(visitor)
-            taken = part.take(row)
-            yield pa.record_batch({
-                **{n: taken.column(n) for n in ("label", "size", "id", "copies", "vector")},
-                "list": np.concatenate([home, place]).astype(np.int32),
-                "code": pa.array([c.tobytes() for c in code] + none, pa.binary()),
-                "error": pa.array(np.concatenate([error, np.zeros(len(visitor))])),
-                "stored": np.arange(len(row)) < own})
+            part, quantiser = batch.filter(pa.array(size == length)), quantisers.value[int(length)]
+            for start in range(0, part.num_rows, STEP):
+                some = part.slice(start, STEP)
+                home, code, error, squares = quantiser.encode(_unit(matrix(some.column("vector"))))
+                visitor, place = np.nonzero(quantiser.probes(squares, _reach(cosine)))
+                ends = np.searchsorted(visitor, np.arange(some.num_rows + 1)).astype(np.int32)
+                yield pa.record_batch({
+                    **{n: some.column(n) for n in ("label", "size", "id", "copies", "vector")},
+                    "list": home.astype(np.int32), "code": pa.array([c.tobytes() for c in code], pa.binary()), "error": error,
+                    "probes": pa.ListArray.from_arrays(pa.array(ends), pa.array(place.astype(np.int32)))})
+
+
+def _join(least: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The smallest position that each one is linked with, after the links between x and y are added."""
+    while True:
+        a, b = least[x], least[y]
+        apart = a != b
+        if not apart.any():
+            return least
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
 
 
 def _linked(group: pa.Table, quantisers, cosine: float) -> pa.Table:
-    """Links of a block of visitors into a block of a list.
+    """Links of some visitors into a block of lists.
 
     One row for each vector that has any: how many vectors link with it as a visitor, and the
-    smallest vector that this block's links lead to.
+    smallest vector that these links lead to. Links are added up as they are found, so that
+    a large group of near copies takes no more memory than others.
     """
     kept = np.asarray(group.column("stored"))
     group = group.combine_chunks()
-    own, visitors = group.filter(pa.array(kept)), group.filter(pa.array(~kept))
-    ids, links = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    root = ids
+    own, visitors = group.filter(pa.array(kept)).sort_by("list"), group.filter(pa.array(~kept))
+    id_own, id_visitor = np.asarray(own.column("id")), np.asarray(visitors.column("id"))
+    ids = np.unique(np.concatenate([id_own, id_visitor]))
+    links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
     if own.num_rows and visitors.num_rows:
-        quantiser = quantisers.value[own.column("size")[0].as_py()]
+        quantiser, reach = quantisers.value[own.column("size")[0].as_py()], _reach(cosine)
         here, there = _unit(matrix(own.column("vector"))), _unit(matrix(visitors.column("vector")))
         code = np.frombuffer(b"".join(own.column("code").to_pylist()), np.uint8).reshape(len(here), -1)
-        error = np.asarray(own.column("error"))
-        a, b = [], []
-        for start in range(0, len(there), 256):
-            far = quantiser.distances(there[start : start + 256], own.column("list")[0].as_py(), code)
-            v, s = np.nonzero(far <= error + _reach(cosine))
-            real = np.einsum("ij,ij->i", there[start + v], here[s]) >= cosine
-            a.append(start + v[real])
-            b.append(s[real])
-        a, b = np.concatenate(a), np.concatenate(b)
-        id_a, id_b = np.asarray(visitors.column("id"))[a], np.asarray(own.column("id"))[b]
-        other = id_a != id_b
-        id_a, id_b, b = id_a[other], id_b[other], b[other]
-        ids, at = np.unique(np.concatenate([id_a, id_b]), return_inverse=True)
-        x, y = at[: len(id_a)], at[len(id_a) :]
-        links = np.bincount(x, np.asarray(own.column("copies"))[b], len(ids)).astype(np.int64)
-        least = np.arange(len(ids))
-        while len(ids):  # hand the smallest position on along links until nothing changes
-            before = least.copy()
-            np.minimum.at(least, x, before[y])
-            np.minimum.at(least, y, before[x])
-            least = least[least]
-            if (least == before).all():
-                break
-        root = ids[least]
-    return pa.table({"id": pa.array(ids, pa.int64()), "links": pa.array(links, pa.int64()), "root": pa.array(root, pa.int64())})
+        error, copies = np.asarray(own.column("error")), np.asarray(own.column("copies"))
+        at_own, at_visitor = np.searchsorted(ids, id_own), np.searchsorted(ids, id_visitor)
+        homes, starts = np.unique(np.asarray(own.column("list")), return_index=True)
+        ends = np.append(starts[1:], len(here))
+        for start in range(0, len(there), STEP):
+            probing = quantiser.probes(_squares(there[start : start + STEP], quantiser.centres), reach)
+            for home, first, last in zip(homes, starts, ends, strict=True):
+                some = start + np.flatnonzero(probing[:, home])
+                far = quantiser.distances(there[some], home, code[first:last])
+                v, s = np.nonzero(far <= error[first:last] + reach)
+                v, s = some[v], first + s
+                for k in range(0, len(v), PAIRS):
+                    a, b = v[k : k + PAIRS], s[k : k + PAIRS]
+                    real = (np.einsum("ij,ij->i", there[a], here[b]) >= cosine) & (id_visitor[a] != id_own[b])
+                    a, b = a[real], b[real]
+                    np.add.at(links, at_visitor[a], copies[b])
+                    least = _join(least, at_visitor[a], at_own[b])
+    some = (links > 0) | (least != np.arange(len(ids)))
+    return pa.table({"id": pa.array(ids[some], pa.int64()), "links": pa.array(links[some], pa.int64()),
+                     "root": pa.array(ids[least[some]], pa.int64())})
 
 
 def near_duplicates(df: DataFrame, cosine: float = 0.98, id_column: str = "vec_id",
@@ -182,27 +192,37 @@ def near_duplicates(df: DataFrame, cosine: float = 0.98, id_column: str = "vec_i
     distinct = stored(proper.groupBy("label", "size", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
                       "distinct-vectors")
     quantisers = {}
-    for size, total in distinct.groupBy("size").count().collect():
+    for size, total in distinct.groupBy("size", "label").count().groupBy("size").agg(F.max("count")).collect():
         sample = distinct.filter(F.col("size") == size).select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
         quantisers[size] = Quantiser(matrix(sample.column("vector").combine_chunks()), min(LISTS, -(-total // LIST)))
     shared = spark.sparkContext.broadcast(quantisers)
 
     placed = stored(distinct.mapInArrow(partial(_placed, quantisers=shared, cosine=cosine), (
         f"label {df.schema[label_column].dataType.simpleString()}, size int, id long, copies long, vector binary, list int, "
-        "code binary, error double, stored boolean")), "inverted-lists")
-    key = ["label", "size", "list"]
-    blocks = placed.groupBy(key).agg(*[F.ceil(F.count(F.when(F.col("stored") == own, 1)) / BLOCK).cast("int").alias(name)
-                                       for own, name in ((True, "own_blocks"), (False, "visitor_blocks"))])
-    mine, others = (F.pmod(F.xxhash64("id"), F.greatest(F.col(n), F.lit(1))).cast("int") for n in ("own_blocks", "visitor_blocks"))
-    every = lambda n: F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1)
-    dealt = placed.join(blocks, key).select(*placed.columns, F.when(F.col("stored"), F.transform(
-        every("visitor_blocks"), lambda v: F.struct(mine.alias("own"), v.alias("visitor")))).otherwise(F.transform(
-            every("own_blocks"), lambda o: F.struct(o.alias("own"), others.alias("visitor")))).alias("blocks"))
+        "code binary, error double, probes array<int>")), "coded-vectors")
+    # A label's vectors in the order of their lists, cut every BLOCK vectors: small tables of where lists and blocks lie.
+    key = ["label", "size"]
+    before = F.sum("count").over(Window.partitionBy(*key).orderBy("list")) - F.col("count")
+    parts = F.ceil(F.sum("count").over(Window.partitionBy(*key)) / BLOCK).cast("int")
+    lists = stored(placed.groupBy(*key, "list").agg(F.count("*").alias("count"))
+                   .select(*key, "list", "count", before.alias("before"), parts.alias("parts")), "lists")
+    block = lambda place: F.floor(place / BLOCK).cast("int")
+    blocks = stored(lists.withColumn("block", F.explode(F.sequence(block(F.col("before")), block(F.col("before") + F.col("count") - 1))))
+                    .groupBy(*key, "block", "parts").agg(F.min("list").alias("first"), F.max("list").alias("last")), "blocks")
+
+    columns = [*key, "id", "copies", "vector", "list", "code", "error"]
+    own = placed.join(lists, [*key, "list"]).select(
+        *columns, F.lit(True).alias("stored"), block(F.col("before") + F.pmod(F.xxhash64("id"), "count")).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    probed = F.exists("probes", lambda p: p.between(F.col("first"), F.col("last")))
+    visitors = placed.join(blocks, key).where(probed).select(
+        *key, "id", "copies", "vector", *[F.lit(None).cast(placed.schema[c].dataType).alias(c) for c in ("list", "code", "error")],
+        F.lit(False).alias("stored"), "block", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"))
 
     def linked(group: pa.Table) -> pa.Table:
         return _linked(group, shared, cosine)
 
-    found = stored(dealt.withColumn("block", F.explode("blocks")).drop("blocks").groupBy(*key, "block").applyInArrow(
+    found = stored(own.unionByName(visitors).groupBy(*key, "block", "part").applyInArrow(
         linked, "id long, links long, root long"), "vector-links")
 
     reached = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stockledger.llm import neardup
 from stockledger.llm.annsearch import nearest_neighbours
 from stockledger.llm.neardup import near_duplicates
 
@@ -34,6 +38,22 @@ def test_near_duplicates_lose_no_link(spark):
     assert all(found[k].component_id == k and found[k].kept and not found[k].n_links for k in (900, 901, 902, 903))
 
 
+def test_near_duplicates_over_many_blocks_are_those_of_one(spark, monkeypatch):
+    whole = sorted(near_duplicates(_frame(spark)).collect())
+    monkeypatch.setattr(neardup, "BLOCK", 40)
+    monkeypatch.setattr(neardup, "LIST", 10)
+    assert sorted(near_duplicates(_frame(spark)).collect()) == whole
+
+
+def test_a_vector_is_placed_once_however_many_lists_it_probes():
+    points = np.random.default_rng(4).normal(size=(2000, 16))
+    batch = pa.record_batch({"label": [0] * 2000, "size": [16] * 2000, "id": range(2000), "copies": [1] * 2000,
+                             "vector": pa.array([p.tobytes() for p in points], pa.binary())})
+    placed = pa.Table.from_batches(neardup._placed([batch], SimpleNamespace(value={16: neardup.Quantiser(points, 100)}), 0.98))
+    assert placed.column("id").to_pylist() == list(range(2000))
+    assert len(placed.column("probes").combine_chunks().flatten()) > 2 * 2000
+
+
 def test_search_finds_nine_of_ten_neighbours(spark):
     points = _vectors()
     rows = nearest_neighbours(_frame(spark).filter("vec_id != 903"), F.col("vec_id") % 20 == 0).collect()
