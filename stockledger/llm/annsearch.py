@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from stockledger.llm.stored import stored
 from stockledger.llm.vectors import matrix, usable_vectors
 
-#: Vectors in a shard on average, and queries that search one together.
-SHARD, QUERIES = 8192, 1024
+#: Vectors in a shard on average, queries that travel to one together, and queries that search it at once.
+SHARD, QUERIES, STEP = 8192, 8192, 1024
 #: Edges of a point, candidates in a beam, and how much nearer a dropped neighbour is to a kept one.
 DEGREE, BEAM, RELAXED = 32, 96, 1.2
 
@@ -159,25 +159,28 @@ def _graph(group: pa.Table) -> pa.Table:
 def _search(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
     """Each query's nearest rows of a shard, other than its own."""
     for batch in batches:
-        for r in batch.to_pylist():
+        for row in range(batch.num_rows):
+            r = batch.slice(row, 1).to_pylist()[0]
             points = np.frombuffer(r["points"]).reshape(-1, r["size"])
             edges = np.frombuffer(r["edges"], "<i4").reshape(-1, DEGREE).astype(np.int64)
-            ids, starts = np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["starts"], "<i4")
+            entries, ids, starts = np.array(r["entries"]), np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["starts"], "<i4")
             count = np.minimum(np.diff(np.append(starts, len(ids))), nearest + 1)
-            own, queries = np.array(r["query_ids"]), np.frombuffer(b"".join(r["vectors"])).reshape(-1, r["size"])
-            found, _ = beam_search(points, edges, np.array(r["entries"]), queries)
-            query, place = np.nonzero(found >= 0)
-            point = found[query, place]
-            distance = np.sqrt(((points[point] - queries[query]) ** 2).sum(1))
-            copies = count[point]
-            at = np.repeat(starts[point] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-            query, distance, vec = np.repeat(query, copies), np.repeat(distance, copies), ids[at]
-            other = vec != own[query]
-            query, distance, vec = query[other], distance[other], vec[other]
-            order = np.lexsort((vec, distance, query))
-            query, distance, vec = query[order], distance[order], vec[order]
-            few = np.arange(len(query)) - np.searchsorted(query, query) < nearest
-            yield pa.record_batch({"query_id": own[query[few]], "vec_id": vec[few], "score": distance[few]})
+            for start in range(0, len(r["query_ids"]), STEP):
+                own = np.array(r["query_ids"][start : start + STEP])
+                queries = np.frombuffer(b"".join(r["vectors"][start : start + STEP])).reshape(-1, r["size"])
+                found, _ = beam_search(points, edges, entries, queries)
+                query, place = np.nonzero(found >= 0)
+                point = found[query, place]
+                distance = np.sqrt(((points[point] - queries[query]) ** 2).sum(1))
+                copies = count[point]
+                at = np.repeat(starts[point] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+                query, distance, vec = np.repeat(query, copies), np.repeat(distance, copies), ids[at]
+                other = vec != own[query]
+                query, distance, vec = query[other], distance[other], vec[other]
+                order = np.lexsort((vec, distance, query))
+                query, distance, vec = query[order], distance[order], vec[order]
+                few = np.arange(len(query)) - np.searchsorted(query, query) < nearest
+                yield pa.record_batch({"query_id": own[query[few]], "vec_id": vec[few], "score": distance[few]})
 
 
 def nearest_neighbours(df: DataFrame, is_query: Column, nearest: int = 10,
@@ -206,7 +209,10 @@ def nearest_neighbours(df: DataFrame, is_query: Column, nearest: int = 10,
     queries = (rows.filter("query").groupBy("size", group.alias("group"))
                .agg(F.collect_list("id").alias("query_ids"), F.collect_list("vector").alias("vectors"))
                .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    found = (queries.join(graphs, ["shard", "size"]).repartition(max(1, shards * groups), "shard", "group")
+    # The queries grow by the number of shards after they are measured, so the planner would broadcast them at any size.
+    # Both sides meet where the shard is: no graph is copied for a further group of queries, and tasks grow with the shards.
+    place = ["shard", "size"]
+    found = (queries.repartition(shards, *place).join(graphs.repartition(shards, *place).hint("merge"), place)
              .mapInArrow(partial(_search, nearest=nearest), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= nearest)

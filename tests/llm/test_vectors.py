@@ -66,6 +66,12 @@ def test_search_finds_nine_of_ten_neighbours(spark):
     assert len(rows) == 150 and hits >= 135
 
 
+def test_search_sends_no_queries_through_the_driver(spark):
+    found = nearest_neighbours(_frame(spark), F.col("vec_id") % 20 == 0)
+    assert found.count() > 0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_reaches_groups_far_apart(spark):
     """Two groups without any vector between them: each query finds the ones of its own group."""
     draw = np.random.default_rng(1)
