@@ -152,14 +152,25 @@ def daily_top_sellers(sales: DataFrame, k: int = 5) -> DataFrame:
 def sliding_sales_windows(sales: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Store-wide receipts, lines and units per sliding event-time window.
 
-    Distinct receipts per window are counted exactly; Spark rewrites the
-    distinct count into a two-level aggregate with partial steps, so a busy
-    window is never gathered in one task.
+    A receipt's lines between two borders of windows are added up first, where
+    copies of a record meet as well. A receipt counts in a window only with its
+    first lines there, which its lines before them tell. So no line is copied for
+    each window that it lies in, and a receipt's rows are bounded by the calendar.
     """
-    lines = records(sales, "id", "unit_sold", "dt").where(F.col("dt").isNotNull())
-    return (lines.groupBy(F.window("dt", length, slide).alias("w"))
-            .agg(F.countDistinct("id").alias("receipts"), F.count(F.lit(1)).alias("lines"),
-                 F.sum("unit_sold").alias("units"))
+    micros = lambda span: F.expr(f"unix_micros(timestamp_micros(0) + interval '{span}')")
+    behind = lambda time: F.pmod(time, micros(slide))  # how long ago the last multiple of the slide was
+    timed = (sales.where(F.col("dt").isNotNull())
+             .select("id", "unit_sold", "dt", "ingest_offset", (F.unix_micros("dt") - behind(F.unix_micros("dt"))).alias("opened"),
+                     (F.unix_micros("dt") - behind(F.unix_micros("dt") - micros(length))).alias("closed"))
+             .repartition("id", "opened"))
+    spans = (records(timed).groupBy("id", "opened", "closed")
+             .agg(F.min("dt").alias("dt"), F.count(F.lit(1)).alias("n"), F.sum("unit_sold").alias("sold")))
+    # Lines without a receipt are no group: they are dealt out by their time.
+    receipt = ["id", F.when(F.col("id").isNull(), F.col("opened"))]
+    before = F.lag("dt").over(Window.partitionBy(*receipt).orderBy("dt"))
+    first = F.col("id").isNotNull() & (F.col("before").isNull() | (F.col("before") < F.col("w.start")))
+    return (spans.withColumn("before", before).select("*", F.window("dt", length, slide).alias("w"))
+            .groupBy("w").agg(F.count_if(first).alias("receipts"), F.sum("n").alias("lines"), F.sum("sold").alias("units"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "receipts", "lines", "units"))
 
