@@ -71,7 +71,7 @@ def sale_event_publish(spark: SparkSession, data_dir: str, sink: str | None = No
     encoded = cut_lineage(spark, recs.select("ingest_offset", event_json(SALE_EVENT_FIELDS).alias("value")))
     (encoded.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
                     F.lit(topics.SALE_TOPIC).alias("topic"))
-     .write.parquet(sink or new_checkpoint(spark, "sale_messages")))
+     .write.option("compression", "zstd").parquet(sink or new_checkpoint(spark, "sale_messages")))
     return encoded
 
 

@@ -67,13 +67,12 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
 def cut_lineage(spark: SparkSession, df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
 
-    Uses the SparkContext's checkpoint folder, placing it under
-    ``checkpoint_root`` when the context has none yet.
+    It is computed once and written as tightly compressed Parquet, which takes about
+    half the room of checkpointed rows; later steps read only the columns they need.
     """
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    path = new_checkpoint(spark, "cut")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_by_value(module) -> None:
