@@ -62,29 +62,31 @@ def reorder_alerts(products: DataFrame, sales: DataFrame, deliveries: DataFrame)
             .select("prod_id", "side", "ingest_offset", "dt", "on_hand", "reorder_point"))
 
 
-def stockout_intervals(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+def stockout_intervals(sales: DataFrame, deliveries: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Periods with no stock: from the event that emptied a product to the one that restocked it.
 
-    Intervals are numbered by a second running count (of interval starts) over
-    the same slices, then summarised per (product, interval) with an aggregate
-    that has a partial step, so a long stockout of a hot product is never one group
-    in one task.
+    Every slice of a product's events is summed up where it lies, as one row for
+    each interval that starts in it and one for what precedes the first of them.
+    Only these few rows move on, and join intervals that reach over several slices.
     """
-    ledger = running_stock(sales, deliveries)
-    starts = ((F.col("on_hand") <= 0) & ((F.col("on_hand_before") > 0) | (F.col("event_no") == 1)))
-    flagged = keep_slicing(ledger, ledger.withColumn("is_start", starts))
-    numbered = running(flagged, ["prod_id"], [F.col(c) for c in EVENT_ORDER],
-                       [Running("interval_no", "sum", F.col("is_start").cast("long"))])
-    order = F.struct(*[F.col(c) for c in EVENT_ORDER], F.col("side"))
-    out = (numbered.where(F.col("interval_no") > 0)
-           .groupBy("prod_id", "interval_no")
-           .agg(F.min(F.when(F.col("on_hand") <= 0, order)).alias("start"),
-                F.min(F.when(F.col("on_hand") > 0, order)).alias("end"),
-                F.min(F.when(F.col("on_hand") <= 0, F.col("on_hand"))).alias("min_on_hand")))
-    return out.select("prod_id", F.col("start.side").alias("start_side"),
-                      F.col("start.ingest_offset").alias("start_ingest_offset"),
-                      F.col("start.dt").alias("start_dt"), F.col("end.dt").alias("end_dt"),
-                      "min_on_hand")
+    ledger = running_stock(sales, deliveries, target_rows)
+    out, is_start = F.col("on_hand") <= 0, F.col("_starts")
+    to_here = Window.partitionBy("prod_id", SLICE).orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Plain numbers, not structs, so that Spark adds the rows up by hash without sorting them again.
+    parts = (ledger.withColumn("_starts", out & ((F.col("on_hand_before") > 0) | (F.col("event_no") == 1)))
+             .withColumn("_part", F.sum(is_start.cast("long")).over(to_here))
+             .groupBy("prod_id", SLICE, "_part")
+             .agg(F.min(F.when(is_start, F.col("side_rank"))).alias("side_rank"),
+                  F.min(F.when(is_start, F.col("ingest_offset"))).alias("start_ingest_offset"),
+                  F.min(F.when(is_start, F.col("dt"))).alias("start_dt"),
+                  F.min(F.when(~out, F.col("dt"))).alias("end_dt"),
+                  F.min(F.when(out, F.col("on_hand"))).alias("min_on_hand")))
+    in_order = Window.partitionBy("prod_id").orderBy(SLICE, "_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (parts.withColumn("_interval", F.count("start_ingest_offset").over(in_order)).where("_interval > 0")
+            .groupBy("prod_id", "_interval")
+            .agg(*[F.min(c).alias(c) for c in ("side_rank", "start_ingest_offset", "start_dt", "end_dt", "min_on_hand")])
+            .select("prod_id", F.when(F.col("side_rank") == 0, "sale").otherwise("delivery").alias("start_side"),
+                    "start_ingest_offset", "start_dt", "end_dt", "min_on_hand"))
 
 
 def stockout_summary(intervals: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ a key in one task; a product holding a third of all events would then stall a
 whole job. Here each busy key's events are first cut into slices of about
 ``target_rows``. The running aggregate is computed per (key, slice), each
 slice's total is carried into the later slices of the same key through a small
-per-(key, slice) table, and the two are combined. No task ever sees more than
-one slice of one key.
+broadcast table, and the two are combined where the events lie. No task ever
+sees more than one slice of one key.
 
 Cuts are quantiles of a sample in the scan's whole order, not spans of time:
 a burst, a stray date or many events of one instant make no slice larger, as
@@ -136,8 +136,10 @@ def running(events: DataFrame, keys: list[str], order: list[str | Column], aggre
         else Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[_AGG[a.func](F.col(f"_t_{a.name}")).over(before).alias(f"_c_{a.name}")
                                    for a in aggregates])
-    carry = carry.select(*[F.col(c).alias(f"_p_{c}") for c in part], *[f"_c_{a.name}" for a in aggregates])
-    joined = local.join(carry, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in part])
+    # A first slice has nothing before it, so there is one row for each cut. Broadcast, it leaves
+    # the events where they are: a shuffled join would move them all again.
+    carry = carry.where(F.col(SLICE) > 0).select(*[F.col(c).alias(f"_p_{c}") for c in part], *[f"_c_{a.name}" for a in aggregates])
+    joined = local.join(F.broadcast(carry), [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in part], "left")
     out = []
     for a in aggregates:
         lv, cv = F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")

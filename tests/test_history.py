@@ -33,3 +33,8 @@ def test_many_slices_give_the_same_late_events(spark, medium_dir):
 @pytest.mark.parametrize("name", ["stockout_intervals", "reorder_alerts"])
 def test_odd_tables(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
+
+
+def test_stockouts_that_reach_over_many_slices(spark, medium_dir):
+    sales, deliveries = (read_table(spark, medium_dir, t) for t in ("receipt_lines", "deliveries"))
+    assert_same_rows(history.stockout_intervals(sales, deliveries, target_rows=700), plans.STOCKOUT_INTERVALS_SQL, medium_dir)

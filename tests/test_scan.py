@@ -53,3 +53,10 @@ def test_sliced_running_sum_equals_a_plain_window(spark):
                        F.min("qty").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("low"))
     got = {r.ingest_offset: (r.total, r.low) for r in sliced.select("ingest_offset", "total", "low").collect()}
     assert got == {r.ingest_offset: (r.total, r.low) for r in plain.collect()}
+
+
+def test_carrying_totals_into_later_slices_does_not_move_the_events(spark):
+    sliced = add_slices(skewed_events(spark), ORDER, target_rows=300, keys=["prod_id"])
+    once = running(sliced, ["prod_id"], ORDER, [Running("total", "sum", F.col("qty").cast("long"))])
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
