@@ -204,7 +204,8 @@ def replenishment_orders(products: DataFrame, sales: DataFrame, opening: datetim
         # With several slices the checks feed the bound rounds and the final
         # replay; they are materialised once in the shared checkpoint folder.
         checks = cut_lineage(sales.sparkSession, planned)
-        bounds = _settle(checks, _slice_bounds(checks))
+        # Stored, the bounds have a known size, and Spark sends them to the checks, not the checks to them.
+        bounds = _settle(checks, cut_lineage(sales.sparkSession, _slice_bounds(checks)))
         staged = checks.join(bounds.select("prod_id", SLICE, "x_lo"), ["prod_id", SLICE])
     orders = (staged.repartition("prod_id", SLICE)
               .sortWithinPartitions("prod_id", SLICE, "kind", "dt", "ingest_offset")
