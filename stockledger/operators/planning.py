@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockledger.operators.replenishment import LOT_SIZE, replenishment_orders
 from stockledger.operators.scan import DEFAULT_TARGET_ROWS, Running, add_slices, running
+from stockledger.session import cut_lineage
 from stockledger.sources.tables import records
 
 #: Fortnights before a forecast that the model looks at.
@@ -73,7 +74,8 @@ def orders_with_lead_time(products: DataFrame, lead_times: DataFrame, sales: Dat
     their instant, and read the running total. Without a valid lead time the
     order stands, with null arrival and stock.
     """
-    orders = replenishment_orders(products, sales, lot_size=lot_size, target_rows=target_rows)
+    # Cutting slices and adding up both read the orders, so they are worked out once.
+    orders = cut_lineage(sales.sparkSession, replenishment_orders(products, sales, lot_size=lot_size, target_rows=target_rows))
     arrivals = (orders.join(valid_lead_times(lead_times), "prod_id", "left")
                 .select("prod_id", days_after(F.col("dt"), F.col("lead_days")).alias("at"), F.lit(1).alias("arrives"),
                         F.col("lot_no").alias("place"), F.lit(0).cast("long").alias("units"), F.col("dt").alias("order_dt")))

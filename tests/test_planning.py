@@ -97,3 +97,8 @@ def test_forecast_beats_the_last_fortnight_and_ignores_later_sales(spark, medium
     again = planning.demand_forecast(sales.withColumn("unit_sold", later).repartition(7)).collect()
     assert {(r.prod_id, r.forecast) for r in again} == {(r.prod_id, r.forecast) for r in rows}
     assert all(r.forecast >= 0 for r in rows) and planning.demand_forecast(sales.limit(0)).count() == 0
+
+
+def test_orders_are_worked_out_once_for_their_arrivals(spark, small_dir):
+    arrivals = planning.orders_with_lead_time(*_tables(spark, small_dir), target_rows=200)
+    assert "MapInPandas" not in arrivals._jdf.queryExecution().executedPlan().toString()
