@@ -38,3 +38,9 @@ def test_odd_tables(spark, odd_dir, name):
 def test_stockouts_that_reach_over_many_slices(spark, medium_dir):
     sales, deliveries = (read_table(spark, medium_dir, t) for t in ("receipt_lines", "deliveries"))
     assert_same_rows(history.stockout_intervals(sales, deliveries, target_rows=700), plans.STOCKOUT_INTERVALS_SQL, medium_dir)
+
+
+def test_stockout_summary_over_many_slices(spark, medium_dir):
+    sales, deliveries = (read_table(spark, medium_dir, t) for t in ("receipt_lines", "deliveries"))
+    intervals = history.stockout_intervals(sales, deliveries, target_rows=700)
+    assert_same_rows(history.stockout_summary(intervals), plans.STOCKOUT_SUMMARY_SQL, medium_dir)

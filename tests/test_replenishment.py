@@ -102,6 +102,14 @@ def test_random_histories_with_returns_and_bulk_sales(spark):
     assert _got(got) == expected
 
 
+def test_bounds_of_slices_are_worked_out_before_they_meet_the_checks(spark):
+    products = spark.createDataFrame([(1, 100)], "id long, reorder_point int")
+    sales = spark.range(3000).selectExpr("1L AS prod_id", "1 AS unit_sold", "timestamp_seconds(1770000000 + id) AS dt", "id AS ingest_offset")
+    orders = replenishment.replenishment_orders(products, sales, target_rows=300)
+    assert orders.count() == 7
+    assert "Window" not in orders._jdf.queryExecution().executedPlan().toString()
+
+
 def test_applying_upserts_twice_changes_nothing(spark, medium_dir):
     from stockledger.operators import changelog
     changes = read_table(spark, medium_dir, "inventory_changes")
