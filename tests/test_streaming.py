@@ -178,6 +178,25 @@ def test_runs_of_seen_offsets():
     assert merge_runs(runs, np.array([8, 6, 7, 1])).tolist() == [[1, 1], [3, 9]]
 
 
+def test_each_record_once_keeps_values_and_little_state(spark, scratch):
+    """Copies go, in one batch or across batches; values and nulls stay; numbers far apart share state entries."""
+    from decimal import Decimal
+
+    from stockledger.streaming.offsets import each_record_once
+    from stockledger.streaming.updates import read_log, start_update_log
+    schema = "side boolean, part string, n long, units int, price decimal(10,2), dt timestamp, raw binary"
+    rows = [(i % 2 == 0, None if i % 3 else "a", (i // 2) << 14, None if i % 5 else i, Decimal(i).scaleb(-2), None if i % 7 else T(2026, 3, 1), bytes([i % 256]))
+            for i in range(1600)]
+    for batch in (rows[:900] + rows[:50], rows[500:] + rows[:10]):
+        spark.createDataFrame(batch, schema).repartition(2).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        q = start_update_log(each_record_once(stream, "n", ("side", "part")), f"{scratch}/log", f"{scratch}/ckpt", "append")
+        await_all([q])
+    found = read_log(spark, f"{scratch}/log").drop("batch_id").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, rows))
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4 * 32  # kinds of rows, and buckets that these numbers reach
+
+
 def test_crash_between_write_and_commit_leaves_no_duplicates(spark, scratch):
     """A batch that dies after writing its rows but before its commit marker is written again, once."""
     from stockledger.sinks import batches
