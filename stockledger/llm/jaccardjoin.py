@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from stockledger.llm.components import components
 from stockledger.llm.stored import stored
-from stockledger.llm.textarrays import mix, shingle_sets, slices
+from stockledger.llm.textarrays import give_back, mix, shingle_sets, slices
 
 #: The most shingles that the order puts last as frequent ones (eight bytes each, sent to all tasks).
 FREQUENT = 1 << 16
@@ -44,6 +44,7 @@ _WORDS = 4  # 64-bit words of a parity bitmap
 _KEY_BITS = 48  # of a shingle's hash as a join key: chance matches only add candidates
 _SET_BYTES = 6  # of a shingle's hash when two sets are compared
 _MARKS = 1 << 26  # bits that mark the documents a scan is for (8 MB, sent to all tasks)
+_TEXT_BYTES = 1 << 19  # of text whose sets are built together where each document counts for itself
 _PROFILE = ("id long, n long, print string, prefix_print long, prefix array<long>, "
             + ", ".join(f"b{k} long" for k in range(_WORDS)))
 
@@ -55,6 +56,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             sets = shingle_sets(part.column("text"), width)
             found, count = np.unique(np.concatenate(sets), return_counts=True)
             yield pa.record_batch({"shingle": found[count > 1].view(np.int64), "n": count[count > 1]})
+    give_back()
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -73,7 +75,7 @@ def _print(values: np.ndarray) -> int:
 def _profiles(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
     last = frequent.value
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", _TEXT_BYTES):
             rows = []
             for own in shingle_sets(part.column("text"), width):
                 n = len(own)
@@ -89,6 +91,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
             schema = ([pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int64())] + [pa.int64()] * _WORDS)
             yield pa.record_batch([part.column("id"), *map(pa.array, columns, schema)],
                                   ["id", "n", "print", "prefix_print", "prefix", *[f"b{k}" for k in range(_WORDS)]])
+    give_back()
 
 
 def _recurring(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -139,11 +142,15 @@ def _scanned(docs: DataFrame, ids: DataFrame, function, schema: str) -> DataFram
 
 
 def _marked(batches: Iterator[pa.RecordBatch], function, marks) -> Iterator[pa.RecordBatch]:
+    """`function` over the marked documents, of which only a slice is copied at a time."""
+    bits = marks.value
     for batch in batches:
-        mark = np.asarray(batch.column("mark"))
-        wanted = batch.filter(pa.array((marks.value[mark >> 3] >> (mark & 7) & 1).astype(bool)))
-        for part in slices(wanted, "text"):
-            yield function(part)
+        for part in slices(batch, "text", _TEXT_BYTES):
+            mark = np.asarray(part.column("mark"))
+            wanted = part.filter(pa.array((bits[mark >> 3] >> (mark & 7) & 1).astype(bool)))
+            if wanted.num_rows:
+                yield function(wanted)
+    give_back()
 
 
 def _parities(part: pa.RecordBatch, width: int) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ first, which bounds the memory of a task by SLICE_BYTES, or by its longest singl
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -54,6 +55,16 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         row = stop
 
 
+def give_back() -> None:
+    """Return freed memory to the system at the end of a task, as its Python worker lives on for other stages.
+
+    Arrow and the C library, which numpy's arrays come from, both keep what was freed for later use.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+        trim(0)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and where each starts (one more entry: the end). Null: empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")

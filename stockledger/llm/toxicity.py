@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from stockledger.llm.textarrays import LOWER, NOT_ALPHANUMERIC, hashes, prefixes, slices, utf8, words
+from stockledger.llm.textarrays import LOWER, NOT_ALPHANUMERIC, give_back, hashes, prefixes, slices, utf8, words
 
 #: Labelled texts that the examples and terms come from, at most; chosen by a hash of their id.
 EXAMPLES = 16384
@@ -368,7 +368,7 @@ def _scores(batches: Iterator[pa.RecordBatch], examples, threshold: float) -> It
             yield pa.record_batch({"row": part.column("row"), "text": part.column("text"), "score": score,
                                    "predicted": (score >= threshold).astype(np.int32),
                                    "evidence": pa.array([f[1] for f in found], pa.list_(pa.int64()))})
-    pa.default_memory_pool().release_unused()  # the worker lives on for other stages
+    give_back()
 
 
 def toxicity(docs: DataFrame, examples: Examples, threshold: float = 0.3, text_column: str = "text") -> DataFrame:

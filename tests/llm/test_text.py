@@ -7,17 +7,20 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from stockledger.llm.bpe import bpe_encode
-from stockledger.llm.jaccardjoin import jaccard_components
+from stockledger.llm.jaccardjoin import _TEXT_BYTES, _marked, jaccard_components
 from stockledger.llm.licenses import license_scan
 from stockledger.llm.maintext import RUN, blocks, main_text, shared_runs
 from stockledger.llm.packing import pack_documents
 from stockledger.llm.repeats import remove_repeats
+from stockledger.llm.textarrays import give_back
 from stockledger.llm.tokencounts import token_counts
 from stockledger.llm.toxicity import fit_examples, toxicity
 
@@ -251,3 +254,25 @@ def test_copies_of_toxic_examples_are_toxic(spark):
     labels = spark.createDataFrame([(k, int(k % 4 == 0 or k == 70)) for k in [*range(60), 70]], "doc_id long, toxic int")
     scored = {r.doc_id: r for r in toxicity(docs, fit_examples(docs, labels)).filter("doc_id > 70").collect()}
     assert {k: r.predicted for k, r in scored.items()} == {71: 1, 72: 1, 73: 0} and scored[71].evidence == [70]
+
+
+def test_scans_copy_few_marked_texts_at_a_time():
+    marks = SimpleNamespace(value=np.array([0b101], np.uint8))
+    batch = pa.record_batch({"id": range(300), "text": [f"{k} " * 4000 for k in range(300)], "mark": [k % 3 for k in range(300)]})
+    parts = list(_marked(iter([batch]), lambda part: part, marks))
+    assert [k for part in parts for k in part.column("id").to_pylist()] == [k for k in range(300) if k % 3 != 1]
+    assert max(sum(map(len, part.column("text").to_pylist())) for part in parts) <= _TEXT_BYTES
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="reads the process's memory from /proc")
+def test_freed_arrays_go_back_to_the_system():
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    arrays = [np.ones(8000, np.uint8) for _ in range(10_000)]  # too small to be mapped one by one
+    last = arrays.pop()  # lies behind the others and keeps the heap from shrinking by itself
+    before = resident()
+    del arrays
+    give_back()
+    assert before - resident() > 60_000_000 and len(last)
